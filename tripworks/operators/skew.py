@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
+from tripworks.functions.batch import heavy_hitter_batches
 from tripworks.functions.expressions import shuffle_partition_of
 
 
@@ -35,16 +33,6 @@ def key_skew_profile(df: DataFrame, key: str, k: int = 10, partitions: int = 256
     )
 
 
-def _misra_gries(counts: dict, incoming: pd.Series, capacity: int) -> dict:
-    """Merge value counts into a Misra-Gries summary of at most ``capacity`` counters."""
-    for value, n in incoming.items():
-        counts[value] = counts.get(value, 0) + int(n)
-    if len(counts) > capacity:
-        cut = sorted(counts.values(), reverse=True)[capacity]
-        counts = {v: c - cut for v, c in counts.items() if c > cut}
-    return counts
-
-
 def heavy_hitters(df: DataFrame, key: str, error: float = 0.005) -> DataFrame:
     """Approximate per-key row counts for keys that could be heavy, in one pass.
 
@@ -58,19 +46,7 @@ def heavy_hitters(df: DataFrame, key: str, error: float = 0.005) -> DataFrame:
     key_type = df.schema[key].dataType
     out = StructType([StructField(key, key_type), StructField("approx_rows", LongType()),
                       StructField("task_rows", LongType())])
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        seen = 0
-        for b in batches:
-            values = b[key].dropna()
-            seen += len(values)
-            counts = _misra_gries(counts, values.value_counts(sort=False), capacity)
-        rows = [(k, c, 0) for k, c in counts.items()]
-        rows.append((None, 0, seen))
-        yield pd.DataFrame(rows, columns=[key, "approx_rows", "task_rows"]).astype(
-            {"approx_rows": "int64", "task_rows": "int64"})
-
+    summarize = heavy_hitter_batches(key, capacity, isinstance(key_type, IntegralType))
     partial = df.select(key).mapInPandas(summarize, out)
     summed = partial.groupBy(key).agg(F.sum("approx_rows").alias("approx_rows"),
                                       F.sum("task_rows").alias("task_rows"))
