@@ -182,3 +182,386 @@ def stage_critical_path_job(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_run_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     t = event_tables(spark, folder)
     return d.monthly_run_trend(d.app_summary(t.apps, t.jobs, t.stages, t.tasks))
+
+
+# --- reference SQL ---------------------------------------------------------------
+# DuckDB over a view named spark_event_log. The fragments below build the parsed tables;
+# each query's constant starts from them.
+
+EVENT_TABLES_SQL = """
+lines AS (
+  SELECT log_path, line_no, any_value(line) AS line FROM spark_event_log GROUP BY log_path, line_no
+),
+valid AS (SELECT log_path, line_no, line FROM lines WHERE json_valid(line)),
+ev AS (
+  SELECT log_path, line_no, line::JSON AS j, line::JSON->>'Event' AS event
+  FROM valid WHERE json_type(line::JSON) = 'OBJECT'
+),
+app_ids AS (
+  SELECT log_path, min(j->>'App ID') AS app_id FROM ev WHERE event = 'SparkListenerApplicationStart' GROUP BY log_path
+),
+apps AS (
+  SELECT s.app_id, s.log_path, s.app_name, s.spark_user, v.spark_version, s.start_ms, e.end_ms,
+         e.end_ms - s.start_ms AS duration_ms, e.end_ms IS NOT NULL AS completed
+  FROM (SELECT log_path, max(j->>'App ID') AS app_id, max(j->>'App Name') AS app_name, max(j->>'User') AS spark_user,
+               max(CAST(j->>'Timestamp' AS BIGINT)) AS start_ms
+        FROM ev WHERE event = 'SparkListenerApplicationStart' GROUP BY log_path) s
+  LEFT JOIN (SELECT log_path, max(CAST(j->>'Timestamp' AS BIGINT)) AS end_ms
+             FROM ev WHERE event = 'SparkListenerApplicationEnd' GROUP BY log_path) e USING (log_path)
+  LEFT JOIN (SELECT log_path, max(j->>'Spark Version') AS spark_version
+             FROM ev WHERE event = 'SparkListenerLogStart' GROUP BY log_path) v USING (log_path)
+),
+jobs AS (
+  SELECT a.app_id, s.job_id, s.description, s.sql_execution_id, s.stage_ids, s.submission_ms,
+         e.completion_ms, e.completion_ms - s.submission_ms AS duration_ms, e.result
+  FROM (SELECT log_path, CAST(j->>'Job ID' AS INTEGER) AS job_id,
+               j->'Properties'->>'spark.job.description' AS description,
+               TRY_CAST(j->'Properties'->>'spark.sql.execution.id' AS BIGINT) AS sql_execution_id,
+               CAST(j->'Stage IDs' AS INTEGER[]) AS stage_ids, CAST(j->>'Submission Time' AS BIGINT) AS submission_ms
+        FROM ev WHERE event = 'SparkListenerJobStart') s
+  LEFT JOIN (SELECT log_path, CAST(j->>'Job ID' AS INTEGER) AS job_id,
+                    max(CAST(j->>'Completion Time' AS BIGINT)) AS completion_ms, max(j->'Job Result'->>'Result') AS result
+             FROM ev WHERE event = 'SparkListenerJobEnd' GROUP BY ALL) e USING (log_path, job_id)
+  JOIN app_ids a USING (log_path)
+),
+stages AS (
+  SELECT a.app_id, s.stage_id, s.stage_attempt, o.job_id, s.name, s.num_tasks, s.parent_ids, s.submission_ms,
+         s.completion_ms, s.completion_ms - s.submission_ms AS duration_ms, s.failure_reason
+  FROM (SELECT log_path, CAST(j->'Stage Info'->>'Stage ID' AS INTEGER) AS stage_id,
+               CAST(j->'Stage Info'->>'Stage Attempt ID' AS INTEGER) AS stage_attempt,
+               j->'Stage Info'->>'Stage Name' AS name, CAST(j->'Stage Info'->>'Number of Tasks' AS INTEGER) AS num_tasks,
+               CAST(j->'Stage Info'->'Parent IDs' AS INTEGER[]) AS parent_ids,
+               CAST(j->'Stage Info'->>'Submission Time' AS BIGINT) AS submission_ms,
+               CAST(j->'Stage Info'->>'Completion Time' AS BIGINT) AS completion_ms,
+               j->'Stage Info'->>'Failure Reason' AS failure_reason
+        FROM ev WHERE event = 'SparkListenerStageCompleted') s
+  LEFT JOIN (SELECT log_path, stage_id, min(job_id) AS job_id FROM (
+               SELECT log_path, CAST(j->>'Job ID' AS INTEGER) AS job_id,
+                      unnest(CAST(j->'Stage IDs' AS INTEGER[])) AS stage_id
+               FROM ev WHERE event = 'SparkListenerJobStart') GROUP BY ALL) o USING (log_path, stage_id)
+  JOIN app_ids a USING (log_path)
+),
+tasks AS (
+  SELECT a.app_id,
+    CAST(j->'Task Info'->>'Task ID' AS BIGINT) AS task_id,
+    CAST(j->>'Stage ID' AS INTEGER) AS stage_id,
+    CAST(j->>'Stage Attempt ID' AS INTEGER) AS stage_attempt,
+    CAST(j->'Task Info'->>'Partition ID' AS INTEGER) AS partition_id,
+    CAST(j->'Task Info'->>'Attempt' AS INTEGER) AS attempt,
+    j->'Task Info'->>'Executor ID' AS executor_id,
+    j->'Task Info'->>'Host' AS host,
+    CAST(j->'Task Info'->>'Launch Time' AS BIGINT) AS launch_ms,
+    CAST(j->'Task Info'->>'Finish Time' AS BIGINT) AS finish_ms,
+    CAST(j->'Task Info'->>'Finish Time' AS BIGINT) - CAST(j->'Task Info'->>'Launch Time' AS BIGINT) AS duration_ms,
+    j->'Task End Reason'->>'Reason' AS end_reason,
+    (j->'Task End Reason'->>'Reason') = 'Success' AS succeeded,
+    CAST(j->'Task Metrics'->>'Executor Run Time' AS BIGINT) AS run_ms,
+    CAST(j->'Task Metrics'->>'Executor CPU Time' AS BIGINT) // 1000000 AS cpu_ms,
+    CAST(j->'Task Metrics'->>'JVM GC Time' AS BIGINT) AS gc_ms,
+    CAST(j->'Task Metrics'->>'Executor Deserialize Time' AS BIGINT) AS deserialize_ms,
+    CAST(j->'Task Metrics'->'Shuffle Read Metrics'->>'Fetch Wait Time' AS BIGINT) AS fetch_wait_ms,
+    CAST(j->'Task Metrics'->'Input Metrics'->>'Bytes Read' AS BIGINT) AS input_bytes,
+    CAST(j->'Task Metrics'->'Shuffle Read Metrics'->>'Remote Bytes Read' AS BIGINT)
+      + CAST(j->'Task Metrics'->'Shuffle Read Metrics'->>'Local Bytes Read' AS BIGINT) AS shuffle_read_bytes,
+    CAST(j->'Task Metrics'->'Shuffle Read Metrics'->>'Total Records Read' AS BIGINT) AS shuffle_read_records,
+    CAST(j->'Task Metrics'->'Shuffle Write Metrics'->>'Shuffle Bytes Written' AS BIGINT) AS shuffle_write_bytes,
+    CAST(j->'Task Metrics'->>'Memory Bytes Spilled' AS BIGINT) AS memory_spill_bytes,
+    CAST(j->'Task Metrics'->>'Disk Bytes Spilled' AS BIGINT) AS disk_spill_bytes,
+    CAST(j->'Task Metrics'->'Output Metrics'->>'Records Written' AS BIGINT) AS output_records
+  FROM ev JOIN app_ids a USING (log_path) WHERE event = 'SparkListenerTaskEnd'
+),
+executors AS (
+  SELECT a.app_id, ad.executor_id, ad.host, ad.total_cores, ad.added_ms, r.removed_ms, r.removed_reason
+  FROM (SELECT log_path, j->>'Executor ID' AS executor_id, arg_min(j->'Executor Info'->>'Host', line_no) AS host,
+               arg_min(CAST(j->'Executor Info'->>'Total Cores' AS INTEGER), line_no) AS total_cores,
+               min(CAST(j->>'Timestamp' AS BIGINT)) AS added_ms
+        FROM ev WHERE event = 'SparkListenerExecutorAdded' GROUP BY ALL) ad
+  LEFT JOIN (SELECT log_path, j->>'Executor ID' AS executor_id,
+                    arg_max(CAST(j->>'Timestamp' AS BIGINT), line_no) AS removed_ms,
+                    arg_max(j->>'Removed Reason', line_no) AS removed_reason
+             FROM ev WHERE event = 'SparkListenerExecutorRemoved' GROUP BY ALL) r USING (log_path, executor_id)
+  JOIN app_ids a USING (log_path)
+),
+ok_tasks AS (
+  SELECT *, coalesce(input_bytes, 0) + coalesce(shuffle_read_bytes, 0) AS bytes_read,
+         coalesce(memory_spill_bytes, 0) + coalesce(disk_spill_bytes, 0) AS spill_bytes
+  FROM tasks WHERE succeeded
+)"""
+
+PARSE_EVENT_LOG_APPS_SQL = "WITH" + EVENT_TABLES_SQL + "\nSELECT * FROM apps\n"
+PARSE_EVENT_LOG_JOBS_SQL = "WITH" + EVENT_TABLES_SQL + "\nSELECT * FROM jobs\n"
+PARSE_EVENT_LOG_STAGES_SQL = "WITH" + EVENT_TABLES_SQL + "\nSELECT * FROM stages\n"
+PARSE_EVENT_LOG_TASKS_SQL = "WITH" + EVENT_TABLES_SQL + "\nSELECT * FROM tasks\n"
+PARSE_EVENT_LOG_EXECUTORS_SQL = "WITH" + EVENT_TABLES_SQL + "\nSELECT * FROM executors\n"
+
+EVENT_LOG_BAD_LINES_SQL = """
+WITH lines AS (SELECT log_path, line_no, any_value(line) AS line FROM spark_event_log GROUP BY log_path, line_no),
+last AS (SELECT log_path, max(line_no) AS last_no FROM lines GROUP BY log_path)
+SELECT l.log_path, l.line_no, CAST(length(l.line) AS INTEGER) AS chars, l.line_no = last.last_no AS is_last
+FROM lines l JOIN last USING (log_path)
+WHERE NOT json_valid(l.line) OR json_type(CASE WHEN json_valid(l.line) THEN l.line END::JSON) <> 'OBJECT'
+"""
+
+APP_SUMMARY_SQL = "WITH" + EVENT_TABLES_SQL + """
+SELECT a.app_id, a.app_name, a.start_ms, a.duration_ms,
+  CAST(coalesce((SELECT count(*) FROM jobs j WHERE j.app_id = a.app_id), 0) AS BIGINT) AS jobs,
+  CAST(coalesce((SELECT count(DISTINCT stage_id) FROM stages s WHERE s.app_id = a.app_id), 0) AS BIGINT) AS stages,
+  CAST(coalesce(t.tasks, 0) AS BIGINT) AS tasks, CAST(coalesce(t.failed_tasks, 0) AS BIGINT) AS failed_tasks,
+  CAST(coalesce(t.run_ms, 0) AS BIGINT) AS run_ms, CAST(coalesce(t.input_bytes, 0) AS BIGINT) AS input_bytes,
+  CAST(coalesce(t.shuffle_read_bytes, 0) AS BIGINT) AS shuffle_read_bytes,
+  CAST(coalesce(t.shuffle_write_bytes, 0) AS BIGINT) AS shuffle_write_bytes,
+  CAST(coalesce(t.memory_spill_bytes, 0) AS BIGINT) AS memory_spill_bytes,
+  CAST(coalesce(t.disk_spill_bytes, 0) AS BIGINT) AS disk_spill_bytes
+FROM apps a LEFT JOIN (
+  SELECT app_id, count(*) AS tasks, count(*) FILTER (WHERE NOT coalesce(succeeded, false)) AS failed_tasks,
+         sum(run_ms) AS run_ms, sum(input_bytes) AS input_bytes, sum(shuffle_read_bytes) AS shuffle_read_bytes,
+         sum(shuffle_write_bytes) AS shuffle_write_bytes, sum(memory_spill_bytes) AS memory_spill_bytes,
+         sum(disk_spill_bytes) AS disk_spill_bytes
+  FROM tasks GROUP BY app_id) t USING (app_id)
+"""
+
+JOB_SUMMARY_SQL = "WITH" + EVENT_TABLES_SQL + """
+SELECT j.app_id, j.job_id, j.description, j.duration_ms, CAST(len(list_distinct(j.stage_ids)) AS INTEGER) AS stages,
+  CAST((SELECT count(*) FROM tasks t WHERE t.app_id = j.app_id AND list_contains(j.stage_ids, t.stage_id)) AS BIGINT) AS tasks,
+  CAST((SELECT count(*) FROM tasks t WHERE t.app_id = j.app_id AND list_contains(j.stage_ids, t.stage_id)
+        AND NOT coalesce(t.succeeded, false)) AS BIGINT) AS failed_tasks
+FROM jobs j
+"""
+
+RANK_STAGES_SQL = "WITH" + EVENT_TABLES_SQL + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY duration_ms DESC NULLS LAST, stage_id, stage_attempt) AS rank
+  FROM stages
+)
+SELECT r.app_id, CAST(r.rank AS INTEGER) AS rank, r.stage_id, r.stage_attempt, r.name, r.duration_ms,
+  CAST(count(t.task_id) AS BIGINT) AS tasks,
+  CAST(coalesce(sum(t.shuffle_read_bytes), 0) AS BIGINT) AS shuffle_read_bytes,
+  CAST(coalesce(sum(t.shuffle_write_bytes), 0) AS BIGINT) AS shuffle_write_bytes,
+  CAST(coalesce(sum(t.memory_spill_bytes), 0) AS BIGINT) AS memory_spill_bytes,
+  CAST(coalesce(sum(t.disk_spill_bytes), 0) AS BIGINT) AS disk_spill_bytes,
+  r.duration_ms / any_value(a.duration_ms) AS share
+FROM ranked r
+LEFT JOIN tasks t ON t.app_id = r.app_id AND t.stage_id = r.stage_id AND t.stage_attempt = r.stage_attempt
+LEFT JOIN apps a ON a.app_id = r.app_id
+WHERE r.rank <= 5
+GROUP BY r.app_id, r.rank, r.stage_id, r.stage_attempt, r.name, r.duration_ms
+"""
+
+TASK_DISTRIBUTION_SQL = "WITH" + EVENT_TABLES_SQL + """,
+long AS (
+  UNPIVOT (SELECT app_id, stage_id, stage_attempt,
+                  CAST(coalesce(duration_ms, 0) AS DOUBLE) AS duration_ms, CAST(bytes_read AS DOUBLE) AS bytes_read,
+                  CAST(spill_bytes AS DOUBLE) AS spill_bytes, CAST(coalesce(gc_ms, 0) AS DOUBLE) AS gc_ms,
+                  CAST(coalesce(fetch_wait_ms, 0) AS DOUBLE) AS fetch_wait_ms FROM ok_tasks)
+  ON duration_ms, bytes_read, spill_bytes, gc_ms, fetch_wait_ms INTO NAME metric VALUE value
+)
+SELECT app_id, stage_id, stage_attempt, metric, CAST(count(*) AS BIGINT) AS tasks, min(value) AS min_value,
+  quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+  max(value) AS max_value, avg(value) AS mean_value
+FROM long GROUP BY ALL
+"""
+
+STAGE_STATS_SQL = """,
+stats AS (
+  SELECT app_id, stage_id, stage_attempt, count(*) AS tasks, count(*) FILTER (WHERE bytes_read > 0) AS nonempty_tasks,
+    max(duration_ms) AS max_ms, quantile_cont(duration_ms, 0.5) AS median_ms, avg(duration_ms) AS mean_ms,
+    max(bytes_read) AS max_bytes, quantile_cont(bytes_read, 0.5) AS median_bytes, avg(bytes_read) AS mean_bytes,
+    sum(bytes_read) AS total_bytes, arg_max(partition_id, (bytes_read, -partition_id)) AS hot_partition,
+    arg_max(bytes_read, (duration_ms, -partition_id)) AS slowest_bytes,
+    count(*) FILTER (WHERE coalesce(memory_spill_bytes, 0) > 0 OR coalesce(disk_spill_bytes, 0) > 0) AS spill_tasks,
+    sum(coalesce(gc_ms, 0)) AS gc_sum, sum(coalesce(fetch_wait_ms, 0)) AS fetch_wait_sum, sum(coalesce(run_ms, 0)) AS run_sum
+  FROM ok_tasks GROUP BY ALL
+)"""
+
+DETECT_SKEW_SQL = "WITH" + EVENT_TABLES_SQL + STAGE_STATS_SQL + """
+SELECT app_id, stage_id, stage_attempt, CAST(tasks AS BIGINT) AS tasks, CAST(nonempty_tasks AS BIGINT) AS nonempty_tasks,
+  max_ms, median_ms, mean_ms,
+  CASE WHEN median_ms <> 0 THEN max_ms / median_ms END AS time_max_over_median,
+  CASE WHEN mean_ms <> 0 THEN max_ms / mean_ms END AS time_max_over_mean,
+  max_bytes, median_bytes, mean_bytes,
+  CASE WHEN median_bytes <> 0 THEN max_bytes / median_bytes END AS bytes_max_over_median,
+  CASE WHEN mean_bytes <> 0 THEN max_bytes / mean_bytes END AS bytes_max_over_mean,
+  hot_partition, CASE WHEN total_bytes <> 0 THEN max_bytes / total_bytes END AS hot_share,
+  coalesce(CASE WHEN median_ms = 0 THEN CASE WHEN mean_ms <> 0 THEN max_ms / mean_ms END ELSE max_ms / median_ms END >= 10, false)
+  OR coalesce(CASE WHEN median_bytes = 0 THEN CASE WHEN mean_bytes <> 0 THEN max_bytes / mean_bytes END
+                   ELSE max_bytes / median_bytes END >= 10, false) AS skewed
+FROM stats
+"""
+
+CLASSIFY_TASK_SHAPE_SQL = "WITH" + EVENT_TABLES_SQL + STAGE_STATS_SQL + """,
+shaped AS (
+  SELECT *, CASE
+    WHEN coalesce(CASE WHEN median_ms = 0 THEN CASE WHEN mean_ms <> 0 THEN max_ms / mean_ms END ELSE max_ms / median_ms END >= 10, false) THEN 'long_tail'
+    WHEN spill_tasks * 2 >= tasks OR gc_sum >= 0.1 * run_sum OR fetch_wait_sum >= 0.1 * run_sum THEN 'pressure'
+    ELSE 'balanced' END AS shape
+  FROM stats
+)
+SELECT app_id, stage_id, stage_attempt, shape,
+  CASE WHEN shape = 'long_tail' THEN
+    CASE WHEN slowest_bytes >= 10 * CASE WHEN median_bytes = 0 THEN mean_bytes ELSE median_bytes END THEN 'skew' ELSE 'straggler' END
+  END AS tail
+FROM shaped
+"""
+
+STAGE_PRESSURE_SQL = "WITH" + EVENT_TABLES_SQL + """
+SELECT app_id, stage_id, stage_attempt, CAST(count(*) AS BIGINT) AS tasks,
+  CAST(sum(coalesce(memory_spill_bytes, 0)) AS BIGINT) AS memory_spill_bytes,
+  CAST(sum(coalesce(disk_spill_bytes, 0)) AS BIGINT) AS disk_spill_bytes,
+  count(*) FILTER (WHERE spill_bytes > 0) / count(*) AS spill_task_share,
+  avg(coalesce(shuffle_read_bytes, 0)) AS shuffle_read_per_task,
+  avg(coalesce(duration_ms, 0) - coalesce(run_ms, 0) - coalesce(deserialize_ms, 0)) AS scheduler_delay_ms,
+  CASE WHEN sum(coalesce(run_ms, 0)) <> 0 THEN sum(coalesce(gc_ms, 0)) / sum(coalesce(run_ms, 0)) END AS gc_share,
+  CASE WHEN sum(coalesce(run_ms, 0)) <> 0 THEN sum(coalesce(fetch_wait_ms, 0)) / sum(coalesce(run_ms, 0)) END AS fetch_wait_share,
+  CASE WHEN sum(coalesce(run_ms, 0)) <> 0 THEN sum(coalesce(cpu_ms, 0)) / sum(coalesce(run_ms, 0)) END AS cpu_share
+FROM ok_tasks GROUP BY ALL
+"""
+
+RETRY_COST_SQL = "WITH" + EVENT_TABLES_SQL + """,
+parts AS (
+  SELECT app_id, stage_id, stage_attempt, partition_id, count(*) AS n
+  FROM tasks GROUP BY ALL
+)
+SELECT t.app_id, t.stage_id, CAST(count(DISTINCT t.stage_attempt) AS BIGINT) AS stage_attempts,
+  CAST(count(*) AS BIGINT) AS task_rows,
+  CAST(count(*) FILTER (WHERE NOT coalesce(t.succeeded, false)) AS BIGINT) AS failed_tasks,
+  CAST((SELECT count(*) FROM parts p WHERE p.app_id = t.app_id AND p.stage_id = t.stage_id AND p.n > 1) AS BIGINT) AS retried_partitions,
+  CAST(coalesce(sum(coalesce(t.duration_ms, 0)) FILTER (WHERE NOT coalesce(t.succeeded, false)), 0) AS BIGINT) AS failed_ms,
+  CASE WHEN sum(coalesce(t.duration_ms, 0)) <> 0 THEN
+    coalesce(sum(coalesce(t.duration_ms, 0)) FILTER (WHERE NOT coalesce(t.succeeded, false)), 0) / sum(coalesce(t.duration_ms, 0)) END AS failed_share
+FROM tasks t GROUP BY t.app_id, t.stage_id
+HAVING count(*) FILTER (WHERE NOT coalesce(t.succeeded, false)) > 0 OR count(DISTINCT t.stage_attempt) > 1
+"""
+
+TASK_FAILURE_REASONS_SQL = "WITH" + EVENT_TABLES_SQL + """
+SELECT a.app_name, t.end_reason, CAST(count(*) AS BIGINT) AS failed_tasks, CAST(count(DISTINCT t.app_id) AS BIGINT) AS apps,
+  CAST(sum(coalesce(t.duration_ms, 0)) AS BIGINT) AS lost_ms
+FROM tasks t JOIN apps a USING (app_id) WHERE NOT coalesce(t.succeeded, false) GROUP BY ALL
+"""
+
+STRAGGLER_TASKS_SQL = "WITH" + EVENT_TABLES_SQL + """,
+s AS (
+  SELECT app_id, stage_id, stage_attempt, count(*) AS n, quantile_cont(duration_ms, 0.5) AS stage_median_ms,
+         quantile_cont(bytes_read, 0.5) AS median_bytes
+  FROM ok_tasks GROUP BY ALL
+)
+SELECT t.app_id, t.task_id, t.stage_id, t.stage_attempt, t.partition_id, t.executor_id, t.host, t.duration_ms,
+  s.stage_median_ms, t.duration_ms / s.stage_median_ms AS ratio,
+  CASE WHEN s.median_bytes <> 0 THEN t.bytes_read / s.median_bytes END AS bytes_ratio
+FROM ok_tasks t JOIN s USING (app_id, stage_id, stage_attempt)
+WHERE s.n >= 5 AND s.stage_median_ms > 0 AND t.duration_ms >= 5 * s.stage_median_ms
+"""
+
+HOST_FAILURE_HOTSPOTS_SQL = "WITH" + EVENT_TABLES_SQL + """
+SELECT host, CAST(count(*) AS BIGINT) AS tasks,
+  CAST(count(*) FILTER (WHERE NOT coalesce(succeeded, false)) AS BIGINT) AS failed_tasks,
+  count(*) FILTER (WHERE NOT coalesce(succeeded, false)) / count(*) AS failure_rate,
+  CAST(count(*) FILTER (WHERE end_reason = 'ExecutorLostFailure') AS BIGINT) AS executor_lost,
+  CAST(count(DISTINCT app_id) AS BIGINT) AS apps,
+  CASE WHEN sum(coalesce(run_ms, 0)) <> 0 THEN sum(coalesce(gc_ms, 0)) / sum(coalesce(run_ms, 0)) END AS gc_share
+FROM tasks GROUP BY host
+"""
+
+EXECUTOR_USAGE_SQL = "WITH" + EVENT_TABLES_SQL + """,
+per AS (
+  SELECT app_id, executor_id, count(*) AS tasks, count(*) FILTER (WHERE NOT coalesce(succeeded, false)) AS failed_tasks,
+    sum(coalesce(duration_ms, 0)) AS busy_ms, sum(coalesce(gc_ms, 0)) AS gc_ms,
+    sum(coalesce(shuffle_read_bytes, 0)) AS shuffle_read_bytes, sum(coalesce(shuffle_write_bytes, 0)) AS shuffle_write_bytes
+  FROM tasks GROUP BY ALL
+),
+lastf AS (SELECT app_id, max(finish_ms) AS last_finish FROM tasks GROUP BY app_id),
+e AS (
+  SELECT e.*, CAST(e.total_cores * (coalesce(e.removed_ms, a.end_ms, l.last_finish) - e.added_ms) AS BIGINT) AS core_ms
+  FROM executors e LEFT JOIN apps a USING (app_id) LEFT JOIN lastf l USING (app_id)
+)
+SELECT e.app_id, e.executor_id, e.host, e.total_cores, CAST(coalesce(p.tasks, 0) AS BIGINT) AS tasks,
+  CAST(coalesce(p.failed_tasks, 0) AS BIGINT) AS failed_tasks, CAST(coalesce(p.busy_ms, 0) AS BIGINT) AS busy_ms,
+  CAST(coalesce(p.gc_ms, 0) AS BIGINT) AS gc_ms, CAST(coalesce(p.shuffle_read_bytes, 0) AS BIGINT) AS shuffle_read_bytes,
+  CAST(coalesce(p.shuffle_write_bytes, 0) AS BIGINT) AS shuffle_write_bytes, e.core_ms,
+  CASE WHEN e.core_ms > 0 THEN coalesce(p.busy_ms, 0) / e.core_ms END AS utilization
+FROM e LEFT JOIN per p USING (app_id, executor_id)
+"""
+
+UNDERPARALLEL_STAGES_SQL = "WITH" + EVENT_TABLES_SQL + """,
+c AS (
+  SELECT s.app_id, s.stage_id, s.stage_attempt, s.num_tasks, s.duration_ms,
+    CAST(coalesce(sum(e.total_cores) FILTER (WHERE e.added_ms <= s.submission_ms
+         AND (e.removed_ms IS NULL OR e.removed_ms > s.submission_ms)), 0) AS BIGINT) AS cores_available
+  FROM stages s LEFT JOIN executors e USING (app_id) GROUP BY ALL
+),
+b AS (SELECT app_id, stage_id, stage_attempt, sum(coalesce(duration_ms, 0)) AS busy FROM tasks GROUP BY ALL)
+SELECT c.app_id, c.stage_id, c.stage_attempt, c.num_tasks, c.cores_available, c.duration_ms,
+  CASE WHEN c.duration_ms <> 0 THEN 1 - coalesce(b.busy, 0) / (c.cores_available * c.duration_ms) END AS idle_share
+FROM c LEFT JOIN b USING (app_id, stage_id, stage_attempt)
+WHERE c.num_tasks < c.cores_available
+"""
+
+RUN_REGRESSIONS_SQL = "WITH summary AS (" + APP_SUMMARY_SQL + """),
+w AS (
+  SELECT *, count(*) OVER prior AS n, avg(duration_ms) OVER prior AS baseline_ms, avg(input_bytes) OVER prior AS base_input
+  FROM summary WHERE duration_ms IS NOT NULL
+  WINDOW prior AS (PARTITION BY app_name ORDER BY start_ms, app_id ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+)
+SELECT app_id, app_name, start_ms, duration_ms, baseline_ms,
+  CASE WHEN baseline_ms <> 0 THEN duration_ms / baseline_ms END AS slowdown, input_bytes,
+  CASE WHEN base_input <> 0 THEN input_bytes / base_input END AS input_change,
+  duration_ms / baseline_ms >= 2 AS regressed
+FROM w WHERE n >= 3
+"""
+
+MONTHLY_RUN_TREND_SQL = "WITH summary AS (" + APP_SUMMARY_SQL + """)
+SELECT app_name, strftime(make_timestamp(start_ms * 1000), '%Y-%m') AS run_month, CAST(count(*) AS BIGINT) AS runs,
+  CAST(count(duration_ms) AS BIGINT) AS completed_runs, avg(duration_ms) AS mean_duration_ms,
+  avg(input_bytes) AS mean_input_bytes, avg(shuffle_read_bytes) AS mean_shuffle_read_bytes,
+  CAST(sum(memory_spill_bytes + disk_spill_bytes) AS BIGINT) AS total_spill_bytes
+FROM summary GROUP BY ALL
+"""
+
+EXECUTOR_TIMELINE_CONCURRENCY_SQL = "WITH" + EVENT_TABLES_SQL + """,
+b AS (
+  SELECT app_id, min(launch_ms) // 60000 AS lo, max(finish_ms) // 60000 AS hi FROM tasks
+  WHERE launch_ms IS NOT NULL AND finish_ms IS NOT NULL GROUP BY app_id
+),
+m AS (SELECT app_id, unnest(range(lo, greatest(lo, hi) + 1)) AS minute_index FROM b),
+busy AS (
+  SELECT m.app_id, m.minute_index,
+    sum(greatest(least(t.finish_ms, (m.minute_index + 1) * 60000) - greatest(t.launch_ms, m.minute_index * 60000), 0)) AS busy_ms
+  FROM m JOIN tasks t ON t.app_id = m.app_id AND t.launch_ms < (m.minute_index + 1) * 60000
+    AND t.finish_ms > m.minute_index * 60000
+  GROUP BY ALL
+),
+cores AS (
+  SELECT m.app_id, m.minute_index, coalesce(sum(e.total_cores) FILTER (WHERE e.added_ms <= m.minute_index * 60000
+    AND (e.removed_ms IS NULL OR e.removed_ms > m.minute_index * 60000)), 0) AS cores
+  FROM m LEFT JOIN executors e USING (app_id) GROUP BY ALL
+)
+SELECT c.app_id, CAST(c.minute_index AS BIGINT) AS minute_index, CAST(coalesce(b.busy_ms, 0) AS BIGINT) AS busy_ms,
+  CAST(c.cores AS BIGINT) AS cores,
+  CASE WHEN c.cores <> 0 THEN coalesce(b.busy_ms, 0) / (c.cores * 60000) END AS utilization
+FROM cores c LEFT JOIN busy b USING (app_id, minute_index)
+"""
+
+STAGE_CRITICAL_PATH_SQL = "WITH RECURSIVE" + EVENT_TABLES_SQL + """,
+final AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_id, stage_id ORDER BY stage_attempt DESC) AS r FROM stages)
+  WHERE r = 1
+),
+members AS (
+  SELECT DISTINCT j.app_id, j.job_id, f.stage_id, coalesce(f.duration_ms, 0) AS dur, f.parent_ids
+  FROM (SELECT app_id, job_id, unnest(stage_ids) AS stage_id FROM jobs) j JOIN final f USING (app_id, stage_id)
+),
+edges AS (
+  SELECT c.app_id, c.job_id, p.stage_id AS parent, c.stage_id AS child
+  FROM members c JOIN members p ON p.app_id = c.app_id AND p.job_id = c.job_id AND list_contains(c.parent_ids, p.stage_id)
+),
+paths AS (
+  SELECT app_id, job_id, stage_id, [stage_id] AS path, dur AS total FROM members m
+  WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.app_id = m.app_id AND e.job_id = m.job_id AND e.child = m.stage_id)
+  UNION ALL
+  SELECT p.app_id, p.job_id, e.child, list_append(p.path, e.child), p.total + m.dur
+  FROM paths p JOIN edges e ON e.app_id = p.app_id AND e.job_id = p.job_id AND e.parent = p.stage_id
+  JOIN members m ON m.app_id = e.app_id AND m.job_id = e.job_id AND m.stage_id = e.child
+)
+SELECT app_id, job_id, path, CAST(total AS BIGINT) AS critical_ms, CAST(len(path) AS INTEGER) AS stages_on_path
+FROM (SELECT *, row_number() OVER (PARTITION BY app_id, job_id ORDER BY total DESC, path) AS r FROM paths)
+WHERE r = 1
+"""
