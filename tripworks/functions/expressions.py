@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Name of the monthly files: yellow_tripdata_YYYY-MM.parquet.
 FILE_PERIOD_PATTERN = r"yellow_tripdata_(\d{4})-(\d{2})"
@@ -91,3 +92,14 @@ def is_single_json_object(line: str | Column) -> Column:
     """Cheap shape test run with the parser: the trimmed text is braced like one object."""
     t = F.trim(_col(line))
     return t.startswith("{") & t.endswith("}")
+
+
+_SIMPLE_TYPES = {
+    "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType(),
+    "timestamp": T.TimestampType(), "timestamp_ntz": T.TimestampNTZType(), "boolean": T.BooleanType(),
+}
+
+
+def flat_schema(columns: Sequence[tuple[str, str]]) -> T.StructType:
+    """A flat, nullable schema from (name, simple type name) pairs; needs no running session."""
+    return T.StructType([T.StructField(n, _SIMPLE_TYPES[t]) for n, t in columns])

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tripworks.functions.expressions import format_wall_clock
+from tripworks.functions.expressions import flat_schema, format_wall_clock
 from tripworks.operators.layout import at_least_partitions, single_partition
 from tripworks.plans.materialize import write_and_read
 from tripworks.plans.oracle import TRIPS_CTE_SQL
@@ -16,10 +15,11 @@ from tripworks.plans.trips import trips_from_folder
 from tripworks.sources.sinks import write_csv_gzip
 
 EXPORT_YEARS = (2023, 2024)
-EXPORT_SCHEMA = StructType.fromDDL(
-    "vendor_id int, pickup_at string, dropoff_at string, pickup_location_id int, dropoff_location_id int, "
-    "passenger_count int, trip_distance double, fare_amount double, tip_amount double, total_amount double"
-)
+EXPORT_SCHEMA = flat_schema([
+    ("vendor_id", "int"), ("pickup_at", "string"), ("dropoff_at", "string"), ("pickup_location_id", "int"),
+    ("dropoff_location_id", "int"), ("passenger_count", "int"), ("trip_distance", "double"),
+    ("fare_amount", "double"), ("tip_amount", "double"), ("total_amount", "double"),
+])
 # Fewest writer tasks for the parallel export.
 MIN_WRITE_TASKS = 64
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripworks.functions.expressions import month_index
@@ -91,7 +91,7 @@ def validate_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows"))
 
 
-def quarantine_reason(trips_with_flags: DataFrame):
+def quarantine_reason() -> Column:
     """The first failed check of a row, or NULL if it passes them all."""
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     return (F.when(pickup.isNull(), "null_pickup")
@@ -102,7 +102,7 @@ def quarantine_reason(trips_with_flags: DataFrame):
 
 def split_invalid_trips(trips: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): rows passing every check, and failing rows with their first reason."""
-    reasoned = with_zone_flags(trips, zones).withColumn("reason", quarantine_reason)
+    reasoned = with_zone_flags(trips, zones).withColumn("reason", quarantine_reason())
     clean = reasoned.where(F.col("reason").isNull()).select(*trips.columns)
     quarantine = reasoned.where(F.col("reason").isNotNull()).select(*trips.columns, "reason")
     return clean, quarantine
@@ -199,7 +199,9 @@ counts AS (
 ),
 repeated AS (
   SELECT pickup_year, pickup_month, CAST(sum(n - 1) AS BIGINT) AS repeated_rows
-  FROM (SELECT pickup_year, pickup_month, count(*) AS n FROM trips GROUP BY ALL) GROUP BY ALL
+  FROM (SELECT pickup_year, pickup_month, count(*) AS n FROM trips
+        GROUP BY VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee, pickup_year, pickup_month)
+  GROUP BY ALL
 )
 SELECT c.*, r.repeated_rows FROM counts c JOIN repeated r USING (pickup_year, pickup_month)
 """

@@ -109,11 +109,12 @@ ROUTE_STATS_PERIOD_SQL = ROUTE_STATS_SQL.replace(
     "WHERE pickup_year = 2024 AND pickup_month BETWEEN 10 AND 12 AND tpep_pickup_datetime IS NOT NULL",
 )
 
+# Ties on the survivor order go to the smallest remaining columns, NULL first, in table order.
 DEDUPE_TRIPS_SQL = "WITH" + TRIPS_CTE_SQL + """,
 ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, total_amount
-    ORDER BY pickup_year, pickup_month, trip_distance NULLS LAST) AS rn
+    ORDER BY pickup_year, pickup_month, trip_distance NULLS LAST, passenger_count NULLS FIRST, RatecodeID NULLS FIRST, store_and_fwd_flag NULLS FIRST, payment_type NULLS FIRST, fare_amount NULLS FIRST, extra NULLS FIRST, mta_tax NULLS FIRST, tip_amount NULLS FIRST, tolls_amount NULLS FIRST, improvement_surcharge NULLS FIRST, congestion_surcharge NULLS FIRST, airport_fee NULLS FIRST) AS rn
   FROM trips
 )
 SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1

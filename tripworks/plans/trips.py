@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from tripworks.functions.expressions import period_month, period_year
+from tripworks.functions.expressions import flat_schema, period_month, period_year
 from tripworks.operators.schema import check_row_count, conform_schema, require_groups, union_by_name
 from tripworks.sources.files import read_table
 from tripworks.sources.sinks import write_table, write_table_partitioned
@@ -41,11 +40,11 @@ TRIP_COLUMNS = [
 PERIOD_COLUMNS = ["pickup_year", "pickup_month"]
 SOURCE_FILE = "source_file"
 
-TRIP_SCHEMA = StructType.fromDDL(", ".join(f"{n} {t}" for n, t in TRIP_COLUMNS))
+TRIP_SCHEMA = flat_schema(TRIP_COLUMNS)
 TRIP_TABLE_COLUMNS = [n for n, _ in TRIP_COLUMNS] + PERIOD_COLUMNS
 
 # Zone table as stored: LocationID is the only typed column.
-ZONE_SCHEMA = StructType.fromDDL("LocationID int, Borough string, Zone string, service_zone string")
+ZONE_SCHEMA = flat_schema([("LocationID", "int"), ("Borough", "string"), ("Zone", "string"), ("service_zone", "string")])
 ZONE_COUNT = 265
 
 # Raw table names of the two first-release layouts and the corrected re-releases.
