@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripworks.operators.dedupe import dedupe_by_key
+from tripworks.operators.skew import heavy_hitter_report
 from tripworks.plans.oracle import TRIPS_CTE_SQL, ZONES_CTE_SQL
 from tripworks.plans.trips import TRIP_TABLE_COLUMNS, trips_from_folder, zones_from_folder
 
@@ -163,3 +164,14 @@ def top_routes_by_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
 def zone_monthly_pickups_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pickups and revenue per zone and month with zone labels."""
     return zone_monthly_pickups(trips_from_folder(spark, folder), zones_from_folder(spark, folder))
+
+
+def pickup_zone_heavy_hitters(trips: DataFrame, min_share: float = 0.02, error: float = 0.005) -> DataFrame:
+    """Pickup zones holding at least ``min_share`` of trips, found in one bounded-memory pass."""
+    zones = trips.where(F.col("PULocationID").isNotNull()).select("PULocationID")
+    return heavy_hitter_report(zones, "PULocationID", min_share, error)
+
+
+def key_skew_profile_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate heavy hitters of pickup zone over all trips."""
+    return pickup_zone_heavy_hitters(trips_from_folder(spark, folder))

@@ -170,12 +170,12 @@ def stages(lines: DataFrame, app_ids: DataFrame | None = None) -> DataFrame:
 
 
 def task_rows(parsed: DataFrame) -> DataFrame:
-    """Flatten parsed task-end events (log_path, line_no, e) to task columns keyed by log_path."""
+    """Flatten parsed task-end events (log_path, line_no, e) to task columns, keeping log_path and line_no."""
     info, m = "e.`Task Info`", "e.`Task Metrics`"
     launch, finish = F.col(f"{info}.`Launch Time`"), F.col(f"{info}.`Finish Time`")
     reason = F.col("e.`Task End Reason`.Reason")
     return parsed.select(
-        "log_path",
+        "log_path", "line_no",
         F.col(f"{info}.`Task ID`").alias("task_id"),
         F.col("e.`Stage ID`").alias("stage_id"),
         F.col("e.`Stage Attempt ID`").alias("stage_attempt"),
