@@ -22,6 +22,7 @@ from tripworks.plans.oracle import TRIPS_CTE_SQL
 from tripworks.plans.trips import trips_from_folder
 from tripworks.sources.files import inline_table
 from tripworks.sources.sinks import write_parquet, write_parquet_partitioned
+from tripworks.workspace import run_folder
 
 # Fare rules: rule key and its description, as published for the rate codes.
 FARE_RULES = [
@@ -200,17 +201,21 @@ def fare_rule_mix_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fare_extract_by_rule_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The route-level fare extract written one folder per rule, one task per rule."""
+    """Write the route-level fare extract one folder per rule, one task per rule.
+
+    Returns the extract rows as written. Listing one folder per route-level rule (thousands)
+    costs more than recomputing the rows, so they are not read back from storage.
+    """
     extract = fare_extract(trips_from_folder(spark, folder))
-    return write_and_read(spark, "fare_extract", lambda p: write_fare_extract(extract, p),
-                          lambda p: read_fare_extract(spark, p))
+    write_fare_extract(extract, run_folder(spark, "fare_extract"))
+    return extract
 
 
 def fare_extract_by_rule_salted_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The fare extract with the hot rule's folder written by many tasks."""
+    """Write the fare extract with the hot rule's folder written by many tasks; returns its rows."""
     extract = fare_extract(trips_from_folder(spark, folder))
-    return write_and_read(spark, "fare_extract_salted", lambda p: write_fare_extract(extract, p, salted=True),
-                          lambda p: read_fare_extract(spark, p))
+    write_fare_extract(extract, run_folder(spark, "fare_extract_salted"), salted=True)
+    return extract
 
 
 def key_skew_profile_job(spark: SparkSession, folder: str) -> DataFrame:
