@@ -75,12 +75,12 @@ FROM trips WHERE pickup_year IN (2023, 2024) AND tpep_pickup_datetime IS NOT NUL
 
 def export_trips_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     """Parallel gzip CSV export, read back from the written folder."""
-    rows = export_rows(trips_from_folder(spark, folder))
+    rows = export_rows(trips_from_folder(spark, folder, EXPORT_YEARS))
     return write_and_read(spark, "export_csv", lambda p: write_export(rows, p), lambda p: read_export(spark, p))
 
 
 def export_trips_single_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     """Single-file gzip CSV export, read back from the written folder."""
-    rows = export_rows(trips_from_folder(spark, folder))
+    rows = export_rows(trips_from_folder(spark, folder, EXPORT_YEARS))
     return write_and_read(spark, "export_single_csv", lambda p: write_single_export(rows, p),
                           lambda p: read_export(spark, p))

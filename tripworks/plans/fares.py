@@ -185,19 +185,19 @@ FROM trips WHERE pickup_year IN (2022, 2023, 2024) AND tpep_pickup_datetime IS N
 
 def enrich_fares_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fare enrichment with the rule table broadcast; written as Snappy Parquet."""
-    df = enrich_fares(trips_from_folder(spark, folder), fare_rules(spark))
+    df = enrich_fares(trips_from_folder(spark, folder, FARE_YEARS), fare_rules(spark))
     return write_and_read(spark, "enrich_fares", lambda p: write_parquet(df, p))
 
 
 def enrich_fares_salted_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fare enrichment through a salted sort-merge join; written as Snappy Parquet."""
-    df = enrich_fares(trips_from_folder(spark, folder), fare_rules(spark), "salted", default_buckets(spark))
+    df = enrich_fares(trips_from_folder(spark, folder, FARE_YEARS), fare_rules(spark), "salted", default_buckets(spark))
     return write_and_read(spark, "enrich_fares_salted", lambda p: write_parquet(df, p))
 
 
 def fare_rule_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly spread of fare trips over fare rules."""
-    return fare_rule_mix(trips_from_folder(spark, folder))
+    return fare_rule_mix(trips_from_folder(spark, folder, FARE_YEARS))
 
 
 def fare_extract_by_rule_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,18 +206,18 @@ def fare_extract_by_rule_job(spark: SparkSession, folder: str) -> DataFrame:
     Returns the extract rows as written. Listing one folder per route-level rule (thousands)
     costs more than recomputing the rows, so they are not read back from storage.
     """
-    extract = fare_extract(trips_from_folder(spark, folder))
+    extract = fare_extract(trips_from_folder(spark, folder, FARE_YEARS))
     write_fare_extract(extract, run_folder(spark, "fare_extract"))
     return extract
 
 
 def fare_extract_by_rule_salted_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fare extract with the hot rule's folder written by many tasks; returns its rows."""
-    extract = fare_extract(trips_from_folder(spark, folder))
+    extract = fare_extract(trips_from_folder(spark, folder, FARE_YEARS))
     write_fare_extract(extract, run_folder(spark, "fare_extract_salted"), salted=True)
     return extract
 
 
 def key_skew_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten fare-rule keys of the fare input with their shares and hash partitions."""
-    return key_skew_profile(keyed_fares(trips_from_folder(spark, folder)), "fare_rule", 10, 256)
+    return key_skew_profile(keyed_fares(trips_from_folder(spark, folder, FARE_YEARS)), "fare_rule", 10, 256)

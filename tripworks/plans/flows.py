@@ -119,9 +119,9 @@ def build_route_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def borough_flows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Borough flows, joining by broadcast when the checked route dimension allows."""
-    return borough_flows(trips_from_folder(spark, folder), zones_from_folder(spark, folder), "auto")
+    return borough_flows(trips_from_folder(spark, folder, FLOW_YEARS), zones_from_folder(spark, folder), "auto")
 
 
 def borough_flows_broadcast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Borough flows with the route dimension always broadcast (trip rows never shuffled for the join)."""
-    return borough_flows(trips_from_folder(spark, folder), zones_from_folder(spark, folder), "broadcast")
+    return borough_flows(trips_from_folder(spark, folder, FLOW_YEARS), zones_from_folder(spark, folder), "broadcast")

@@ -148,7 +148,7 @@ def route_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_stats_period_job(spark: SparkSession, folder: str) -> DataFrame:
     """Route statistics for October to December 2024."""
-    return route_stats_period(trips_from_folder(spark, folder))
+    return route_stats_period(trips_from_folder(spark, folder, [2024]))
 
 
 def dedupe_trips_job(spark: SparkSession, folder: str) -> DataFrame:

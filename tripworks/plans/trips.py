@@ -7,6 +7,8 @@ the year and month named by its file, never by the pickup time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,9 +86,27 @@ def raw_layouts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, folder, RAW_EARLY), read_table(spark, folder, RAW_LATE)
 
 
-def trips_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The conformed first-release trip table, computed lazily from a data folder."""
-    return ingest_trips(*raw_layouts(spark, folder))
+def files_of_years(raw: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Rows of the monthly files of ``years``' range, as a range on the file name.
+
+    A plain string range on ``source_file`` reaches the Parquet scan as a pushed filter, so
+    row groups (and whole layouts) outside the years are skipped; the exact year filter on
+    the conformed table still applies afterwards.
+    """
+    first, last = min(years), max(years)
+    name = F.col(SOURCE_FILE)
+    return raw.where((name >= f"yellow_tripdata_{first}-") & (name < f"yellow_tripdata_{last + 1}-"))
+
+
+def trips_from_folder(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> DataFrame:
+    """The conformed first-release trip table, computed lazily from a data folder.
+
+    With ``years``, only the files of that range of years are read.
+    """
+    layouts = raw_layouts(spark, folder)
+    if years:
+        layouts = tuple(files_of_years(df, years) for df in layouts)
+    return ingest_trips(*layouts)
 
 
 def republished_from_folder(spark: SparkSession, folder: str) -> DataFrame:
