@@ -64,17 +64,20 @@ def _with_corrupt(ddl: str) -> str:
 
 
 def parsed_events(lines: DataFrame, events: Sequence[str], ddl: str, suffix_match: bool = False) -> DataFrame:
-    """Usable lines of the given event types, parsed with ``ddl``, one row per (log_path, line_no).
+    """Usable lines of the given event types, parsed with ``ddl``: log_path, line_no and struct ``e``.
 
-    Output columns: log_path, line_no and ``e``, the parsed event struct.
+    Shipped copies are not removed here; callers project the fields they need and then drop
+    duplicate rows, so the shuffle carries narrow rows. Each line's JSON is parsed once: the
+    parse sits in a generator, so the validity filter above it is not pushed down and
+    re-evaluated against the raw text.
     """
     hint = None
     for name in events:
         c = F.col("line").contains(f'{name}"')
         hint = c if hint is None else hint | c
-    parsed = lines.where(hint).select(
-        *LINE_KEY, F.from_json("line", _with_corrupt(ddl), {"columnNameOfCorruptRecord": CORRUPT}).alias("e"),
-        is_single_json_object("line").alias("_braced"))
+    parsed = lines.where(hint & is_single_json_object("line")).select(
+        *LINE_KEY,
+        F.explode(F.array(F.from_json("line", _with_corrupt(ddl), {"columnNameOfCorruptRecord": CORRUPT}))).alias("e"))
     if suffix_match:
         is_event = None
         for name in events:
@@ -82,8 +85,7 @@ def parsed_events(lines: DataFrame, events: Sequence[str], ddl: str, suffix_matc
             is_event = c if is_event is None else is_event | c
     else:
         is_event = F.col("e.Event").isin(list(events))
-    return (parsed.where(F.col("_braced") & F.col(f"e.{CORRUPT}").isNull() & is_event)
-            .drop("_braced").dropDuplicates(LINE_KEY))
+    return parsed.where(F.col(f"e.{CORRUPT}").isNull() & is_event)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     valid = F.json_object_keys("line").isNotNull() & is_single_json_object("line")
     bad = (lines.where(~F.coalesce(valid, F.lit(False)))
            .select(*LINE_KEY, F.length("line").cast("int").alias("chars"))
-           .dropDuplicates(LINE_KEY))
+           .distinct())
     last = lines.groupBy("log_path").agg(F.max("line_no").alias("_last"))
     return (bad.join(last, "log_path")
             .select(*LINE_KEY, "chars", (F.col("line_no") == F.col("_last")).alias("is_last")))
@@ -131,12 +133,12 @@ def jobs(lines: DataFrame, app_ids: DataFrame | None = None) -> DataFrame:
     """One row per job: description, SQL execution, stage ids, submission, completion and result."""
     app_ids = application_ids(lines) if app_ids is None else app_ids
     starts = parsed_events(lines, ["SparkListenerJobStart"], JOB_SCHEMA).select(
-        "log_path",
+        "log_path", "line_no",
         F.col("e.`Job ID`").alias("job_id"),
         F.col("e.Properties").getItem("spark.job.description").alias("description"),
         F.col("e.Properties").getItem("spark.sql.execution.id").try_cast("bigint").alias("sql_execution_id"),
         F.col("e.`Stage IDs`").alias("stage_ids"),
-        F.col("e.`Submission Time`").alias("submission_ms"))
+        F.col("e.`Submission Time`").alias("submission_ms")).distinct().drop("line_no")
     ends = parsed_events(lines, ["SparkListenerJobEnd"], JOB_SCHEMA).groupBy(
         "log_path", F.col("e.`Job ID`").alias("job_id")).agg(
         F.max("e.`Completion Time`").alias("completion_ms"), F.max("e.`Job Result`.Result").alias("result"))
@@ -150,7 +152,7 @@ def stages(lines: DataFrame, app_ids: DataFrame | None = None) -> DataFrame:
     """One row per completed stage attempt, with its first job, timing and parent stages."""
     app_ids = application_ids(lines) if app_ids is None else app_ids
     done = parsed_events(lines, ["SparkListenerStageCompleted"], STAGE_SCHEMA).select(
-        "log_path",
+        "log_path", "line_no",
         F.col("e.`Stage Info`.`Stage ID`").alias("stage_id"),
         F.col("e.`Stage Info`.`Stage Attempt ID`").alias("stage_attempt"),
         F.col("e.`Stage Info`.`Stage Name`").alias("name"),
@@ -158,7 +160,7 @@ def stages(lines: DataFrame, app_ids: DataFrame | None = None) -> DataFrame:
         F.col("e.`Stage Info`.`Parent IDs`").alias("parent_ids"),
         F.col("e.`Stage Info`.`Submission Time`").alias("submission_ms"),
         F.col("e.`Stage Info`.`Completion Time`").alias("completion_ms"),
-        F.col("e.`Stage Info`.`Failure Reason`").alias("failure_reason"))
+        F.col("e.`Stage Info`.`Failure Reason`").alias("failure_reason")).distinct().drop("line_no")
     owner = (parsed_events(lines, ["SparkListenerJobStart"], JOB_SCHEMA)
              .select("log_path", F.col("e.`Job ID`").alias("job_id"),
                      F.explode("e.`Stage IDs`").alias("stage_id"))
@@ -205,7 +207,7 @@ def task_rows(parsed: DataFrame) -> DataFrame:
 def tasks(lines: DataFrame, app_ids: DataFrame | None = None) -> DataFrame:
     """One row per finished task attempt with its outcome and main metrics."""
     app_ids = application_ids(lines) if app_ids is None else app_ids
-    rows = task_rows(parsed_events(lines, ["SparkListenerTaskEnd"], TASK_SCHEMA))
+    rows = task_rows(parsed_events(lines, ["SparkListenerTaskEnd"], TASK_SCHEMA)).distinct()
     return rows.join(app_ids, "log_path").select(*TASK_COLUMNS)
 
 

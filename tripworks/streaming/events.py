@@ -56,7 +56,7 @@ class EventStore:
         """Parse one batch's lines and keep application starts, task ends, stage ends and bad lines."""
         starts = (parsed_events(lines, ["SparkListenerApplicationStart"], APP_SCHEMA)
                   .select("log_path", F.col("e.`App ID`").alias("app_id")))
-        task_lines = task_rows(parsed_events(lines, ["SparkListenerTaskEnd"], TASK_SCHEMA))
+        task_lines = task_rows(parsed_events(lines, ["SparkListenerTaskEnd"], TASK_SCHEMA)).distinct()
         stage_ends = parsed_events(lines, ["SparkListenerStageCompleted"], STAGE_SCHEMA).select(
             "log_path", "line_no",
             F.col("e.`Stage Info`.`Stage ID`").alias("stage_id"),
