@@ -122,6 +122,9 @@ def test_deck_spilling_stage_is_pressure(spark):
     assert s.median_ms == pytest.approx(102600.0) and round(s.time_max_over_median, 2) == 1.07 and not s.skewed
     assert tuple(d.classify_task_shape(tasks).first())[3:] == ("pressure", None)
     assert d.stage_pressure(tasks).first().spill_task_share == 1.0
+    advice = d.shuffle_partition_advice(tasks).first()
+    assert advice.tasks == 8 and advice.verdict == "raise"
+    assert advice.suggested_partitions == -(-sum(int(r * 1e9) for r in reads) // (64 * 1024 * 1024))
 
 
 def test_deck_straggler_is_found(spark):

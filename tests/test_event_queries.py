@@ -31,6 +31,7 @@ CASES = [
     (t.monthly_run_trend_job, t.MONTHLY_RUN_TREND_SQL),
     (t.executor_timeline_concurrency_job, t.EXECUTOR_TIMELINE_CONCURRENCY_SQL),
     (t.stage_critical_path_job, t.STAGE_CRITICAL_PATH_SQL),
+    (t.shuffle_partition_advice_job, t.SHUFFLE_PARTITION_ADVICE_SQL),
 ]
 
 

@@ -555,3 +555,28 @@ def stage_critical_path(jobs: DataFrame, stages: DataFrame, max_rounds: int = 10
     return (best.withColumn("_r", F.row_number().over(per_job)).where(F.col("_r") == 1)
             .select("app_id", "job_id", "path", F.col("total").cast("long").alias("critical_ms"),
                     F.size("path").cast("int").alias("stages_on_path")))
+
+
+# Spark's default advisory size for a shuffle partition under adaptive execution (64 MiB).
+TARGET_PARTITION_BYTES = 64 * 1024 * 1024
+
+
+def shuffle_partition_advice(tasks: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> DataFrame:
+    """How many reduce tasks each shuffle-reading stage attempt should have had.
+
+    The suggestion divides the stage's shuffle input by ``target_bytes``; ``raise`` means the
+    stage ran fewer, larger tasks than that (the spill-prone shape), ``lower`` means it ran more
+    than four times as many, mostly tiny tasks, and ``keep`` covers the rest.
+    """
+    t = succeeded(tasks)
+    per_stage = t.groupBy(*STAGE_KEY).agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.sum(_z("shuffle_read_bytes")).cast("long").alias("shuffle_read_bytes"),
+        F.max(_z("shuffle_read_bytes")).cast("long").alias("max_task_read_bytes"),
+        F.sum(F.col("spill_bytes")).cast("long").alias("spill_bytes"))
+    suggested = F.greatest(F.lit(1), F.ceil(F.col("shuffle_read_bytes") / F.lit(target_bytes))).cast("long")
+    verdict = (F.when(F.col("suggested_partitions") > F.col("tasks"), "raise")
+               .when(F.col("suggested_partitions") * 4 < F.col("tasks"), "lower").otherwise("keep"))
+    return (per_stage.where(F.col("shuffle_read_bytes") > 0)
+            .withColumn("suggested_partitions", suggested)
+            .withColumn("verdict", verdict))

@@ -179,6 +179,11 @@ def stage_critical_path_job(spark: SparkSession, folder: str) -> DataFrame:
     return d.stage_critical_path(t.jobs, t.stages)
 
 
+def shuffle_partition_advice_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested reduce-task counts for every stage attempt that read shuffle data."""
+    return d.shuffle_partition_advice(event_tables(spark, folder).tasks)
+
+
 def monthly_run_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     t = event_tables(spark, folder)
     return d.monthly_run_trend(d.app_summary(t.apps, t.jobs, t.stages, t.tasks))
@@ -565,3 +570,17 @@ SELECT app_id, job_id, path, CAST(total AS BIGINT) AS critical_ms, CAST(len(path
 FROM (SELECT *, row_number() OVER (PARTITION BY app_id, job_id ORDER BY total DESC, path) AS r FROM paths)
 WHERE r = 1
 """
+
+SHUFFLE_PARTITION_ADVICE_SQL = "WITH" + EVENT_TABLES_SQL + """,
+s AS (
+  SELECT app_id, stage_id, stage_attempt, CAST(count(*) AS BIGINT) AS tasks,
+    CAST(sum(coalesce(shuffle_read_bytes, 0)) AS BIGINT) AS shuffle_read_bytes,
+    CAST(max(coalesce(shuffle_read_bytes, 0)) AS BIGINT) AS max_task_read_bytes,
+    CAST(sum(spill_bytes) AS BIGINT) AS spill_bytes
+  FROM ok_tasks GROUP BY ALL
+),
+a AS (SELECT *, CAST(greatest(1, ceil(shuffle_read_bytes / 67108864)) AS BIGINT) AS suggested_partitions FROM s)
+SELECT *, CASE WHEN suggested_partitions > tasks THEN 'raise' WHEN suggested_partitions * 4 < tasks THEN 'lower'
+               ELSE 'keep' END AS verdict
+FROM a WHERE shuffle_read_bytes > 0
+"""
