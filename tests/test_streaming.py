@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tripworks.plans.ingest import STATS_COLUMNS
+from tripworks.plans.routes import STATS_COLUMNS
 from tripworks.plans.routes import route_stats
 from tripworks.plans.trips import ingest_trips
 from tripworks.sources import event_log as ev

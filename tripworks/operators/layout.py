@@ -49,3 +49,13 @@ def single_partition(df: DataFrame) -> DataFrame:
     """One task downstream (one output file). Upstream work stays parallel: this is a
     shuffle into one partition, not ``coalesce(1)``, which would also serialise the scan."""
     return df.repartition(1)
+
+
+def cluster_for_write(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Gather rows of equal ``by`` values into few tasks before a partitioned write.
+
+    Uses Spark's rebalance hint: adaptive execution splits oversized partitions and merges
+    small ones, so each task writes files for few partition values (no tasks x values swarm of
+    small files) without any one value landing whole on one task.
+    """
+    return df.hint("rebalance", *by)

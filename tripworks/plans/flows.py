@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.operators.joins import fits_broadcast, join_broadcast, join_merge, pair_dimension
+from tripworks.plans.materialize import write_and_read
 from tripworks.plans.oracle import TRIPS_CTE_SQL, ZONES_CTE_SQL
 from tripworks.plans.trips import trips_from_folder, zones_from_folder
+from tripworks.sources.sinks import write_table
 
 FLOW_YEARS = (2019, 2020, 2021, 2022, 2023, 2024)
 ROUTE_KEYS = ["PULocationID", "DOLocationID"]
@@ -118,10 +120,12 @@ def build_route_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def borough_flows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Borough flows, joining by broadcast when the checked route dimension allows."""
-    return borough_flows(trips_from_folder(spark, folder, FLOW_YEARS), zones_from_folder(spark, folder), "auto")
+    """Borough flows, joining by broadcast when the checked route dimension allows; written as a table."""
+    df = borough_flows(trips_from_folder(spark, folder, FLOW_YEARS), zones_from_folder(spark, folder), "auto")
+    return write_and_read(spark, "borough_flows", lambda p: write_table(df, p))
 
 
 def borough_flows_broadcast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Borough flows with the route dimension always broadcast (trip rows never shuffled for the join)."""
-    return borough_flows(trips_from_folder(spark, folder, FLOW_YEARS), zones_from_folder(spark, folder), "broadcast")
+    df = borough_flows(trips_from_folder(spark, folder, FLOW_YEARS), zones_from_folder(spark, folder), "broadcast")
+    return write_and_read(spark, "borough_flows", lambda p: write_table(df, p))

@@ -11,7 +11,16 @@ from tripworks.functions.expressions import period_month, period_year
 from tripworks.operators.joins import join_auto
 from tripworks.plans.materialize import write_and_read
 from tripworks.plans.oracle import REPUBLISHED_CTE_SQL, TRIPS_CTE_SQL, ZONES_CTE_SQL
-from tripworks.plans.routes import DEDUPE_KEYS, SURVIVOR_ORDER, ROUTE_MONTH, route_keys_not_null, route_stats
+from tripworks.plans.routes import (
+    DEDUPE_KEYS,
+    ROUTE_MONTH,
+    STATS_COLUMNS,
+    SURVIVOR_ORDER,
+    read_route_stats_table,
+    route_keys_not_null,
+    route_stats,
+    write_route_stats_table,
+)
 from tripworks.operators.dedupe import dedupe_by_key
 from tripworks.plans.trips import (
     PERIOD_COLUMNS,
@@ -30,7 +39,6 @@ from tripworks.sources.files import read_table
 from tripworks.sources.sinks import write_table_partitioned
 from tripworks.workspace import run_folder
 
-STATS_COLUMNS = [*ROUTE_MONTH, "trips", "revenue", "average_distance"]
 
 
 def replace_months(table_path: str, rows: DataFrame) -> str:
@@ -42,15 +50,6 @@ def replace_months(table_path: str, rows: DataFrame) -> str:
     return write_table_partitioned(rows, table_path, PERIOD_COLUMNS, dynamic=True)
 
 
-def write_route_stats(stats: DataFrame, path: str) -> str:
-    """Replace the route statistics table, partitioned by period."""
-    return write_table_partitioned(stats.select(*STATS_COLUMNS), path, PERIOD_COLUMNS)
-
-
-def read_route_stats(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STATS_COLUMNS)
-
-
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return [left[k].eqNullSafe(right[k]) for k in keys]
 
@@ -164,7 +163,7 @@ def republish_months_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 def route_stats_refresh_months_job(spark: SparkSession, folder: str) -> DataFrame:
     """Route statistics of the first release, refreshed in place after months are republished."""
     trips_path = write_trip_table(trips_from_folder(spark, folder), run_folder(spark, "trips"))
-    stats_path = write_route_stats(route_stats(read_trip_table(spark, trips_path)), run_folder(spark, "route_stats"))
+    stats_path = write_route_stats_table(route_stats(read_trip_table(spark, trips_path)), run_folder(spark, "route_stats"))
     # Keep the first release of the replaced months before overwriting them.
     republished = republished_from_folder(spark, folder)
     before_path = write_table_partitioned(
@@ -176,7 +175,7 @@ def route_stats_refresh_months_job(spark: SparkSession, folder: str) -> DataFram
     after = read_trip_table(spark, trips_path)
     before = after.join(replaced.select(*PERIOD_COLUMNS).distinct(), PERIOD_COLUMNS, "left_anti").unionByName(replaced)
     refresh_route_stats(stats_path, after, before, replaced.unionByName(republished))
-    return read_route_stats(spark, stats_path)
+    return read_route_stats_table(spark, stats_path)
 
 
 def reconcile_ingest_counts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripworks.operators.dedupe import dedupe_by_key
+from tripworks.operators.layout import cluster_for_write
 from tripworks.operators.skew import heavy_hitter_report
+from tripworks.plans.materialize import write_and_read
 from tripworks.plans.oracle import TRIPS_CTE_SQL, ZONES_CTE_SQL
 from tripworks.plans.trips import TRIP_TABLE_COLUMNS, trips_from_folder, zones_from_folder
+from tripworks.sources.sinks import write_table_partitioned
 
 # Columns that identify one trip across repeated records.
 DEDUPE_KEYS = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "total_amount"]
@@ -141,19 +144,43 @@ LEFT JOIN zones z ON z.LocationID = t.PULocationID
 
 # --- jobs over a data folder -------------------------------------------------------
 
+STATS_COLUMNS = [*ROUTE_MONTH, "trips", "revenue", "average_distance"]
+
+
+def write_route_stats_table(stats: DataFrame, path: str) -> str:
+    """Replace the route statistics table (rows and schema), partitioned by period."""
+    return write_table_partitioned(stats.select(*STATS_COLUMNS), path, ["pickup_year", "pickup_month"])
+
+
+def read_route_stats_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*STATS_COLUMNS)
+
+
+def write_deduped_trips(trips: DataFrame, path: str) -> str:
+    """Write deduplicated trips partitioned by period, a few months per writer task."""
+    return write_table_partitioned(cluster_for_write(trips, ["pickup_year", "pickup_month"]), path,
+                                   ["pickup_year", "pickup_month"])
+
+
 def route_stats_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Route statistics over the whole trip history of a data folder."""
-    return route_stats(trips_from_folder(spark, folder))
+    """Route statistics over the whole trip history, written as the route statistics table."""
+    stats = route_stats(trips_from_folder(spark, folder))
+    return write_and_read(spark, "route_stats", lambda p: write_route_stats_table(stats, p),
+                          lambda p: read_route_stats_table(spark, p))
 
 
 def route_stats_period_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Route statistics for October to December 2024."""
-    return route_stats_period(trips_from_folder(spark, folder, [2024]))
+    """Route statistics for October to December 2024, written as the route statistics table."""
+    stats = route_stats_period(trips_from_folder(spark, folder, [2024]))
+    return write_and_read(spark, "route_stats_period", lambda p: write_route_stats_table(stats, p),
+                          lambda p: read_route_stats_table(spark, p))
 
 
 def dedupe_trips_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The deduplicated trip table of a data folder."""
-    return dedupe_trips(trips_from_folder(spark, folder)).select(*TRIP_TABLE_COLUMNS)
+    """The deduplicated trip table, written partitioned by period."""
+    deduped = dedupe_trips(trips_from_folder(spark, folder))
+    return write_and_read(spark, "deduped_trips", lambda p: write_deduped_trips(deduped, p),
+                          lambda p: spark.read.parquet(p).select(*TRIP_TABLE_COLUMNS))
 
 
 def top_routes_by_revenue_job(spark: SparkSession, folder: str) -> DataFrame:

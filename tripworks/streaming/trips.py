@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripworks.operators.schema import union_by_name
-from tripworks.plans.ingest import STATS_COLUMNS, refresh_route_stats, replace_months
-from tripworks.plans.routes import DEDUPE_KEYS, SURVIVOR_ORDER, route_keys_not_null
+from tripworks.plans.ingest import refresh_route_stats, replace_months
+from tripworks.plans.routes import DEDUPE_KEYS, STATS_COLUMNS, SURVIVOR_ORDER, route_keys_not_null
 from tripworks.plans.trips import PERIOD_COLUMNS, conform_trips
 from tripworks.streaming.stores import BATCH, read_store, with_batch, write_batch
 
