@@ -19,7 +19,6 @@ from tripworks.plans.trips import (
     RAW_REPUBLISHED,
     TRIP_SCHEMA,
     TRIP_TABLE_COLUMNS,
-    read_trip_table,
     republished_from_folder,
     trips_from_folder,
     zones_from_folder,

@@ -6,7 +6,6 @@ Each job reads the ``spark_event_log`` table of a data folder (one row per shipp
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripworks.plans import diagnostics as d
 from tripworks.plans.materialize import write_and_read
