@@ -90,3 +90,13 @@ def test_route_stats_prunes_columns_and_pushes_filters(spark, data_root):
     assert "IsNotNull(PULocationID)" in plan and "IsNotNull(tpep_pickup_datetime)" in plan
     assert "passenger_count" not in plan and "fare_amount" not in plan
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_salted_enrichment_spreads_the_standard_rule(spark, data_root):
+    from pyspark.sql import functions as F
+    trips = trips_from_folder(spark, os.path.join(data_root, "sf0.01"), fares.FARE_YEARS)
+    joined = fares.enrich_fares(trips, fares.fare_rules(spark), "salted", 64)
+    per_task = (joined.where(F.col("fare_rule") == "STANDARD").groupBy(F.spark_partition_id().alias("p"))
+                .count().collect())
+    total = sum(r["count"] for r in per_task)
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) < total

@@ -94,6 +94,7 @@ def join_salted(
     buckets: int,
     how: str = "left",
     salt: str = SALT,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Shuffled join that spreads every key over ``buckets`` salts.
 
@@ -101,11 +102,17 @@ def join_salted(
     key); the dimension is replicated over all salts; the join runs on key plus salt and the
     salt is dropped. The result equals the unsalted join for inner, left, semi and anti joins.
     Right and full joins would repeat unmatched dimension rows, so they are refused.
+
+    Both sides are hash-partitioned on key plus salt into ``partitions`` tasks (the session's
+    shuffle width by default). The count is explicit so adaptive execution cannot merge the
+    salted partitions of a hot key back into one task; the join reuses this partitioning.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti", "leftsemi", "leftanti"):
         raise ValueError(f"a salted join cannot be a {how} join")
     if salt in fact.columns or salt in dim.columns:
         raise ValueError(f"salt column {salt} already exists")
-    salted_fact = fact.withColumn(salt, hash_bucket(salt_by, buckets))
-    salted_dim = replicate_over_salts(dim, buckets, salt)
-    return salted_fact.join(salted_dim.hint("merge"), [*on, salt], how).drop(salt)
+    n = partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*on, salt]
+    salted_fact = fact.withColumn(salt, hash_bucket(salt_by, buckets)).repartition(n, *keys)
+    salted_dim = replicate_over_salts(dim, buckets, salt).repartition(n, *keys)
+    return salted_fact.join(salted_dim.hint("merge"), keys, how).drop(salt)
