@@ -31,7 +31,7 @@ def flatten_plan(plan_json: str | None) -> list[tuple]:
         node, parent, depth = stack.pop()
         node_id = len(out)
         name = node.get("nodeName")
-        out.append((node_id, parent, depth, name.rstrip() if isinstance(name, str) else name,
+        out.append((node_id, parent, depth, name.rstrip(" ") if isinstance(name, str) else name,
                     node.get("simpleString")))
         for child in reversed(node.get("children") or []):
             if isinstance(child, dict):

@@ -583,3 +583,96 @@ SELECT *, CASE WHEN suggested_partitions > tasks THEN 'raise' WHEN suggested_par
                ELSE 'keep' END AS verdict
 FROM a WHERE shuffle_read_bytes > 0
 """
+
+PLAN_NODES_SQL = """,
+execs AS (
+  SELECT log_path, CAST(j->>'executionId' AS BIGINT) AS execution_id, j->>'description' AS description,
+         CAST(j->>'time' AS BIGINT) AS start_ms, j->'sparkPlanInfo' AS plan
+  FROM ev WHERE event LIKE '%SparkListenerSQLExecutionStart'
+),
+updates AS (
+  SELECT log_path, CAST(j->>'executionId' AS BIGINT) AS execution_id, arg_max(j->'sparkPlanInfo', line_no) AS plan
+  FROM ev WHERE event LIKE '%SparkListenerSQLAdaptiveExecutionUpdate' GROUP BY ALL
+),
+ends AS (
+  SELECT log_path, CAST(j->>'executionId' AS BIGINT) AS execution_id, max(CAST(j->>'time' AS BIGINT)) AS end_ms
+  FROM ev WHERE event LIKE '%SparkListenerSQLExecutionEnd' GROUP BY ALL
+),
+final AS (
+  SELECT a.app_id, e.execution_id, e.description, e.start_ms, n.end_ms, coalesce(u.plan, e.plan) AS plan
+  FROM execs e JOIN app_ids a USING (log_path)
+  LEFT JOIN updates u USING (log_path, execution_id) LEFT JOIN ends n USING (log_path, execution_id)
+),
+tree(app_id, execution_id, description, path, node) AS (
+  SELECT app_id, execution_id, description, CAST([] AS INTEGER[]), plan FROM final
+  UNION ALL
+  SELECT t.app_id, t.execution_id, t.description, list_append(t.path, CAST(c.i AS INTEGER)),
+         json_extract(t.node, '$.children[' || c.i || ']')
+  FROM tree t CROSS JOIN LATERAL (
+    SELECT unnest(range(CAST(coalesce(json_array_length(t.node, '$.children'), 0) AS BIGINT))) AS i) c
+),
+numbered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY app_id, execution_id ORDER BY path) - 1 AS INTEGER) AS node_id
+  FROM tree
+),
+plan_nodes AS (
+  SELECT c.app_id, c.execution_id, c.node_id, p.node_id AS parent_id, CAST(len(c.path) AS INTEGER) AS depth,
+         rtrim(c.node->>'nodeName', ' ') AS node_name, c.node->>'simpleString' AS simple_string, c.description
+  FROM numbered c LEFT JOIN numbered p ON len(c.path) > 0 AND p.app_id = c.app_id
+    AND p.execution_id = c.execution_id AND p.path = c.path[1:len(c.path) - 1]
+),
+plan_ops AS (
+  SELECT app_id, execution_id, max(description) AS description,
+    CAST(count(*) FILTER (WHERE node_name = 'Exchange') AS INTEGER) AS exchanges,
+    coalesce(list(CAST(CASE
+        WHEN regexp_matches(simple_string, 'hashpartitioning\\((?:[^()]|\\([^()]*\\))*,\\s*(\\d+)\\)')
+          THEN regexp_extract(simple_string, 'hashpartitioning\\((?:[^()]|\\([^()]*\\))*,\\s*(\\d+)\\)', 1)
+        WHEN regexp_matches(simple_string, 'RoundRobinPartitioning\\((\\d+)\\)')
+          THEN regexp_extract(simple_string, 'RoundRobinPartitioning\\((\\d+)\\)', 1) END AS INTEGER)
+      ORDER BY node_id) FILTER (WHERE node_name = 'Exchange'), []) AS exchange_partitions,
+    CAST(count(*) FILTER (WHERE node_name = 'BroadcastExchange') AS INTEGER) AS broadcast_exchanges,
+    coalesce(list(node_name ORDER BY node_id) FILTER (WHERE node_name LIKE '%Join' OR node_name = 'CartesianProduct'),
+             []) AS joins,
+    coalesce(bool_or(simple_string = 'Coalesce 1'), false) AS single_partition
+  FROM plan_nodes GROUP BY app_id, execution_id
+)"""
+
+PARSE_EVENT_LOG_PLANS_SQL = "WITH RECURSIVE" + EVENT_TABLES_SQL + PLAN_NODES_SQL + "\nSELECT * FROM plan_nodes\n"
+
+PLAN_OPERATORS_SQL = "WITH RECURSIVE" + EVENT_TABLES_SQL + PLAN_NODES_SQL + "\nSELECT * FROM plan_ops\n"
+
+SQL_EXECUTION_SUMMARY_SQL = "WITH RECURSIVE" + EVENT_TABLES_SQL + PLAN_NODES_SQL + """,
+ej AS (SELECT app_id, sql_execution_id AS execution_id, job_id, stage_ids FROM jobs WHERE sql_execution_id IS NOT NULL),
+es AS (SELECT DISTINCT app_id, execution_id, unnest(stage_ids) AS stage_id FROM ej)
+SELECT f.app_id, f.execution_id, f.description, f.start_ms, f.end_ms, f.end_ms - f.start_ms AS duration_ms,
+  CAST((SELECT count(*) FROM ej WHERE ej.app_id = f.app_id AND ej.execution_id = f.execution_id) AS BIGINT) AS jobs,
+  CAST((SELECT count(*) FROM es WHERE es.app_id = f.app_id AND es.execution_id = f.execution_id) AS BIGINT) AS stages,
+  CAST((SELECT count(*) FROM tasks t JOIN es ON t.app_id = es.app_id AND t.stage_id = es.stage_id
+        WHERE es.app_id = f.app_id AND es.execution_id = f.execution_id) AS BIGINT) AS tasks,
+  coalesce(o.exchanges, 0) AS exchanges
+FROM final f LEFT JOIN plan_ops o USING (app_id, execution_id)
+"""
+
+MISSED_BROADCAST_JOINS_SQL = "WITH RECURSIVE" + EVENT_TABLES_SQL + PLAN_NODES_SQL + """,
+smj AS (
+  SELECT app_id, execution_id, CAST(count(*) FILTER (WHERE node_name = 'SortMergeJoin') AS INTEGER) AS smj_nodes
+  FROM plan_nodes GROUP BY ALL
+),
+es AS (
+  SELECT DISTINCT app_id, sql_execution_id AS execution_id, unnest(stage_ids) AS stage_id
+  FROM jobs WHERE sql_execution_id IS NOT NULL
+),
+w AS (
+  SELECT es.app_id, es.execution_id, t.stage_id, t.stage_attempt, sum(coalesce(t.shuffle_write_bytes, 0)) AS written
+  FROM es JOIN tasks t ON t.app_id = es.app_id AND t.stage_id = es.stage_id GROUP BY ALL
+),
+maps AS (
+  SELECT app_id, execution_id, count(*) AS n, CAST(min(written) AS BIGINT) AS small_side_bytes,
+         CAST(max(written) AS BIGINT) AS large_side_bytes
+  FROM w WHERE written > 0 GROUP BY ALL
+)
+SELECT s.app_id, s.execution_id, s.smj_nodes, m.small_side_bytes, m.large_side_bytes,
+       m.small_side_bytes <= 10485760 AS missed
+FROM smj s JOIN maps m USING (app_id, execution_id)
+WHERE s.smj_nodes > 0 AND m.n >= 2
+"""
