@@ -36,6 +36,7 @@ CASES = [
     (t.plan_operators_job, t.PLAN_OPERATORS_SQL),
     (t.sql_execution_summary_job, t.SQL_EXECUTION_SUMMARY_SQL),
     (t.missed_broadcast_joins_job, t.MISSED_BROADCAST_JOINS_SQL),
+    (t.compare_runs_job, t.COMPARE_RUNS_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ CASES = [
     (ingest.ingest_zones_job, ingest.INGEST_ZONES_SQL),
     (ingest.republish_months_upsert_job, ingest.REPUBLISH_MONTHS_UPSERT_SQL),
     (ingest.reconcile_ingest_counts_job, ingest.RECONCILE_INGEST_COUNTS_SQL),
+    (ingest.route_stats_refresh_months_job, ingest.ROUTE_STATS_REFRESH_MONTHS_SQL),
     (routes.route_stats_job, routes.ROUTE_STATS_SQL),
     (routes.route_stats_period_job, routes.ROUTE_STATS_PERIOD_SQL),
     (routes.dedupe_trips_job, routes.DEDUPE_TRIPS_SQL),

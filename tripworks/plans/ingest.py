@@ -124,6 +124,27 @@ UNION ALL
 SELECT * FROM republished
 """
 
+# Route statistics over the upserted trip table: first release outside the replaced months,
+# the re-release inside them.
+ROUTE_STATS_REFRESH_MONTHS_SQL = "WITH" + TRIPS_CTE_SQL + "," + REPUBLISHED_CTE_SQL + """,
+upserted AS (
+  SELECT * FROM trips t
+  WHERE NOT EXISTS (SELECT 1 FROM republished r WHERE r.pickup_year = t.pickup_year AND r.pickup_month = t.pickup_month)
+  UNION ALL SELECT * FROM republished
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, total_amount
+    ORDER BY pickup_year, pickup_month, trip_distance NULLS LAST) AS rn
+  FROM upserted
+  WHERE tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+)
+SELECT pickup_year, pickup_month, PULocationID, DOLocationID,
+       CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS revenue, avg(trip_distance) AS average_distance
+FROM ranked WHERE rn = 1
+GROUP BY pickup_year, pickup_month, PULocationID, DOLocationID
+"""
+
 RECONCILE_INGEST_COUNTS_SQL = """
 WITH src AS (
   SELECT source_file, count(*) AS n FROM raw_trips_early GROUP BY ALL

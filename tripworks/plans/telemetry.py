@@ -676,3 +676,48 @@ SELECT s.app_id, s.execution_id, s.smj_nodes, m.small_side_bytes, m.large_side_b
 FROM smj s JOIN maps m USING (app_id, execution_id)
 WHERE s.smj_nodes > 0 AND m.n >= 2
 """
+
+LIVE_SKEW_ALERTS_SQL = """
+SELECT app_id, stage_id, stage_attempt, tasks, time_max_over_median, bytes_max_over_median, hot_partition, hot_share
+FROM (""" + DETECT_SKEW_SQL + """) WHERE skewed
+"""
+
+# Each recurring job's slowest completed run (before) against its fastest (after).
+COMPARE_RUNS_SQL = "WITH" + EVENT_TABLES_SQL + STAGE_STATS_SQL + """,
+pairs AS (
+  SELECT arg_max(app_id, (duration_ms, app_id)) AS before, arg_min(app_id, (duration_ms, app_id)) AS after
+  FROM apps WHERE duration_ms IS NOT NULL GROUP BY app_name HAVING count(*) >= 2
+),
+final AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_id, stage_id ORDER BY stage_attempt DESC) AS r FROM stages)
+  WHERE r = 1
+),
+indexed AS (
+  SELECT f.app_id, j.description, f.stage_id, f.stage_attempt, f.duration_ms,
+         CAST(row_number() OVER (PARTITION BY f.app_id, j.description ORDER BY f.job_id, f.stage_id) AS INTEGER) AS stage_index
+  FROM final f JOIN jobs j ON j.app_id = f.app_id AND j.job_id = f.job_id
+),
+figures AS (
+  SELECT s.app_id, s.stage_id, s.stage_attempt, s.tasks,
+         (SELECT CAST(sum(spill_bytes) AS BIGINT) FROM ok_tasks o WHERE o.app_id = s.app_id AND o.stage_id = s.stage_id
+            AND o.stage_attempt = s.stage_attempt) AS spill_bytes,
+         (SELECT avg(coalesce(shuffle_read_bytes, 0)) FROM ok_tasks o WHERE o.app_id = s.app_id AND o.stage_id = s.stage_id
+            AND o.stage_attempt = s.stage_attempt) AS shuffle_per_task,
+         CASE WHEN s.median_ms <> 0 THEN s.max_ms / s.median_ms END AS max_over_median
+  FROM stats s
+),
+side AS (
+  SELECT i.*, f.tasks, f.spill_bytes, f.shuffle_per_task, f.max_over_median
+  FROM indexed i LEFT JOIN figures f USING (app_id, stage_id, stage_attempt)
+),
+b AS (SELECT side.* FROM side JOIN pairs ON side.app_id = pairs.before),
+a AS (SELECT side.* FROM side JOIN pairs ON side.app_id = pairs.after)
+SELECT coalesce(b.description, a.description) AS description, coalesce(b.stage_index, a.stage_index) AS stage_index,
+  b.stage_id AS before_stage_id, a.stage_id AS after_stage_id, b.duration_ms AS before_ms, a.duration_ms AS after_ms,
+  CAST(b.tasks AS BIGINT) AS before_tasks, CAST(a.tasks AS BIGINT) AS after_tasks,
+  b.spill_bytes AS before_spill_bytes, a.spill_bytes AS after_spill_bytes,
+  b.shuffle_per_task AS before_shuffle_per_task, a.shuffle_per_task AS after_shuffle_per_task,
+  b.max_over_median AS before_max_over_median, a.max_over_median AS after_max_over_median,
+  CASE WHEN a.duration_ms <> 0 THEN b.duration_ms / a.duration_ms END AS speedup
+FROM b FULL JOIN a ON a.description = b.description AND a.stage_index = b.stage_index
+"""
