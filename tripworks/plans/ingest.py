@@ -59,16 +59,18 @@ def months_touched(trips: DataFrame, changed: DataFrame) -> DataFrame:
     return hit.select(*PERIOD_COLUMNS).distinct()
 
 
-def refresh_route_stats(stats_path: str, trips_after: DataFrame, trips_before: DataFrame, changed: DataFrame) -> str:
+def refresh_route_stats(stats_path: str, trips_after: DataFrame, changed: DataFrame) -> str:
     """Bring a period-partitioned route statistics table up to date after ``changed`` rows.
 
-    ``changed`` holds every row that was removed or added (both releases of the replaced
-    months). A month must be rewritten if it holds, before or after, a row whose trip key
-    occurs in ``changed``: deduplication spans months, so a copy in a neighbouring month can
-    gain or lose its survivor. Only those months are recomputed, from the full trip groups
-    that reach into them, and only their partitions are replaced.
+    ``changed`` holds every row that was removed or added (for republished months, both
+    releases). Only trip groups whose key occurs in ``changed`` can change survivor, and their
+    rows lie in the changed rows' own months or in months of ``trips_after`` holding that key:
+    deduplication spans months, so a copy in a neighbouring month can gain or lose its survivor.
+    Those months are recomputed from the full trip groups reaching into them (one pass over the
+    trips to find the months, one to collect the groups), and only their partitions are replaced.
     """
-    affected = months_touched(trips_after, changed).union(months_touched(trips_before, changed)).distinct()
+    affected = (months_touched(trips_after, changed)
+                .union(changed.select(*PERIOD_COLUMNS)).distinct())
     valid = route_keys_not_null(trips_after)
     in_affected = join_auto(valid, affected, PERIOD_COLUMNS, "left_semi")
     group_keys = in_affected.select(*DEDUPE_KEYS).distinct()
@@ -191,9 +193,7 @@ def route_stats_refresh_months_job(spark: SparkSession, folder: str) -> DataFram
         run_folder(spark, "replaced_months"), PERIOD_COLUMNS)
     replaced = read_trip_table(spark, before_path)
     replace_months(trips_path, republished)
-    after = read_trip_table(spark, trips_path)
-    before = after.join(replaced.select(*PERIOD_COLUMNS).distinct(), PERIOD_COLUMNS, "left_anti").unionByName(replaced)
-    refresh_route_stats(stats_path, after, before, replaced.unionByName(republished))
+    refresh_route_stats(stats_path, read_trip_table(spark, trips_path), replaced.unionByName(republished))
     return read_route_stats_table(spark, stats_path)
 
 

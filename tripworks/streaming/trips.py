@@ -78,8 +78,7 @@ def route_stats_stream(
         schema = with_batch(rows.schema)
         seen = read_store(spark, seen_path, schema)
         mine = seen.where(F.col(BATCH) == batch_id).drop(BATCH)
-        before = seen.where(F.col(BATCH) != batch_id).drop(BATCH)
-        refresh_route_stats(stats_path, seen.drop(BATCH), before, mine)
+        refresh_route_stats(stats_path, seen.drop(BATCH), mine)
 
     return (trip_file_stream(spark, landing, files_per_batch).writeStream
             .foreachBatch(update).option("checkpointLocation", checkpoint)
