@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripworks.operators.dedupe import dedupe_by_key
 from tripworks.operators.schema import union_by_name
-from tripworks.plans.ingest import refresh_route_stats, replace_months
-from tripworks.plans.routes import DEDUPE_KEYS, STATS_COLUMNS, SURVIVOR_ORDER, route_keys_not_null
+from tripworks.plans.ingest import months_touched, replace_months
+from tripworks.plans.routes import DEDUPE_KEYS, ROUTE_MONTH, STATS_COLUMNS, SURVIVOR_ORDER, route_keys_not_null
 from tripworks.plans.trips import PERIOD_COLUMNS, conform_trips
+from tripworks.sources.sinks import write_table_partitioned
 from tripworks.streaming.stores import BATCH, read_store, with_batch, write_batch
 
 
@@ -56,6 +58,13 @@ def ingest_trips_stream(
             .trigger(availableNow=True).start())
 
 
+PICKUP_MONTH = "pickup_ym"
+
+
+def _month_code(year, month):
+    return year * 100 + month
+
+
 def route_stats_stream(
     spark: SparkSession,
     landing: Mapping[str, StructType],
@@ -66,19 +75,43 @@ def route_stats_stream(
 ) -> StreamingQuery:
     """Keep the route statistics table equal to the batch statistics over all trips seen.
 
-    Each batch's trip keys are kept (narrow columns only) in ``seen_path`` under the batch id;
-    the months whose survivors can change are then recomputed from every trip seen, so a copy
-    arriving in a later file never counts twice, and a replayed batch rewrites the same rows.
+    Every batch's trip keys (narrow columns) are kept in ``seen_path`` under the batch id,
+    partitioned by file period and by the calendar month of the pickup. All copies of one trip
+    share its pickup time, so a trip group lives in one pickup month: the batch finds the
+    groups it touches, the months whose survivors can change, and the full groups reaching
+    into those months by reading only the matching partitions. Those months are recomputed
+    (a copy arriving in a later file never counts twice) and only their statistics partitions
+    are replaced; a replayed batch rewrites the same rows.
     """
     narrow_cols = [*DEDUPE_KEYS, *[c for c in SURVIVOR_ORDER if c not in DEDUPE_KEYS]]
+    pickup = F.col("tpep_pickup_datetime")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        rows = route_keys_not_null(batch).select(*narrow_cols)
-        write_batch(rows, seen_path, batch_id, PERIOD_COLUMNS)
-        schema = with_batch(rows.schema)
-        seen = read_store(spark, seen_path, schema)
-        mine = seen.where(F.col(BATCH) == batch_id).drop(BATCH)
-        refresh_route_stats(stats_path, seen.drop(BATCH), mine)
+        rows = (route_keys_not_null(batch).select(*narrow_cols)
+                .withColumn(PICKUP_MONTH, _month_code(F.year(pickup), F.month(pickup))))
+        write_batch(rows, seen_path, batch_id, [*PERIOD_COLUMNS, PICKUP_MONTH])
+        seen = read_store(spark, seen_path, with_batch(rows.schema)).drop(BATCH)
+        mine = (read_store(spark, seen_path, with_batch(rows.schema))
+                .where(F.col(BATCH) == batch_id).drop(BATCH))
+        # Small, bounded lists (calendar months) travel to the driver to prune partitions.
+        near = [r[0] for r in mine.select(PICKUP_MONTH).distinct().collect()]
+        touched = months_touched(seen.where(F.col(PICKUP_MONTH).isin(near)), mine)
+        affected = [(r[0], r[1]) for r in touched.union(mine.select(*PERIOD_COLUMNS)).distinct().collect()]
+        if not affected:
+            return
+        period = _month_code(F.col("pickup_year"), F.col("pickup_month"))
+        codes = [_month_code(y, m) for y, m in affected]
+        in_affected = seen.where(period.isin(codes))
+        reach = [r[0] for r in in_affected.select(PICKUP_MONTH).distinct().collect()]
+        group_keys = in_affected.select(*DEDUPE_KEYS).distinct()
+        pool = seen.where(F.col(PICKUP_MONTH).isin(reach))
+        groups = pool.join(group_keys, [pool[k].eqNullSafe(group_keys[k]) for k in DEDUPE_KEYS], "left_semi")
+        survivors = dedupe_by_key(groups.select(*narrow_cols), DEDUPE_KEYS, SURVIVOR_ORDER)
+        fresh = survivors.where(period.isin(codes)).groupBy(*ROUTE_MONTH).agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("total_amount").alias("revenue"),
+            F.avg("trip_distance").alias("average_distance"))
+        write_table_partitioned(fresh.select(*STATS_COLUMNS), stats_path, PERIOD_COLUMNS, dynamic=True)
 
     return (trip_file_stream(spark, landing, files_per_batch).writeStream
             .foreachBatch(update).option("checkpointLocation", checkpoint)
