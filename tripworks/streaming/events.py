@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from tripworks.functions.expressions import is_single_json_object
 from tripworks.plans.diagnostics import detect_skew
@@ -30,6 +30,9 @@ from tripworks.sources.event_log import (
 from tripworks.streaming.stores import BATCH, read_store, with_batch, write_batch
 
 LINE_SCHEMA = "log_path string, line_no bigint, line string"
+# Stored rows are partitioned by a hash bucket of their log, so a batch reads only the logs it touches.
+LOG_BUCKETS = 256
+LOG_BUCKET = "log_bucket"
 ALERT_COLUMNS = ["app_id", "stage_id", "stage_attempt", "tasks", "time_max_over_median",
                  "bytes_max_over_median", "hot_partition", "hot_share"]
 
@@ -42,8 +45,17 @@ def line_stream(spark: SparkSession, landing: str, files_per_batch: int | None =
     return reader.parquet(landing)
 
 
+def log_bucket(log_path: str = "log_path"):
+    return F.pmod(F.xxhash64(F.col(log_path)), F.lit(LOG_BUCKETS)).cast("int")
+
+
+def buckets_of(logs: DataFrame) -> list[int]:
+    """Distinct log buckets of a small set of logs (at most LOG_BUCKETS values reach the driver)."""
+    return [r[0] for r in logs.select(log_bucket().alias("b")).distinct().collect()]
+
+
 class EventStore:
-    """Parsed rows of every batch so far, one folder per row kind, partitioned by batch id."""
+    """Parsed rows of every batch so far, one folder per row kind, partitioned by log bucket and batch id."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -64,13 +76,14 @@ class EventStore:
             F.col("e.`Stage Info`.`Number of Tasks`").alias("num_tasks"))
         valid = F.json_object_keys("line").isNotNull() & is_single_json_object("line")
         bad = lines.where(~F.coalesce(valid, F.lit(False))).select(*LINE_KEY, F.length("line").cast("int").alias("chars"))
-        write_batch(starts, self.path("app_starts"), batch_id)
-        write_batch(task_lines, self.path("task_lines"), batch_id)
-        write_batch(stage_ends, self.path("stage_ends"), batch_id)
-        write_batch(bad, self.path("quarantine"), batch_id)
+        for kind, rows in (("app_starts", starts), ("task_lines", task_lines), ("stage_ends", stage_ends),
+                           ("quarantine", bad)):
+            write_batch(rows.withColumn(LOG_BUCKET, log_bucket()), self.path(kind), batch_id, [LOG_BUCKET])
 
-    def read(self, kind: str, like: DataFrame) -> DataFrame:
-        return read_store(self.spark, self.path(kind), with_batch(like.schema))
+    def read(self, kind: str, like: DataFrame, buckets: list[int] | None = None) -> DataFrame:
+        """Stored rows of one kind; with ``buckets``, only those log buckets are read."""
+        df = read_store(self.spark, self.path(kind), with_batch(like.schema, [(LOG_BUCKET, IntegerType())]))
+        return df if buckets is None else df.where(F.col(LOG_BUCKET).isin(buckets))
 
     def app_ids(self, schema_like: DataFrame) -> DataFrame:
         starts = self.read("app_starts", schema_like)
@@ -107,14 +120,17 @@ def parse_task_events_stream(
     def update(lines: DataFrame, batch_id: int) -> None:
         store.persist(lines, batch_id)
         apps = store.app_ids(kinds["app_starts"])
-        all_lines = store.read("task_lines", kinds["task_lines"])
-        mine = all_lines.where(F.col(BATCH) == batch_id)
-        new_starts = store.read("app_starts", kinds["app_starts"]).where(F.col(BATCH) == batch_id).select("log_path")
+        mine = store.read("task_lines", kinds["task_lines"]).where(F.col(BATCH) == batch_id)
+        new_starts = (store.read("app_starts", kinds["app_starts"]).where(F.col(BATCH) == batch_id)
+                      .select("log_path").distinct())
         # This batch's task lines, plus earlier lines of logs whose start arrived only now.
-        waiting = all_lines.join(new_starts.distinct(), "log_path", "left_semi")
+        waiting = store.read("task_lines", kinds["task_lines"], buckets_of(new_starts)).join(
+            new_starts, "log_path", "left_semi")
         candidates = (mine.unionByName(waiting).dropDuplicates(LINE_KEY)
                       .join(apps, "log_path").select(*TASK_COLUMNS).dropDuplicates(["app_id", "task_id"]))
-        done = read_store(spark, table_path, out_schema).where(F.col(BATCH) != batch_id)
+        app_list = [r[0] for r in candidates.select("app_id").distinct().collect()]
+        done = (read_store(spark, table_path, out_schema)
+                .where(F.col("app_id").isin(app_list) & (F.col(BATCH) != batch_id)))
         fresh = candidates.join(done.select("app_id", "task_id"), ["app_id", "task_id"], "left_anti")
         write_batch(fresh, table_path, batch_id, ["app_id"])
 
@@ -152,15 +168,18 @@ def live_skew_alerts(
     def update(lines: DataFrame, batch_id: int) -> None:
         store.persist(lines, batch_id)
         apps = store.app_ids(kinds["app_starts"])
-        all_tasks = store.read("task_lines", kinds["task_lines"])
-        ends = store.read("stage_ends", kinds["stage_ends"]).dropDuplicates(LINE_KEY)
-        new_starts = store.read("app_starts", kinds["app_starts"]).where(F.col(BATCH) == batch_id).select("log_path")
-        touched = (all_tasks.where(F.col(BATCH) == batch_id).select(*stage_key)
-                   .unionByName(ends.where(F.col(BATCH) == batch_id).select(*stage_key))
+        this_batch = F.col(BATCH) == batch_id
+        new_ends = store.read("stage_ends", kinds["stage_ends"]).where(this_batch).select(*stage_key)
+        new_tasks = store.read("task_lines", kinds["task_lines"]).where(this_batch).select(*stage_key)
+        new_starts = store.read("app_starts", kinds["app_starts"]).where(this_batch).select("log_path")
+        logs = new_ends.select("log_path").union(new_tasks.select("log_path")).union(new_starts).distinct()
+        near = buckets_of(logs)
+        ends = store.read("stage_ends", kinds["stage_ends"], near).dropDuplicates(LINE_KEY)
+        touched = (new_tasks.unionByName(new_ends)
                    .unionByName(ends.join(new_starts, "log_path", "left_semi").select(*stage_key))
                    .distinct())
-        tasks = (all_tasks.join(touched, stage_key, "left_semi").dropDuplicates(LINE_KEY)
-                 .join(apps, "log_path"))
+        tasks = (store.read("task_lines", kinds["task_lines"], near).join(touched, stage_key, "left_semi")
+                 .dropDuplicates(LINE_KEY).join(apps, "log_path"))
         covered = (tasks.where(F.col("succeeded")).groupBy(*stage_key)
                    .agg(F.count_distinct("partition_id").alias("_done")))
         complete = (ends.groupBy(*stage_key).agg(F.max("num_tasks").alias("_n"))
