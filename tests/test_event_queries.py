@@ -37,6 +37,7 @@ CASES = [
     (t.sql_execution_summary_job, t.SQL_EXECUTION_SUMMARY_SQL),
     (t.missed_broadcast_joins_job, t.MISSED_BROADCAST_JOINS_SQL),
     (t.compare_runs_job, t.COMPARE_RUNS_SQL),
+    (t.diagnose_stages_job, t.DIAGNOSE_STAGES_SQL),
 ]
 
 

@@ -721,3 +721,65 @@ SELECT coalesce(b.description, a.description) AS description, coalesce(b.stage_i
   CASE WHEN a.duration_ms <> 0 THEN b.duration_ms / a.duration_ms END AS speedup
 FROM b FULL JOIN a ON a.description = b.description AND a.stage_index = b.stage_index
 """
+
+DIAGNOSE_STAGES_SQL = "WITH RECURSIVE" + EVENT_TABLES_SQL + STAGE_STATS_SQL + PLAN_NODES_SQL + """,
+top1 AS (
+  SELECT s.app_id, s.stage_id, s.stage_attempt, s.job_id, s.num_tasks, s.duration_ms, s.submission_ms,
+    coalesce((SELECT sum(t.shuffle_read_bytes) FROM tasks t WHERE t.app_id = s.app_id AND t.stage_id = s.stage_id
+              AND t.stage_attempt = s.stage_attempt), 0) AS shuffle_read_bytes
+  FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY duration_ms DESC NULLS LAST, stage_id, stage_attempt) AS r
+        FROM stages) s
+  WHERE s.r = 1
+),
+shaped AS (
+  SELECT app_id, stage_id, stage_attempt,
+    CASE WHEN coalesce(CASE WHEN median_ms = 0 THEN CASE WHEN mean_ms <> 0 THEN max_ms / mean_ms END
+                            ELSE max_ms / median_ms END >= 10, false) THEN 'long_tail'
+         WHEN spill_tasks * 2 >= tasks OR gc_sum >= 0.1 * run_sum OR fetch_wait_sum >= 0.1 * run_sum THEN 'pressure'
+         ELSE 'balanced' END AS shape,
+    slowest_bytes, median_bytes, mean_bytes, spill_tasks / tasks AS spill_task_share,
+    CASE WHEN total_bytes <> 0 THEN max_bytes / total_bytes END AS hot_share
+  FROM stats
+),
+smj AS (
+  SELECT app_id, execution_id FROM plan_nodes GROUP BY ALL HAVING count(*) FILTER (WHERE node_name = 'SortMergeJoin') > 0
+),
+es AS (
+  SELECT DISTINCT app_id, sql_execution_id AS execution_id, unnest(stage_ids) AS stage_id
+  FROM jobs WHERE sql_execution_id IS NOT NULL
+),
+w AS (
+  SELECT es.app_id, es.execution_id, t.stage_id, t.stage_attempt, sum(coalesce(t.shuffle_write_bytes, 0)) AS written
+  FROM es JOIN tasks t ON t.app_id = es.app_id AND t.stage_id = es.stage_id GROUP BY ALL
+),
+missed_ex AS (
+  SELECT w.app_id, w.execution_id FROM w JOIN smj USING (app_id, execution_id)
+  WHERE w.written > 0 GROUP BY ALL HAVING count(*) >= 2 AND min(w.written) <= 10485760
+),
+idle AS (
+  SELECT t1.app_id, t1.stage_id, t1.stage_attempt,
+    coalesce(sum(e.total_cores) FILTER (WHERE e.added_ms <= t1.submission_ms
+             AND (e.removed_ms IS NULL OR e.removed_ms > t1.submission_ms)), 0) AS cores
+  FROM top1 t1 LEFT JOIN executors e USING (app_id) GROUP BY ALL
+),
+busy AS (SELECT app_id, stage_id, stage_attempt, sum(coalesce(duration_ms, 0)) AS busy FROM tasks GROUP BY ALL),
+judged AS (
+  SELECT t1.app_id, t1.stage_id, t1.stage_attempt,
+    CASE
+      WHEN sh.shape = 'pressure' AND sh.spill_task_share >= 0.5 THEN 'too_few_partitions'
+      WHEN sh.shape = 'long_tail'
+           AND sh.slowest_bytes >= 10 * CASE WHEN sh.median_bytes = 0 THEN sh.mean_bytes ELSE sh.median_bytes END
+           AND sh.hot_share >= 0.5 THEN 'hot_key'
+      WHEN EXISTS (SELECT 1 FROM jobs j JOIN missed_ex m ON m.app_id = j.app_id AND m.execution_id = j.sql_execution_id
+                   WHERE j.app_id = t1.app_id AND j.job_id = t1.job_id) AND t1.shuffle_read_bytes > 0 THEN 'missed_broadcast'
+      WHEN t1.num_tasks = 1 AND t1.num_tasks < i.cores AND t1.duration_ms <> 0
+           AND 1 - coalesce(b.busy, 0) / (i.cores * t1.duration_ms) >= 0.5 THEN 'serial_write'
+    END AS cause
+  FROM top1 t1 LEFT JOIN shaped sh USING (app_id, stage_id, stage_attempt)
+  LEFT JOIN idle i USING (app_id, stage_id, stage_attempt) LEFT JOIN busy b USING (app_id, stage_id, stage_attempt)
+)
+SELECT app_id, stage_id, stage_attempt, cause,
+  CASE cause WHEN 'too_few_partitions' THEN 'raise shuffle partitions' WHEN 'hot_key' THEN 'salt the hot key'
+             WHEN 'missed_broadcast' THEN 'broadcast the small side' WHEN 'serial_write' THEN 'write with more tasks' END AS change
+FROM judged WHERE cause IS NOT NULL
+"""
