@@ -109,6 +109,9 @@ def test_deck_skewed_stage_is_a_long_tail_of_skew(spark):
     assert s.skewed
     shape = d.classify_task_shape(tasks).first()
     assert (shape.shape, shape.tail) == ("long_tail", "skew")
+    advice = d.skew_salt_advice(tasks).first()
+    assert advice.hot_partition == 75 and advice.typical_bytes == pytest.approx(s.mean_bytes)
+    assert advice.suggested_salts == min(256, -(-s.max_bytes // int(s.mean_bytes)))
 
 
 def test_deck_spilling_stage_is_pressure(spark):

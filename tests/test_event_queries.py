@@ -32,6 +32,7 @@ CASES = [
     (t.executor_timeline_concurrency_job, t.EXECUTOR_TIMELINE_CONCURRENCY_SQL),
     (t.stage_critical_path_job, t.STAGE_CRITICAL_PATH_SQL),
     (t.shuffle_partition_advice_job, t.SHUFFLE_PARTITION_ADVICE_SQL),
+    (t.skew_salt_advice_job, t.SKEW_SALT_ADVICE_SQL),
     (t.parse_event_log_plans_job, t.PARSE_EVENT_LOG_PLANS_SQL),
     (t.plan_operators_job, t.PLAN_OPERATORS_SQL),
     (t.sql_execution_summary_job, t.SQL_EXECUTION_SUMMARY_SQL),

@@ -580,3 +580,19 @@ def shuffle_partition_advice(tasks: DataFrame, target_bytes: int = TARGET_PARTIT
     return (per_stage.where(F.col("shuffle_read_bytes") > 0)
             .withColumn("suggested_partitions", suggested)
             .withColumn("verdict", verdict))
+
+
+def skew_salt_advice(tasks: DataFrame) -> DataFrame:
+    """For stage attempts skewed by data, how many salts would cut the hot task to a typical one.
+
+    The typical task reads the median bytes (the mean where the median is 0); salting the hot
+    key over ``ceil(max / typical)`` buckets gives pieces of about that size. More salts than
+    the stage has tasks cannot help, so the suggestion is capped at the task count.
+    """
+    s = stage_task_stats(tasks)
+    typical = F.when(F.col("median_bytes") == 0, F.col("mean_bytes")).otherwise(F.col("median_bytes"))
+    ratio = safe_ratio("max_bytes", typical)
+    salts = F.least(F.col("tasks"), F.greatest(F.lit(2), F.ceil(ratio))).cast("long")
+    return s.where(F.coalesce(ratio >= SKEW_RATIO, F.lit(False))).select(
+        *STAGE_KEY, "tasks", "hot_partition", safe_ratio("max_bytes", "total_bytes").alias("hot_share"),
+        "max_bytes", typical.alias("typical_bytes"), salts.alias("suggested_salts"))

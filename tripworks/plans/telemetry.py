@@ -183,6 +183,11 @@ def shuffle_partition_advice_job(spark: SparkSession, folder: str) -> DataFrame:
     return d.shuffle_partition_advice(event_tables(spark, folder).tasks)
 
 
+def skew_salt_advice_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Salt counts that would even out every data-skewed stage attempt."""
+    return d.skew_salt_advice(event_tables(spark, folder).tasks)
+
+
 def monthly_run_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     t = event_tables(spark, folder)
     return d.monthly_run_trend(d.app_summary(t.apps, t.jobs, t.stages, t.tasks))
@@ -783,3 +788,11 @@ SELECT app_id, stage_id, stage_attempt, cause,
              WHEN 'missed_broadcast' THEN 'broadcast the small side' WHEN 'serial_write' THEN 'write with more tasks' END AS change
 FROM judged WHERE cause IS NOT NULL
 """
+
+SKEW_SALT_ADVICE_SQL = "WITH" + EVENT_TABLES_SQL + STAGE_STATS_SQL + """,
+typ AS (SELECT *, CASE WHEN median_bytes = 0 THEN mean_bytes ELSE median_bytes END AS typical_bytes FROM stats)
+SELECT app_id, stage_id, stage_attempt, CAST(tasks AS BIGINT) AS tasks, hot_partition,
+  CASE WHEN total_bytes <> 0 THEN max_bytes / total_bytes END AS hot_share, max_bytes, typical_bytes,
+  CAST(least(tasks, greatest(2, ceil(max_bytes / typical_bytes))) AS BIGINT) AS suggested_salts
+FROM typ WHERE typical_bytes <> 0 AND max_bytes / typical_bytes >= 10
+"""
