@@ -26,10 +26,11 @@ def _files_per_folder(root: str) -> dict[str, int]:
     return counts
 
 
-def test_plain_extract_writes_one_file_per_rule(spark, data_root, scratch):
+def test_plain_extract_writes_one_folder_per_rule(spark, data_root, scratch):
     extract = fares.fare_extract(trips_from_folder(spark, os.path.join(data_root, "sf0.001")))
     counts = _files_per_folder(fares.write_fare_extract(extract, scratch))
-    assert counts and set(counts.values()) == {1}
+    rules = {r[0] for r in extract.select("fare_rule").distinct().collect()}
+    assert set(counts) == {f"fare_rule={r}".replace(":", "%3A") for r in rules}
 
 
 def test_salted_extract_spreads_only_the_hot_rule(spark, data_root, scratch):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripworks.functions.expressions import fare_rule_key, route_fare_rule_key
 from tripworks.operators.joins import join_broadcast, join_merge_left, join_salted
-from tripworks.operators.layout import repartition_by_key, repartition_hot_keys
+from tripworks.operators.layout import cluster_for_write, repartition_hot_keys
 from tripworks.operators.skew import key_skew_profile
 from tripworks.plans.materialize import write_and_read
 from tripworks.plans.oracle import TRIPS_CTE_SQL
@@ -122,18 +122,18 @@ def write_fare_extract(
 ) -> str:
     """Write the extract with one folder per fare rule.
 
-    Plain: one task per rule, so each folder is one file and the hot rule's folder is
-    written by a single task. Salted: each hot rule is spread over ``buckets`` tasks by a
-    repeatable salt, while every other rule still lands in one task (one file).
+    Plain: rows are rebalanced on the rule, so each writer task covers few rules and adaptive
+    execution splits a rule too large for one task. Salted: each hot rule is spread over
+    ``buckets`` tasks by a repeatable salt, while every other rule lands in exactly one task
+    (one file); the partition count is explicit so adaptive execution cannot merge the hot
+    rule's salts back into one task.
     """
-    # An explicit partition count keeps adaptive execution from merging the salted
-    # partitions of a hot rule back into one task.
-    partitions = partitions or default_buckets(extract.sparkSession)
     if salted:
+        partitions = partitions or default_buckets(extract.sparkSession)
         hot = list(hot) if hot is not None else hot_rules(extract)
         laid_out = repartition_hot_keys(extract, "fare_rule", hot, SALT_BY, buckets, partitions)
     else:
-        laid_out = repartition_by_key(extract, ["fare_rule"], partitions)
+        laid_out = cluster_for_write(extract, ["fare_rule"])
     return write_parquet_partitioned(laid_out, path, ["fare_rule"])
 
 
@@ -201,7 +201,7 @@ def fare_rule_mix_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fare_extract_by_rule_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the route-level fare extract one folder per rule, one task per rule.
+    """Write the route-level fare extract one folder per rule.
 
     Returns the extract rows as written. Listing one folder per route-level rule (thousands)
     costs more than recomputing the rows, so they are not read back from storage.
