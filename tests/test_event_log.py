@@ -156,3 +156,43 @@ def test_critical_path_takes_the_heaviest_chain(spark):
         "app_id string, stage_id int, stage_attempt int, duration_ms bigint, parent_ids array<int>")
     r = d.stage_critical_path(jobs, stages).first()
     assert (list(r.path), r.critical_ms, r.stages_on_path) == ([0, 1, 3], 16, 3)
+
+
+def test_line_numbers_are_exact_across_splits(spark, scratch):
+    import os
+    for name, count in (("a.log", 3000), ("b.log", 17)):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write("".join(f"line {i}\n" for i in range(1, count + 1)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = ev.read_event_log_files(spark, os.path.join(scratch, "*.log"))
+        rows = lines.collect()
+        assert lines.rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 3017
+    assert all(r.line == f"line {r.line_no}" for r in rows)
+
+
+def test_a_log_written_by_spark_is_read_and_diagnosed(spark, scratch):
+    """A separate Spark application writes its own event log; it is then parsed from the files."""
+    import os
+    import subprocess
+    import sys
+    script = (
+        "from pyspark.sql import SparkSession\n"
+        "s = (SparkSession.builder.master('local[2]').appName('log-writer')"
+        ".config('spark.ui.enabled', 'false').config('spark.eventLog.enabled', 'true')"
+        f".config('spark.eventLog.dir', {scratch!r}).getOrCreate())\n"
+        "df = s.range(0, 100000, 1, 4)\n"
+        "df.groupBy((df.id % 7).alias('k')).count().collect()\n"
+        "s.stop()\n")
+    subprocess.run([sys.executable, "-c", script], check=True, capture_output=True, timeout=300)
+    lines = ev.read_event_log_files(spark, os.path.join(scratch, "eventlog_v2_*", "events_*"))
+    apps = ev.applications(lines).collect()
+    assert len(apps) == 1 and apps[0].app_name == "log-writer" and apps[0].completed
+    tasks = ev.tasks(lines)
+    assert tasks.where("stage_id = 0").count() == 4 and tasks.where(~tasks.succeeded).count() == 0
+    assert ev.bad_lines(lines).count() == 0
+    assert d.stage_pressure(tasks).count() >= 2

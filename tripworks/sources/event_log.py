@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -59,6 +59,24 @@ TASK_COLUMNS = [
 ]
 
 
+def read_event_log_files(spark, paths: Sequence[str] | str) -> DataFrame:
+    """Event-log files as lines: log_path, line_no (from 1 within each file) and line.
+
+    Reads with the text source (compressed logs included) and numbers lines without pulling a
+    log into one task: each scan split counts its lines, a small table of per-split offsets is
+    built with a running sum per file, and every line adds its position within its split.
+    Spark's splits of one file are scanned in file order, so numbering is exact.
+    """
+    raw = (spark.read.text(paths)
+           .select(F.col("_metadata.file_path").alias("log_path"), F.col("value").alias("line"),
+                   F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")))
+    splits = raw.groupBy("log_path", "_part").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    ordered = Window.partitionBy("log_path").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(ordered), F.lit(0)))
+    return (raw.join(F.broadcast(offsets.select("log_path", "_part", "_first", "_before")), ["log_path", "_part"])
+            .select("log_path", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line"))
+
+
 def _with_corrupt(ddl: str) -> str:
     return f"{ddl}, {CORRUPT} string"
 
