@@ -196,3 +196,30 @@ def test_a_log_written_by_spark_is_read_and_diagnosed(spark, scratch):
     assert tasks.where("stage_id = 0").count() == 4 and tasks.where(~tasks.succeeded).count() == 0
     assert ev.bad_lines(lines).count() == 0
     assert d.stage_pressure(tasks).count() >= 2
+
+
+def test_a_skewed_join_is_diagnosed_as_a_hot_key(spark, scratch):
+    """A separate application joins on a key holding nine tenths of the rows, with broadcast and
+    adaptive skew handling off; its own event log must name the hot key."""
+    import os
+    import subprocess
+    import sys
+    script = (
+        "from pyspark.sql import SparkSession, functions as F\n"
+        "s = (SparkSession.builder.master('local[4]').appName('skewed-join')"
+        ".config('spark.ui.enabled', 'false').config('spark.eventLog.enabled', 'true')"
+        f".config('spark.eventLog.dir', {scratch!r})"
+        ".config('spark.sql.autoBroadcastJoinThreshold', '-1').config('spark.sql.adaptive.skewJoin.enabled', 'false')"
+        ".config('spark.sql.adaptive.coalescePartitions.enabled', 'false').config('spark.sql.shuffle.partitions', '32')"
+        ".getOrCreate())\n"
+        "facts = s.range(0, 3000000, 1, 8).select("
+        "F.when(F.col('id') % 10 != 0, F.lit(0)).otherwise(F.col('id') % 1000).alias('k'), F.col('id').alias('v'))\n"
+        "dim = s.range(0, 3000).select((F.col('id') % 1000).alias('k'), F.col('id').cast('string').alias('name'))\n"
+        "facts.join(dim, 'k').write.format('noop').mode('overwrite').save()\n"
+        "s.stop()\n")
+    subprocess.run([sys.executable, "-c", script], check=True, capture_output=True, timeout=600)
+    t = ev.EventTables(ev.read_event_log_files(spark, os.path.join(scratch, "eventlog_v2_*", "events_*")))
+    diagnosis = d.diagnose_stages(t.apps, t.jobs, t.stages, t.tasks, t.executors, t.plan_nodes).collect()
+    assert [(r.cause, r.change) for r in diagnosis] == [("hot_key", "salt the hot key")]
+    skew = d.detect_skew(t.tasks).where("skewed").collect()
+    assert len(skew) == 1 and skew[0].hot_share > 0.8
