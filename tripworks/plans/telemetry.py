@@ -12,7 +12,7 @@ from tripworks.plans.materialize import write_and_read
 from tripworks.sources import event_log as ev
 from tripworks.sources.files import read_table
 from tripworks.sources.sinks import write_table, write_table_partitioned
-from tripworks.workspace import checkpoint_root
+from tripworks.workspace import checkpoint_root, run_folder
 
 EVENT_LOG = "spark_event_log"
 
@@ -21,9 +21,12 @@ def event_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, EVENT_LOG)
 
 
-def event_tables(spark: SparkSession, folder: str) -> ev.EventTables:
+def event_tables(spark: SparkSession, folder: str, staged: bool = False) -> ev.EventTables:
+    """Parsed tables of a data folder's event log; ``staged`` splits the lines by type once first
+    (worth it when an analysis reads several tables)."""
+    staging = run_folder(spark, "event_lines") if staged else None
     checkpoint_root(spark)
-    return ev.EventTables(event_lines(spark, folder))
+    return ev.EventTables(event_lines(spark, folder), staging)
 
 
 # --- parsing jobs (each writes its table and returns it as written) -----------------
@@ -70,22 +73,22 @@ def event_log_bad_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- analyses --------------------------------------------------------------------
 
 def app_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = event_tables(spark, folder)
+    t = event_tables(spark, folder, staged=True)
     return d.app_summary(t.apps, t.jobs, t.stages, t.tasks)
 
 
 def job_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = event_tables(spark, folder)
+    t = event_tables(spark, folder, staged=True)
     return d.job_summary(t.jobs, t.tasks)
 
 
 def rank_stages_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = event_tables(spark, folder)
+    t = event_tables(spark, folder, staged=True)
     return d.rank_stages(t.stages, t.tasks, t.apps, 5)
 
 
 def sql_execution_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = event_tables(spark, folder)
+    t = event_tables(spark, folder, staged=True)
     return d.sql_execution_summary(t.executions, t.jobs, t.tasks, d.plan_operators(t.plan_nodes))
 
 
@@ -94,7 +97,7 @@ def plan_operators_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missed_broadcast_joins_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = event_tables(spark, folder)
+    t = event_tables(spark, folder, staged=True)
     return d.missed_broadcast_joins(t.plan_nodes, t.jobs, t.tasks)
 
 
@@ -119,12 +122,12 @@ def stage_pressure_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def executor_usage_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = event_tables(spark, folder)
+    t = event_tables(spark, folder, staged=True)
     return d.executor_usage(t.executors, t.tasks, t.apps)
 
 
 def underparallel_stages_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = event_tables(spark, folder)
+    t = event_tables(spark, folder, staged=True)
     return d.underparallel_stages(t.stages, t.executors, t.tasks)
 
 
@@ -133,7 +136,7 @@ def retry_cost_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def task_failure_reasons_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = event_tables(spark, folder)
+    t = event_tables(spark, folder, staged=True)
     return d.task_failure_reasons(t.tasks, t.apps)
 
 
@@ -147,7 +150,7 @@ def host_failure_hotspots_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_runs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each recurring job's slowest completed run compared with its fastest."""
-    t = event_tables(spark, folder)
+    t = event_tables(spark, folder, staged=True)
     return d.compare_runs(t.stages, t.jobs, t.tasks, d.slowest_and_fastest_runs(t.apps))
 
 
@@ -159,22 +162,22 @@ def compare_two_runs(spark: SparkSession, folder: str, before: str, after: str)
 
 
 def run_regressions_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = event_tables(spark, folder)
+    t = event_tables(spark, folder, staged=True)
     return d.run_regressions(d.app_summary(t.apps, t.jobs, t.stages, t.tasks))
 
 
 def diagnose_stages_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = event_tables(spark, folder)
+    t = event_tables(spark, folder, staged=True)
     return d.diagnose_stages(t.apps, t.jobs, t.stages, t.tasks, t.executors, t.plan_nodes)
 
 
 def executor_timeline_concurrency_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = event_tables(spark, folder)
+    t = event_tables(spark, folder, staged=True)
     return d.executor_timeline_concurrency(t.tasks, t.executors)
 
 
 def stage_critical_path_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = event_tables(spark, folder)
+    t = event_tables(spark, folder, staged=True)
     return d.stage_critical_path(t.jobs, t.stages)
 
 
@@ -189,7 +192,7 @@ def skew_salt_advice_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_run_trend_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = event_tables(spark, folder)
+    t = event_tables(spark, folder, staged=True)
     return d.monthly_run_trend(d.app_summary(t.apps, t.jobs, t.stages, t.tasks))
 
 

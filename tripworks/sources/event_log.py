@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -59,7 +59,7 @@ TASK_COLUMNS = [
 ]
 
 
-def read_event_log_files(spark, paths: Sequence[str] | str) -> DataFrame:
+def read_event_log_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Event-log files as lines: log_path, line_no (from 1 within each file) and line.
 
     Reads with the text source (compressed logs included) and numbers lines without pulling a
@@ -77,6 +77,36 @@ def read_event_log_files(spark, paths: Sequence[str] | str) -> DataFrame:
             .select("log_path", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line"))
 
 
+# Event types some table reads; staging keeps only these.
+USED_EVENTS = [
+    "SparkListenerLogStart", "SparkListenerApplicationStart", "SparkListenerApplicationEnd",
+    "SparkListenerJobStart", "SparkListenerJobEnd", "SparkListenerStageCompleted", "SparkListenerTaskEnd",
+    "SparkListenerExecutorAdded", "SparkListenerExecutorRemoved", SQL_START, SQL_END, SQL_UPDATE,
+]
+KIND = "kind"
+
+
+def event_kind(line: str | Column = "line") -> Column:
+    """The listener event name of a line (without a package prefix), or '' if it names none."""
+    col = F.col(line) if isinstance(line, str) else line
+    return F.regexp_extract(col, r'"Event"\s*:\s*"(?:[\w.]*\.)?(SparkListener\w+)"', 1)
+
+
+def stage_event_lines(lines: DataFrame, path: str) -> str:
+    """Write the lines of used event types once, partitioned by event type.
+
+    Tables parsed from the staged lines read only their own types' partitions, so the raw
+    text is scanned once however many tables an analysis needs.
+    """
+    staged = lines.select(*LINE_KEY, "line", event_kind().alias(KIND)).where(F.col(KIND).isin(USED_EVENTS))
+    staged.write.mode("overwrite").partitionBy(KIND).parquet(path)
+    return path
+
+
+def read_staged_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*LINE_KEY, "line", KIND)
+
+
 def _with_corrupt(ddl: str) -> str:
     return f"{ddl}, {CORRUPT} string"
 
@@ -93,6 +123,8 @@ def parsed_events(lines: DataFrame, events: Sequence[str], ddl: str, suffix_matc
     for name in events:
         c = F.col("line").contains(f'{name}"')
         hint = c if hint is None else hint | c
+    if KIND in lines.columns:
+        hint = hint & F.col(KIND).isin(list(events))
     parsed = lines.where(hint & is_single_json_object("line")).select(
         *LINE_KEY,
         F.explode(F.array(F.from_json("line", _with_corrupt(ddl), {"columnNameOfCorruptRecord": CORRUPT}))).alias("e"))
@@ -289,11 +321,18 @@ def plan_nodes(executions: DataFrame) -> DataFrame:
 
 @dataclass
 class EventTables:
-    """The tables parsed from one set of event-log lines, built lazily and sharing the app map."""
+    """The tables parsed from one set of event-log lines, built lazily and sharing the app map.
+
+    Give ``staging`` (a folder) to scan the raw lines once: they are split by event type into
+    that folder first, and every table reads only its own types from it.
+    """
 
     lines: DataFrame
+    staging: str | None = None
 
     def __post_init__(self) -> None:
+        if self.staging:
+            self.lines = read_staged_lines(self.lines.sparkSession, stage_event_lines(self.lines, self.staging))
         self.app_ids = application_ids(self.lines)
         self.apps = applications(self.lines)
         self.jobs = jobs(self.lines, self.app_ids)
