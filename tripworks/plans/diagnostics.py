@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripworks.functions.expressions import safe_ratio
+from tripworks.workspace import checkpoint_root
 
 STAGE_KEY = ["app_id", "stage_id", "stage_attempt"]
 METRICS = ["duration_ms", "bytes_read", "spill_bytes", "gc_ms", "fetch_wait_ms"]
@@ -529,6 +530,7 @@ def stage_critical_path(jobs: DataFrame, stages: DataFrame, max_rounds: int = 10
     many rounds as the longest chain. Each round's table is checkpointed to the session's
     checkpoint folder, which keeps the plan from growing with the number of rounds.
     """
+    checkpoint_root(stages.sparkSession)
     final = _final_attempts(stages).select("app_id", "stage_id", F.coalesce("duration_ms", F.lit(0)).alias("dur"),
                                            "parent_ids")
     members = _job_stages(jobs).join(final, ["app_id", "stage_id"])
