@@ -270,6 +270,7 @@ def schema_drift_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per monthly file: rows and how many break each basic trip check."""
     return validate_trips(trips_from_folder(spark, folder), zones_from_folder(spark, folder))
 
 
@@ -282,18 +283,22 @@ def quarantine_invalid_trips_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stray_period_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose pickup month differs from their file's month, with the gap in months."""
     return stray_period_trips(trips_from_folder(spark, folder))
 
 
 def duplicate_trip_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of repeated trips under the trip key, and whether their copies disagree."""
     return duplicate_trip_groups(trips_from_folder(spark, folder))
 
 
 def unknown_zone_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per role and zone number for zone numbers missing from the zone list."""
     return unknown_zone_trips(trips_from_folder(spark, folder), zones_from_folder(spark, folder))
 
 
 def validate_zones_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone rows whose names or boroughs need cleaning, one row per issue."""
     return validate_zones(zones_from_folder(spark, folder))
 
 

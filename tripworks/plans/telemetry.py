@@ -39,11 +39,13 @@ def parse_event_log_apps_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_event_log_jobs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Job table (description, SQL execution, stages, timing, result), written and returned."""
     lines = event_lines(spark, folder)
     return write_and_read(spark, "jobs", lambda p: write_table(ev.jobs(lines), p))
 
 
 def parse_event_log_stages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed stage attempts with timing, owning job and parents, written and returned."""
     lines = event_lines(spark, folder)
     return write_and_read(spark, "stages", lambda p: write_table(ev.stages(lines), p))
 
@@ -56,95 +58,115 @@ def parse_event_log_tasks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_event_log_executors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Executors with host, cores and lifetime, written and returned."""
     lines = event_lines(spark, folder)
     return write_and_read(spark, "executors", lambda p: write_table(ev.executors(lines), p))
 
 
 def parse_event_log_plans_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every SQL execution's final physical plan as pre-ordered nodes, written and returned."""
     lines = event_lines(spark, folder)
     return write_and_read(spark, "plan_nodes",
                           lambda p: write_table(ev.plan_nodes(ev.sql_executions(lines)), p))
 
 
 def event_log_bad_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines that are not one JSON object, such as a crashed run's cut last line."""
     return ev.bad_lines(event_lines(spark, folder))
 
 
 # --- analyses --------------------------------------------------------------------
 
 def app_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per application: duration, jobs, stages, tasks, failures, run time, I/O and spill."""
     t = event_tables(spark, folder, staged=True)
     return d.app_summary(t.apps, t.jobs, t.stages, t.tasks)
 
 
 def job_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job: description, duration, stages and the task rows of those stages."""
     t = event_tables(spark, folder, staged=True)
     return d.job_summary(t.jobs, t.tasks)
 
 
 def rank_stages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five longest stage attempts of each application with their share of the run."""
     t = event_tables(spark, folder, staged=True)
     return d.rank_stages(t.stages, t.tasks, t.apps, 5)
 
 
 def sql_execution_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per SQL execution: description, duration, jobs, stages, tasks and exchanges."""
     t = event_tables(spark, folder, staged=True)
     return d.sql_execution_summary(t.executions, t.jobs, t.tasks, d.plan_operators(t.plan_nodes))
 
 
 def plan_operators_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exchanges with their partition counts, broadcasts and join strategies per SQL execution."""
     return d.plan_operators(event_tables(spark, folder).plan_nodes)
 
 
 def missed_broadcast_joins_job(spark: SparkSession, folder: str) -> DataFrame:
+    """SQL executions whose sort-merge join had a shuffled side small enough to broadcast."""
     t = event_tables(spark, folder, staged=True)
     return d.missed_broadcast_joins(t.plan_nodes, t.jobs, t.tasks)
 
 
 def task_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles, extremes and mean per stage attempt for five task metrics."""
     return d.task_distribution(event_tables(spark, folder).tasks)
 
 
 def task_distribution_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The same task summaries with bounded-memory approximate quartiles."""
     return d.task_distribution(event_tables(spark, folder).tasks, exact=False)
 
 
 def detect_skew_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Max-to-median and max-to-mean ratios of time and data, and the hot partition, per stage attempt."""
     return d.detect_skew(event_tables(spark, folder).tasks)
 
 
 def classify_task_shape_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced, pressure or long tail (skew or straggler) per stage attempt."""
     return d.classify_task_shape(event_tables(spark, folder).tasks)
 
 
 def stage_pressure_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Spill, spilling-task share, shuffle per task, scheduler delay and overhead shares per stage attempt."""
     return d.stage_pressure(event_tables(spark, folder).tasks)
 
 
 def executor_usage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per executor: load, GC, shuffle, failures and busy share of its core time."""
     t = event_tables(spark, folder, staged=True)
     return d.executor_usage(t.executors, t.tasks, t.apps)
 
 
 def underparallel_stages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage attempts that ran fewer tasks than the cores alive, with the idle share."""
     t = event_tables(spark, folder, staged=True)
     return d.underparallel_stages(t.stages, t.executors, t.tasks)
 
 
 def retry_cost_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed and repeated task attempts per stage and the time they cost."""
     return d.retry_cost(event_tables(spark, folder).tasks)
 
 
 def task_failure_reasons_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed tasks per job name and failure reason, with applications hit and time lost."""
     t = event_tables(spark, folder, staged=True)
     return d.task_failure_reasons(t.tasks, t.apps)
 
 
 def straggler_tasks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks at least five times slower than their stage's median, with their read ratio."""
     return d.straggler_tasks(event_tables(spark, folder).tasks)
 
 
 def host_failure_hotspots_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host across applications: tasks, failure rate, executor losses and GC share."""
     return d.host_failure_hotspots(event_tables(spark, folder).tasks)
 
 
@@ -162,21 +184,25 @@ def compare_two_runs(spark: SparkSession, folder: str, before: str, after: str)
 
 
 def run_regressions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs at least twice as slow as the mean of the three runs before them, with input change."""
     t = event_tables(spark, folder, staged=True)
     return d.run_regressions(d.app_summary(t.apps, t.jobs, t.stages, t.tasks))
 
 
 def diagnose_stages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One cause and one change for each application's longest stage, when two clues agree."""
     t = event_tables(spark, folder, staged=True)
     return d.diagnose_stages(t.apps, t.jobs, t.stages, t.tasks, t.executors, t.plan_nodes)
 
 
 def executor_timeline_concurrency_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Busy task time, live cores and utilization per application and minute."""
     t = event_tables(spark, folder, staged=True)
     return d.executor_timeline_concurrency(t.tasks, t.executors)
 
 
 def stage_critical_path_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job, the chain of dependent stages with the greatest summed duration."""
     t = event_tables(spark, folder, staged=True)
     return d.stage_critical_path(t.jobs, t.stages)
 
@@ -192,6 +218,7 @@ def skew_salt_advice_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_run_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job name and month: runs, durations, input, shuffle and spill."""
     t = event_tables(spark, folder, staged=True)
     return d.monthly_run_trend(d.app_summary(t.apps, t.jobs, t.stages, t.tasks))
 
