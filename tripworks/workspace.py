@@ -1,7 +1,7 @@
 """Where jobs put tables they write for themselves.
 
-Jobs that must materialise an intermediate table (to cut lineage, or because the job's
-contract is "write a table") write below the folder the cluster names in
+Jobs that must materialise a table (to cut lineage, or because the table is what the job
+produces) write below the folder the cluster names in
 ``spark.checkpoint.dir``. On a cluster that is a shared, fault-tolerant file system, so a
 lost executor never takes a written table with it. Only when the setting is missing (a bare
 local session, as in tests) do we create a private folder and register it.
