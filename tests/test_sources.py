@@ -93,3 +93,21 @@ def test_trip_table_needs_every_month(spark, scratch):
     with pytest.raises(ValueError):
         write_trip_table(trips, os.path.join(scratch, "trips"))
     assert not os.path.exists(os.path.join(scratch, "trips"))
+
+
+def test_monthly_files_take_their_period_from_the_file_name(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tripworks.plans.trips import ingest_trips, read_monthly_files
+    # Made-up trips for the test: a 2008 pickup shipped in the January 2019 file.
+    for name, stamp in (("yellow_tripdata_2019-01.parquet", dt.datetime(2008, 12, 31, 23, 0)),
+                        ("yellow_tripdata_2019-02.parquet", dt.datetime(2019, 2, 1, 8, 0))):
+        table = pa.table({"VendorID": pa.array([1], pa.int64()), "tpep_pickup_datetime": pa.array([stamp]),
+                          "passenger_count": pa.array([2.0])})
+        pq.write_table(table, os.path.join(scratch, name))
+    trips = ingest_trips(read_monthly_files(spark, os.path.join(scratch, "*.parquet")))
+    got = sorted((r.pickup_year, r.pickup_month, r.tpep_pickup_datetime.year) for r in trips.collect())
+    assert got == [(2019, 1, 2008), (2019, 2, 2019)]

@@ -98,6 +98,18 @@ def files_of_years(raw: DataFrame, years: Sequence[int]) -> DataFrame:
     return raw.where((name >= f"yellow_tripdata_{first}-") & (name < f"yellow_tripdata_{last + 1}-"))
 
 
+def read_monthly_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+    """Monthly trip files of one layout, each row tagged with its file's name as ``source_file``.
+
+    Files of different layouts should be read in separate calls (one schema per call) and
+    conformed with :func:`ingest_trips`.
+    """
+    raw = spark.read.parquet(*([paths] if isinstance(paths, str) else paths))
+    if SOURCE_FILE in raw.columns:
+        return raw
+    return raw.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+
+
 def trips_from_folder(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> DataFrame:
     """The conformed first-release trip table, computed lazily from a data folder.
 
