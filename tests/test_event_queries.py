@@ -100,3 +100,16 @@ def test_diagnose_and_compare_run(spark, folder):
     assert {r.cause for r in diag} <= {"too_few_partitions", "hot_key", "missed_broadcast", "serial_write"}
     cmp = t.compare_runs_job(spark, folder).collect()
     assert len({(r.description, r.stage_index) for r in cmp}) == len(cmp)
+
+
+def test_two_named_runs_compare_stage_by_stage(spark, folder):
+    apps = t.event_tables(spark, folder).apps.where("duration_ms IS NOT NULL").orderBy("app_id").collect()
+    by_name = {}
+    for a in apps:
+        by_name.setdefault(a.app_name, []).append(a.app_id)
+    before, after = next(ids[:2] for ids in by_name.values() if len(ids) >= 2)
+    rows = t.compare_two_runs(spark, folder, before, after).collect()
+    assert rows and all(r.before_stage_id is not None or r.after_stage_id is not None for r in rows)
+    for r in rows:
+        if r.before_ms is not None and r.after_ms:
+            assert r.speedup == r.before_ms / r.after_ms

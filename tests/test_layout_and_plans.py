@@ -101,3 +101,12 @@ def test_salted_enrichment_spreads_the_standard_rule(spark, data_root):
                 .count().collect())
     total = sum(r["count"] for r in per_task)
     assert len(per_task) > 1 and max(r["count"] for r in per_task) < total
+
+
+def test_wide_inputs_are_written_without_a_shuffle(spark):
+    from tripworks.operators.layout import at_least_partitions
+    wide = spark.range(0, 1000, 1, 80)
+    assert "Exchange" not in _plan(at_least_partitions(wide, 64))
+    narrow = spark.range(0, 1000, 1, 2)
+    spread = at_least_partitions(narrow, 64)
+    assert spread.rdd.getNumPartitions() == 64 and spread.count() == 1000
