@@ -18,7 +18,8 @@ def key_skew_profile(df: DataFrame, key: str, k: int = 10, partitions: int = 256
     (Spark plans ``orderBy().limit()`` as a per-partition top-k and a merge).
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    # The total comes from the per-key counts, so the input is scanned once.
+    total = counts.agg(F.sum("row_count").alias("_total"))
     top = counts.orderBy(F.col("row_count").desc(), F.col(key).asc_nulls_last()).limit(k)
     ranked = top.withColumn(
         "rank",
