@@ -66,8 +66,15 @@ def _outside_period():
 
 
 def validate_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per file period: rows, and how many break each basic check (a row can break several)."""
-    f = with_zone_flags(trips, zones)
+    """Per file period: rows, and how many break each basic check (a row can break several).
+
+    One pass: rows are first collapsed to distinct rows with their copy counts (map-side, so
+    repeated rows travel once per task); every check is a function of a row's own columns, so
+    each count is a sum of copy counts over the distinct rows that fail it, and repeated rows
+    are copies minus one.
+    """
+    distinct = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_n"))
+    f = with_zone_flags(distinct, zones)
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     checks = {
         "null_pickup": pickup.isNull(),
@@ -78,16 +85,13 @@ def validate_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "negative_total": F.col("total_amount") < 0,
         "zero_distance": F.col("trip_distance") == 0,
     }
-    counts = f.groupBy(*PERIOD_COLUMNS).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        *[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in checks.items()],
-    )
-    # Rows minus distinct rows over all columns; copies of a row collapse map-side first.
-    copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n"))
-    repeated = copies.groupBy(*PERIOD_COLUMNS).agg(F.sum(F.col("n") - 1).cast("long").alias("repeated_rows"))
-    return counts.join(repeated, PERIOD_COLUMNS, "left").select(
-        *PERIOD_COLUMNS, "row_count", *VALIDATION_COUNTS,
-        F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows"))
+    weighted = {n: F.sum(F.when(F.coalesce(c, F.lit(False)), F.col("_n")).otherwise(0)).cast("long").alias(n)
+                for n, c in checks.items()}
+    return f.groupBy(*PERIOD_COLUMNS).agg(
+        F.sum("_n").cast("long").alias("row_count"),
+        *weighted.values(),
+        F.sum(F.col("_n") - 1).cast("long").alias("repeated_rows"),
+    ).select(*PERIOD_COLUMNS, "row_count", *VALIDATION_COUNTS, "repeated_rows")
 
 
 def quarantine_reason() -> Column:
