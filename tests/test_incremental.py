@@ -43,3 +43,15 @@ def test_reconciliation_fails_when_rows_are_missing(spark, data_root, scratch):
     assert [r.source_file for r in report.where(~F.col("matches")).collect()] == ["yellow_tripdata_2020-06.parquet"]
     with pytest.raises(ValueError):
         require_all_match(report)
+
+
+def test_a_month_left_without_trips_is_reported(spark):
+    import warnings
+
+    from tripworks.plans.ingest import warn_months_left_empty
+    affected = spark.createDataFrame([(2019, 1), (2019, 2)], "pickup_year int, pickup_month int")
+    fresh = spark.createDataFrame([(2019, 1, 5)], "pickup_year int, pickup_month int, trips bigint")
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        assert warn_months_left_empty(affected, fresh) == [(2019, 2)]
+    assert any("2019, 2" in str(w.message) for w in caught)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +83,23 @@ def refresh_route_stats(stats_path: str, trips_after: DataFrame, changed: DataFr
         F.sum("total_amount").alias("revenue"),
         F.avg("trip_distance").alias("average_distance"),
     )
-    return write_table_partitioned(fresh.select(*STATS_COLUMNS), stats_path, PERIOD_COLUMNS, dynamic=True)
+    write_table_partitioned(fresh.select(*STATS_COLUMNS), stats_path, PERIOD_COLUMNS, dynamic=True)
+    warn_months_left_empty(affected, fresh)
+    return stats_path
+
+
+def warn_months_left_empty(affected: DataFrame, fresh: DataFrame) -> list[tuple[int, int]]:
+    """Warn about refreshed months that ended with no statistics rows.
+
+    Replacing partitions only rewrites months that have rows, so such a month would keep its
+    previous statistics. Only month lists (bounded by the calendar) reach the driver.
+    """
+    empty = [tuple(r) for r in affected.select(*PERIOD_COLUMNS).exceptAll(
+        fresh.select(*PERIOD_COLUMNS).distinct()).collect()]
+    if empty:
+        warnings.warn(f"months without any trips after the refresh keep their old statistics: {sorted(empty)}",
+                      stacklevel=2)
+    return empty
 
 
 def file_counts(*raw: DataFrame) -> DataFrame:

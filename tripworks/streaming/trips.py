@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tripworks.operators.dedupe import dedupe_by_key
 from tripworks.operators.schema import union_by_name
-from tripworks.plans.ingest import months_touched, replace_months
+from tripworks.plans.ingest import months_touched, replace_months, warn_months_left_empty
 from tripworks.plans.routes import DEDUPE_KEYS, ROUTE_MONTH, STATS_COLUMNS, SURVIVOR_ORDER, route_keys_not_null
 from tripworks.plans.trips import PERIOD_COLUMNS, conform_trips
 from tripworks.sources.sinks import write_table_partitioned
@@ -112,6 +112,7 @@ def route_stats_stream(
             F.sum("total_amount").alias("revenue"),
             F.avg("trip_distance").alias("average_distance"))
         write_table_partitioned(fresh.select(*STATS_COLUMNS), stats_path, PERIOD_COLUMNS, dynamic=True)
+        warn_months_left_empty(spark.createDataFrame(affected, "pickup_year int, pickup_month int"), fresh)
 
     return (trip_file_stream(spark, landing, files_per_batch).writeStream
             .foreachBatch(update).option("checkpointLocation", checkpoint)
