@@ -74,3 +74,18 @@ def test_schema_drift_report(spark, folder):
     assert rows[("raw_trips_late", None, "source_file")].status == "extra"
     assert all(r.status != "missing" for r in rows.values())
     assert all(r.source_name != "Airport_fee" or r.status == "match" for r in rows.values())
+
+
+def test_pickup_zone_heavy_hitters_meet_their_bounds(spark, folder):
+    """Every zone with at least 2% of trips is reported, none under 1%, counts within 0.5% of N."""
+    from tests.oracle import duck_rows
+    from tripworks.plans.oracle import TRIPS_CTE_SQL
+    got = {r.PULocationID: r for r in routes.key_skew_profile_approx_job(spark, folder).collect()}
+    true = dict(duck_rows(folder, "WITH" + TRIPS_CTE_SQL + " SELECT PULocationID, count(*) FROM trips "
+                                  "WHERE PULocationID IS NOT NULL GROUP BY 1")[0])
+    n = sum(true.values())
+    assert {z for z, c in true.items() if c >= 0.02 * n} <= set(got)
+    assert not {z for z, c in true.items() if c < 0.01 * n} & set(got)
+    for z, r in got.items():
+        assert abs(r.approx_rows - true[z]) <= 0.005 * n
+        assert r.approx_share == pytest.approx(r.approx_rows / n)
