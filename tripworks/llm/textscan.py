@@ -18,6 +18,8 @@ SLICE_BYTES = 1 << 17
 _RNG = np.random.default_rng(20240229)
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+IS_SPACE_OR_SIGN = IS_SPACE.copy()
+IS_SPACE_OR_SIGN[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = True
 BYTE_CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
 LOWER_CODES = BYTE_CODES.copy()
 LOWER_CODES[ord("A"):ord("Z") + 1] = BYTE_CODES[ord("a"):ord("z") + 1]
@@ -62,11 +64,15 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = BYTE_CODES) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word, and each row's offsets into them. ``codes`` maps equal bytes to equal codes."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = BYTE_CODES,
+                between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per word, and each row's offsets into them.
+
+    ``codes`` maps bytes that count as equal to equal codes, ``between`` tells which bytes part words.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~IS_SPACE[data]
+    inside = ~between[data]
     border = np.zeros(len(data) + 1, bool)
     border[offsets] = True
     starts = inside.copy()
