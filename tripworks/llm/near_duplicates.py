@@ -187,6 +187,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document left of each group of near duplicates, with all its columns.
+
+    The one with the smallest doc_id stays. Of rows that repeat a doc_id one stays, the first by text. Rows
+    without doc_id stay.
+    """
+    found = near_duplicates(docs)
+    known = found.where("doc_id is not null")
+    dropped = stored(known.where("not kept").select(F.col("doc_id").alias("_id")).distinct(), "dropped")
+    left = docs.join(bounded(dropped), F.col("doc_id") == F.col("_id"), "left_anti")
+    repeated = stored(known.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id")), "repeated")
+    if repeated.isEmpty():
+        return left
+    again = F.col("doc_id") == F.col("_id")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    once = left.join(bounded(repeated), again, "left_semi").withColumn("_place", place).where("_place = 1").drop("_place")
+    return left.join(bounded(repeated), again, "left_anti").unionAll(once)
+
+
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Near duplicates among a folder's documents on four-word shingles."""
     return near_duplicates(read(spark, folder, "documents"), shingle_words=4)
