@@ -17,11 +17,11 @@ A hash shared by chance costs work but changes nothing, as step 3 compares the b
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripworks.llm import textscan
@@ -29,8 +29,9 @@ from tripworks.llm.tables import read
 
 SPAN = 50
 GRAM = 20
-PART_BYTES = 64 << 20
+PART_BYTES = 32 << 20
 RUN_ANCHORS = 200_000
+STRINGS_AT_ONCE = 20_000
 
 _SIDE = SPAN - GRAM
 _STRING = SPAN + _SIDE + 2
@@ -61,6 +62,17 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return grams[at], rows, at - offsets[rows]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """An array's bytes, compressed; the items' first bytes come together, then their second ones, and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T if len(values) else values
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpacked(cell: pa.Scalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(cell.as_py()), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _binaries(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """``values`` cut into binary cells of so many items each."""
     offsets = np.concatenate([[0], np.cumsum(sizes) * values.itemsize]).astype(np.int32)
@@ -80,13 +92,15 @@ def _hashed(parts: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(h, row + first, at) for first, data, offsets in textscan.text_slices(batch.column(1)) for h, row, at in [anchors(data, offsets)]]
-            if not found or not sum(len(h) for h, _, _ in found):
+            found = [(h, (row + first).astype(np.int32), at.astype(np.int32))
+                     for first, data, offsets in textscan.text_slices(batch.column(1)) for h, row, at in [anchors(data, offsets)]]
+            if not sum(len(h) for h, _, _ in found):
                 continue
             hashes, rows, places = map(np.concatenate, zip(*found))
+            del found
             order = np.argsort((hashes % np.uint64(parts) << np.uint64(32)) | hashes >> np.uint64(32), kind="stable")
             part, short = (hashes[order] % np.uint64(parts)).astype(np.int32), (hashes[order] >> np.uint64(32)).astype(np.uint32)
-            rows, places = rows[order].astype(np.int32), places[order].astype(np.int32)
+            rows, places = rows[order], places[order]
             first = np.flatnonzero(np.append(True, (short[1:] != short[:-1]) | (part[1:] != part[:-1])))
             several = np.minimum.reduceat(rows, first) != np.maximum.reduceat(rows, first)
             own = np.repeat(several, np.diff(np.append(first, len(short))))
@@ -94,7 +108,7 @@ def _hashed(parts: int):
             for p in np.unique(part):
                 here, head = part == p, part[first] == p
                 mine, other = here & own, here & ~own
-                cells.append((int(p), *(x.tobytes() for x in (short[other], rows[other], places[other], short[first[head & several]], rows[mine], places[mine])),
+                cells.append((int(p), *map(_packed, (np.diff(short[other], prepend=np.uint32(0)), rows[other], places[other], short[first[head & several]], rows[mine], places[mine])),
                               batch.column(0)))
             columns = list(zip(*cells))
             yield pa.RecordBatch.from_arrays(
@@ -105,8 +119,8 @@ def _hashed(parts: int):
 
 def _shared(part: pa.Table) -> pa.Table:
     """The anchors of one part whose hash two rows or more have, by row key."""
-    take = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in part[name]]
-    hashes, seen, keys = take("hashes", np.uint32), take("seen", np.uint32), [k.values.to_numpy() for k in part["keys"]]
+    take = lambda name, kind: [_unpacked(x, kind) for x in part[name]]
+    hashes, seen, keys = [np.cumsum(x, dtype=np.uint32) for x in take("hashes", np.uint32)], take("seen", np.uint32), [k.values.to_numpy() for k in part["keys"]]
     everything = np.concatenate([*hashes, *seen])
     run = np.repeat(np.tile(np.arange(len(hashes), dtype=np.int32), 2), [len(x) for x in [*hashes, *seen]])
     order = np.argsort(everything, kind="stable")
@@ -157,10 +171,11 @@ def _runs(parts: int):
             here = part == p
             shared, rest = front_coded(strings[here & new])
             sizes = np.diff(np.append(np.flatnonzero(new[here]), here.sum())).astype(np.int32)
-            cells.append((int(p), *(x.tobytes() for x in (shared, rest, sizes, keys[here], docs[here], places[here]))))
+            documents, which = np.unique(np.stack([keys[here], docs[here]], axis=1), axis=0, return_inverse=True)
+            cells.append((int(p), *map(_packed, (shared, rest, sizes, documents[:, 0], documents[:, 1], which.ravel().astype(np.int32), places[here]))))
         columns = list(zip(*cells))
         return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                          names=["part", "shared", "rest", "sizes", "keys", "docs", "places"])
+                                          names=["part", "shared", "rest", "sizes", "keys", "docs", "which", "places"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -169,8 +184,8 @@ def _runs(parts: int):
             for first, data, offsets in textscan.text_slices(batch.column(2)):
                 found = [np.frombuffer(b"".join(cell.as_py()), np.int32) for cell in batch.column(3)[first:first + len(offsets) - 1]]
                 rows, places = np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate(found).astype(np.int64)
-                for a in range(0, len(rows), RUN_ANCHORS):
-                    r, p = rows[a:a + RUN_ANCHORS], places[a:a + RUN_ANCHORS]
+                for a in range(0, len(rows), STRINGS_AT_ONCE):
+                    r, p = rows[a:a + STRINGS_AT_ONCE], places[a:a + STRINGS_AT_ONCE]
                     held.append((_strings(data, offsets[r], offsets[r + 1], offsets[r] + p), keys[first + r], docs[first + r], p.astype(np.int32)))
                     size += len(r)
                     if size >= RUN_ANCHORS:
@@ -248,25 +263,29 @@ def _decoded(shared: np.ndarray, rest: bytes) -> list[bytes]:
 def _earlier_windows(strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Which of the ``SPAN``-byte strings around each row's anchor some row of a smaller document has, too."""
     left, right = strings[:, -1].astype(int) - 1, strings[:, -2].astype(int) - 1
-    text = np.concatenate([strings[:, SPAN:-2][:, ::-1], strings[:, :SPAN]], axis=1)
-    sums = np.zeros((len(text), text.shape[1] + 1), np.uint64)
-    np.cumsum(textscan.BYTE_CODES[text] * textscan.powers(textscan._BASE, text.shape[1]), axis=1, out=sums[:, 1:])
-    earlier = np.zeros((len(text), _SIDE + 1), bool)
+    # Columns from left to right: the bytes before the anchor, which are stored backwards, then the suffix.
+    codes = lambda place: textscan.BYTE_CODES[strings[:, _STRING - 3 - place if place < _SIDE else place - _SIDE]]
+    base, inverse = textscan.powers(textscan._BASE, SPAN), textscan.powers(textscan._INVERSE, 2)[1]
+    hashes = np.zeros(len(strings), np.uint64)
+    for place in range(SPAN):
+        hashes += codes(place) * base[place]
+    earlier = np.zeros((len(strings), _SIDE + 1), bool)
     for shift in range(_SIDE + 1):
         rows = np.flatnonzero((left >= _SIDE - shift) & (right >= GRAM + shift))
-        hashes = (sums[rows, shift + SPAN] - sums[rows, shift]) * textscan.powers(textscan._INVERSE, _SIDE + 1)[shift]
-        found, which = np.unique(hashes, return_inverse=True)
+        found, which = np.unique(hashes[rows], return_inverse=True)
         first = np.full(len(found), _LAST)
         np.minimum.at(first, which, docs[rows])
         earlier[rows, shift] = first[which] < docs[rows]
+        if shift < _SIDE:
+            hashes = (hashes - codes(shift)) * inverse + codes(shift + SPAN) * base[SPAN - 1]
     return earlier
 
 
 def _covered(part: pa.Table) -> pa.Table:
     """Byte ranges that earlier documents have, by row key, from one part's runs."""
-    take = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in part[name]]
+    take = lambda name, kind: [_unpacked(x, kind) for x in part[name]]
     shared = take("shared", np.uint8)
-    runs = [_decoded(h, rest.as_py()) for h, rest in zip(shared, part["rest"])]
+    runs = [_decoded(h, rest.tobytes()) for h, rest in zip(shared, take("rest", np.uint8))]
     order = np.array(list(merged([(strings, h.tolist()) for strings, h in zip(runs, shared)])), np.int64)
     run, prefix = order[:, 0], order[:, 1]
     new, fresh = prefix < _STRING, prefix < GRAM
@@ -274,7 +293,8 @@ def _covered(part: pa.Table) -> pa.Table:
     # Runs in merged order, each from its first string to its last.
     at = np.argsort(run, kind="stable")
     occurrence = np.repeat(text_of[at], np.concatenate(take("sizes", np.int32)))
-    keys, docs, places = np.concatenate(take("keys", np.int64)), np.concatenate(take("docs", np.int64)), np.concatenate(take("places", np.int32))
+    which, places = take("which", np.int32), np.concatenate(take("places", np.int32))
+    keys, docs = (np.concatenate([x[w] for x, w in zip(take(name, np.int64), which)]) for name in ("keys", "docs"))
     first = np.full(text_of[-1] + 1, _LAST)
     np.minimum.at(first, occurrence, docs)
     within = np.empty(len(run), np.int64)
@@ -335,7 +355,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         _hashed(parts), "part int, hashes binary, rows binary, places binary, seen binary, own_rows binary, own_places binary, keys array<long>")
     shared = gather(hashed.groupBy("part").applyInArrow(_shared, "key long, found binary"))
     runs = rows.join(shared, "key").select("key", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text", "found").mapInArrow(
-        _runs(parts), "part int, shared binary, rest binary, sizes binary, keys binary, docs binary, places binary")
+        _runs(parts), "part int, shared binary, rest binary, sizes binary, keys binary, docs binary, which binary, places binary")
     covered = gather(runs.groupBy("part").applyInArrow(_covered, "key long, found binary"))
     return rows.join(covered, "key", "left").select("doc_id", "text", "found").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
