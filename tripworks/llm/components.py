@@ -18,8 +18,7 @@ def _smallest_neighbour(pairs: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return (both.join(_smallest_neighbour(both), "u").where("v > u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct())
+    return both.join(_smallest_neighbour(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -29,17 +28,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(least.select("u", F.col("m").alias("v"))).where("u != v").distinct()
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one edge to a smaller node or none."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("down")).union(edges.select("v", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("n"))
+    return nodes.where("down > 1 or (down = 1 and n > 1)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (u, v); component is the smallest node reachable.
 
-    Nodes are integers. Edges may repeat, point either way and join a node to itself.
+    Nodes are integers. Edges may repeat, point either way and join a node to itself; a node that is only
+    joined to itself isn't returned.
     """
-    current = stored(edges.select("u", "v").where("u != v").distinct(), "edges")
-    before = None
+    current = edges.select("u", "v").where("u != v")
     while True:
         current = stored(_small_star(_large_star(current)), "stars")
-        size = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % (1 << 40))).first()
-        if size == before:
+        if _only_stars(current):
             return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 current.select("v", "v").distinct())
-        before = size

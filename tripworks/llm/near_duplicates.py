@@ -11,8 +11,8 @@
    grow with the rows. Two documents at the required similarity meet in 13 of 40 buckets on average
    and miss each other in all with a chance of about one in ten million.
 4. Pairs whose sketches put them well below the required similarity are dropped. The rest are
-   compared on their full shingle sets, first one pair for each document, then more for those whose
-   pairs still lead to another group, until no pair is left that could join two groups.
+   compared on their full shingle sets: first one pair for each document, then all others that could
+   still join two groups.
 """
 
 from __future__ import annotations
@@ -167,19 +167,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     copies = stored(known.select("doc_id", "set_a", "set_b").join(heads, ["set_a", "set_b"]).where("doc_id != head"), "copies")
     classes = known.join(bounded(copies), ["doc_id", "set_a", "set_b"], "left_anti")
     links = copies.select(F.col("doc_id").alias("u"), F.col("head").alias("v"))
-    groups = connected_components(links)
-    open_pairs = stored(_candidates(classes, similarity_percent / 100), "candidates")
-    tries = 1
-    while not open_pairs.isEmpty():
-        turn = Window.partitionBy("a").orderBy(F.col("estimate") < (1 + similarity_percent / 100) / 2, "b")
-        ranked = stored(open_pairs.withColumn("turn", F.row_number().over(turn)), "ranked")
-        found = _confirmed(ranked.where(F.col("turn") <= tries), docs, shingle_words, similarity_percent)
-        groups = connected_components(groups.toDF("u", "v").union(found))
-        a, b = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")
-        open_pairs = stored(
-            ranked.where(F.col("turn") > tries).select("a", "b", "estimate").join(a, "a", "left").join(b, "b", "left")
-            .where("coalesce(group_a, a) != coalesce(group_b, b)").select("a", "b", "estimate"), "open")
-        tries *= 8
+    pairs = stored(_candidates(classes, similarity_percent / 100), "candidates")
+    turn = Window.partitionBy("a").orderBy(F.col("estimate") < (1 + similarity_percent / 100) / 2, "b")
+    ranked = stored(pairs.withColumn("turn", F.row_number().over(turn)), "ranked")
+    found = stored(_confirmed(ranked.where("turn = 1"), docs, shingle_words, similarity_percent), "links")
+    groups = connected_components(links.union(found))
+    a, b = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")
+    open_pairs = stored(ranked.where("turn > 1").join(a, "a", "left").join(b, "b", "left")
+                        .where("coalesce(group_a, a) != coalesce(group_b, b)").select("a", "b"), "open")
+    more = stored(_confirmed(open_pairs, docs, shingle_words, similarity_percent), "more-links")
+    if not more.isEmpty():
+        groups = connected_components(groups.toDF("u", "v").union(more))
     groups = groups.toDF("doc_id", "component")
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
