@@ -73,17 +73,24 @@ def _unpacked(cell: pa.Scalar, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _binaries(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """``values`` cut into binary cells of so many items each."""
-    offsets = np.concatenate([[0], np.cumsum(sizes) * values.itemsize]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
-
-
-def _by_key(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One row per distinct key with all its values in a binary cell."""
-    order = np.argsort(keys, kind="stable")
-    found, first = np.unique(keys[order], return_index=True)
-    return pa.RecordBatch.from_arrays([pa.array(found), _binaries(values[order], np.diff(np.append(first, len(keys))))], names=["key", "found"])
+def _by_bucket(keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.Table:
+    """Values with their row keys, in one row per bucket of keys."""
+    bucket = keys % buckets
+    order = np.lexsort([keys, bucket])
+    keys, values = keys[order], values[order]
+    found, first = np.unique(bucket[order], return_index=True)
+    last = np.append(first[1:], len(keys))
+    return pa.table({"bucket": pa.array(found, pa.int64()),
+                     "keys": pa.array([_packed(np.diff(keys[a:b], prepend=0)) for a, b in zip(first, last)], pa.binary()),
+                     "found": pa.array([_packed(values[a:b]) for a, b in zip(first, last)], pa.binary())})
+
+
+def _of_rows(keys: np.ndarray, table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(values, start, end): the values of a bucket's cells, and where those of each row key lie."""
+    known = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(_unpacked(x, np.int64)) for x in table["keys"])])
+    order = np.argsort(known, kind="stable")
+    values = np.concatenate([np.zeros(0, kind), *(_unpacked(x, kind) for x in table["found"])])[order]
+    return values, np.searchsorted(known[order], keys, "left"), np.searchsorted(known[order], keys, "right")
 
 
 def _hashed(parts: int):
@@ -117,8 +124,8 @@ def _hashed(parts: int):
     return run
 
 
-def _shared(part: pa.Table) -> pa.Table:
-    """The anchors of one part whose hash two rows or more have, by row key."""
+def _shared(part: pa.Table, buckets: int) -> pa.Table:
+    """The anchors of one part whose hash two rows or more have."""
     take = lambda name, kind: [_unpacked(x, kind) for x in part[name]]
     hashes, seen, keys = [np.cumsum(x, dtype=np.uint32) for x in take("hashes", np.uint32)], take("seen", np.uint32), [k.values.to_numpy() for k in part["keys"]]
     everything = np.concatenate([*hashes, *seen])
@@ -135,7 +142,7 @@ def _shared(part: pa.Table) -> pa.Table:
         start += len(h)
         names += [k[r[keep]], k[own_r]]
         places += [p[keep], own_p]
-    return pa.Table.from_batches([_by_key(np.concatenate(names), np.concatenate(places))])
+    return _by_bucket(np.concatenate(names), np.concatenate(places), buckets)
 
 
 def front_coded(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,6 +166,8 @@ def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.ndarra
 
 def _runs(parts: int):
     """Sorted, front-coded runs of the strings around shared anchors, per part."""
+    names = ["part", "shared", "rest", "sizes", "keys", "docs", "which", "places"]
+
     def pack(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         strings, keys, docs, places = map(np.concatenate, zip(*held))
         grams = strings[:, :GRAM].astype(np.uint64) @ (textscan.powers(textscan._BASE, GRAM + 1)[1:])
@@ -175,24 +184,27 @@ def _runs(parts: int):
             cells.append((int(p), *map(_packed, (shared, rest, sizes, documents[:, 0], documents[:, 1], which.ravel().astype(np.int32), places[here]))))
         columns = list(zip(*cells))
         return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                          names=["part", "shared", "rest", "sizes", "keys", "docs", "which", "places"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            keys, docs = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for first, data, offsets in textscan.text_slices(batch.column(2)):
-                found = [np.frombuffer(b"".join(cell.as_py()), np.int32) for cell in batch.column(3)[first:first + len(offsets) - 1]]
-                rows, places = np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate(found).astype(np.int64)
-                for a in range(0, len(rows), STRINGS_AT_ONCE):
-                    r, p = rows[a:a + STRINGS_AT_ONCE], places[a:a + STRINGS_AT_ONCE]
-                    held.append((_strings(data, offsets[r], offsets[r + 1], offsets[r] + p), keys[first + r], docs[first + r], p.astype(np.int32)))
-                    size += len(r)
-                    if size >= RUN_ANCHORS:
-                        yield pack(held)
-                        held, size = [], 0
+                                          names=names)
+
+    def run(rows: pa.Table, shared: pa.Table) -> pa.Table:
+        keys, docs = rows["key"].to_numpy(), rows["doc"].to_numpy()
+        known, starts, ends = _of_rows(keys, shared, np.int32)
+        done, held, size = [], [], 0
+        for first, data, offsets in textscan.text_slices(rows["text"]):
+            last = first + len(offsets) - 1
+            counts = (ends - starts)[first:last]
+            row = np.repeat(np.arange(last - first), counts)
+            at = np.arange(len(row)) + np.repeat(starts[first:last] - np.cumsum(counts) + counts, counts)
+            for a in range(0, len(row), STRINGS_AT_ONCE):
+                r, p = row[a:a + STRINGS_AT_ONCE], known[at[a:a + STRINGS_AT_ONCE]]
+                held.append((_strings(data, offsets[r], offsets[r + 1], offsets[r] + p), keys[first + r], docs[first + r], p))
+                size += len(r)
+                if size >= RUN_ANCHORS:
+                    done.append(pack(held))
+                    held, size = [], 0
         if size:
-            yield pack(held)
+            done.append(pack(held))
+        return pa.Table.from_batches(done, pa.schema([(n, pa.int32() if n == "part" else pa.binary()) for n in names]))
     return run
 
 
@@ -281,8 +293,8 @@ def _earlier_windows(strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return earlier
 
 
-def _covered(part: pa.Table) -> pa.Table:
-    """Byte ranges that earlier documents have, by row key, from one part's runs."""
+def _covered(part: pa.Table, buckets: int) -> pa.Table:
+    """Byte ranges that earlier documents have, from one part's runs."""
     take = lambda name, kind: [_unpacked(x, kind) for x in part[name]]
     shared = take("shared", np.uint8)
     runs = [_decoded(h, rest.tobytes()) for h, rest in zip(shared, take("rest", np.uint8))]
@@ -313,30 +325,25 @@ def _covered(part: pa.Table) -> pa.Table:
     high = np.where(later, np.minimum(_SIDE, right - GRAM)[occurrence], high[occurrence])
     hit = low <= high
     start, end = (places - _SIDE + low)[hit], (places - _SIDE + high + SPAN)[hit]
-    return pa.Table.from_batches([_by_key(keys[hit], start | end << 32)])
+    return _by_bucket(keys[hit], start | end << 32, buckets)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(rows: pa.Table, covered: pa.Table) -> pa.Table:
     """Take the covered ranges out of each text."""
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
-    pack = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "kept" else pa.int64()) for n, c in zip(names, zip(*rows))], names=names)
-    for batch in batches:
-        rows, size = [], 0
-        for doc_id, text, cells in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2)):
-            text = text.as_py()
-            spans = np.frombuffer(b"".join(cells.as_py() or []), np.int64)
-            spans = spans[np.argsort(spans & 0xFFFFFFFF)]
-            starts, ends = spans & 0xFFFFFFFF, np.maximum.accumulate(spans >> 32) if len(spans) else spans
-            heads = np.flatnonzero(np.append(True, starts[1:] > ends[:-1])) if len(spans) else np.zeros(0, np.int64)
-            starts, ends = starts[heads].tolist(), ends[np.append(heads[1:], len(ends)) - 1].tolist() if len(spans) else []
-            kept = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
-            rows.append((doc_id, len(text), len(text) - len(kept), len(starts), kept))
-            size += len(kept)
-            if size > 1 << 23:
-                yield pack(rows)
-                rows, size = [], 0
-        if rows:
-            yield pack(rows)
+    spans, first, last = _of_rows(rows["key"].to_numpy(), covered, np.int64)
+    removed, gaps, kept = [], [], []
+    for text, a, b in zip(rows["text"], first, last):
+        text = (text.as_py() or "").encode()
+        found = spans[a:b][np.argsort(spans[a:b] & 0xFFFFFFFF)]
+        starts, ends = found & 0xFFFFFFFF, np.maximum.accumulate(found >> 32)
+        heads = np.flatnonzero(np.append(True, starts[1:] > ends[:-1])) if len(found) else found
+        starts, ends = starts[heads].tolist(), ends[np.append(heads[1:], len(found)) - 1].tolist() if len(found) else []
+        kept.append(b"".join(text[i:j] for i, j in zip([0, *ends], [*starts, len(text)])))
+        removed.append(len(text) - len(kept[-1]))
+        gaps.append(len(starts))
+    sizes = [len(k) + n for k, n in zip(kept, removed)]
+    return pa.table({"doc_id": rows["doc_id"], "n_bytes": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
+                     "n_spans": pa.array(gaps, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -347,17 +354,18 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     empty. Rows without doc_id come after all others. Rows that share a doc_id never take from each other.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = rows.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
-    gather = lambda found: found.groupBy("key").agg(F.collect_list("found").alias("found"))
+    key = F.xxhash64("doc_id", "text")
+    rows = rows.select(F.pmod(key, F.lit(parts)).alias("bucket"), key.alias("key"), "doc_id", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text")
+    texts, cells = rows.groupBy("bucket"), "bucket long, keys binary, found binary"
     hashed = rows.select("key", "text").mapInArrow(
         _hashed(parts), "part int, hashes binary, rows binary, places binary, seen binary, own_rows binary, own_places binary, keys array<long>")
-    shared = gather(hashed.groupBy("part").applyInArrow(_shared, "key long, found binary"))
-    runs = rows.join(shared, "key").select("key", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text", "found").mapInArrow(
+    shared = hashed.groupBy("part").applyInArrow(lambda part: _shared(part, parts), cells)
+    runs = texts.cogroup(shared.groupBy("bucket")).applyInArrow(
         _runs(parts), "part int, shared binary, rest binary, sizes binary, keys binary, docs binary, which binary, places binary")
-    covered = gather(runs.groupBy("part").applyInArrow(_covered, "key long, found binary"))
-    return rows.join(covered, "key", "left").select("doc_id", "text", "found").mapInArrow(
+    covered = runs.groupBy("part").applyInArrow(lambda part: _covered(part, parts), cells)
+    return texts.cogroup(covered.groupBy("bucket")).applyInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
