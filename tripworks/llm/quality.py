@@ -18,22 +18,18 @@ MAX_REPEAT_PERCENT = 50
 START_GOOD = 0.8
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.col(part) / F.nullif(F.col(whole), F.lit(0))
-
-
 #: Per rule: the measure it looks at, the value from which it votes bad, and the value up to which it
 #: votes good. Without the latter it abstains below the former. Each kind of junk is seen by several rules,
 #: as only votes that overlap tell reliable rules from others.
 RULES = {
-    "symbols": (_share("n_symbols", "word_chars"), 0.05, None),
-    "marked_words": (_share("n_marked", "n_words"), 0.15, None),
-    "non_letters": (_share("n_marks", "word_chars"), 0.12, 0.06),
-    "capitals": (_share("n_capitals", "word_chars"), 0.3, None),
-    "repeats": (_share("n_repeat_words", "n_words"), 0.35, None),
-    "vocabulary": (1 - _share("n_distinct", "n_words"), 0.9, None),
-    "lines": (_share("n_dup_lines", "n_lines"), 0.3, None),
-    "sentences": (F.abs(F.log(_share("n_ends", "n_words") * 12)), 2.5, 1.5),
+    "symbols": ("n_symbols / nullif(word_chars, 0)", 0.05, None),
+    "marked_words": ("n_marked / nullif(n_words, 0)", 0.15, None),
+    "non_letters": ("n_marks / nullif(word_chars, 0)", 0.12, 0.06),
+    "capitals": ("n_capitals / nullif(word_chars, 0)", 0.3, None),
+    "repeats": ("n_repeat_words / nullif(n_words, 0)", 0.35, None),
+    "vocabulary": ("1 - n_distinct / nullif(n_words, 0)", 0.9, None),
+    "lines": ("n_dup_lines / nullif(n_lines, 0)", 0.3, None),
+    "sentences": ("abs(ln(12 * n_ends / nullif(n_words, 0)))", 2.5, 1.5),
 }
 
 
@@ -79,7 +75,7 @@ def measured(docs: DataFrame) -> DataFrame:
 
 def _votes() -> list[Column]:
     """1 for good, -1 for bad, 0 where a rule abstains."""
-    return [F.coalesce(F.when(measure >= bad, -1).when(measure <= (-1 if good is None else good), 1), F.lit(0)).alias(name)
+    return [F.coalesce(F.when(F.expr(measure) >= bad, -1).when(F.expr(measure) <= (-1 if good is None else good), 1), F.lit(0)).alias(name)
             for name, (measure, bad, good) in RULES.items()]
 
 
