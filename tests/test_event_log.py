@@ -61,12 +61,37 @@ def test_task_before_application_start_still_gets_its_app(spark):
     assert [r.app_id for r in ev.tasks(_lines(spark, rows)).collect()] == ["app-1"]
 
 
+def test_only_single_json_objects_count(spark):
+    start = _line(1, "SparkListenerApplicationStart", **{"App Name": "demo", "App ID": "app-1", "Timestamp": 1, "User": "u"})
+    good = _task_end(2, 1, 0, 0, 40)[2]
+    odd = good.replace('"JVM GC Time": 1', '"JVM GC Time": {"odd": [1]}').replace('"Task ID": 1', '"Task ID": 4')
+    texts = [good, "\t" + good.replace('"Task ID": 1', '"Task ID": 2') + "\r", good.replace('"Task ID": 1', '"Task ID": 3') + " \r\n", odd,
+             good + good, good + "," + good, good + " junk}", good[:-3], "[" + good + "]", "", "null"]
+    lines = _lines(spark, [start, *((LOG, n, text) for n, text in enumerate(texts, 2))])
+    assert sorted((r.task_id, r.gc_ms) for r in ev.tasks(lines).collect()) == [(1, 1), (2, 1), (3, 1), (4, None)]
+    assert sorted(r.line_no for r in ev.bad_lines(lines).collect()) == list(range(6, 13))
+
+
+def test_deep_plans_and_long_exchanges_pass_the_whole_parser(spark):
+    text = "Exchange hashpartitioning(coalesce(cast(a as int), 0), " + "f(g(x, 1), 2), " * 1500 + "200), ENSURE_REQUIREMENTS, [plan_id=7]"
+    node = '{"nodeName": "Leaf", "simpleString": "leaf", "children": []}'
+    for _ in range(2000):
+        node = '{"nodeName": "Project", "simpleString": "p", "children": [' + node + "]}"
+    plan = '{"nodeName": "Exchange", "simpleString": ' + json.dumps(text) + ', "children": [' + node + "]}"
+    line = '{"Event": "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart", "executionId": 3, "time": 1, "sparkPlanInfo": ' + plan + "}"
+    start = _line(1, "SparkListenerApplicationStart", **{"App Name": "demo", "App ID": "app-1", "Timestamp": 1, "User": "u"})
+    lines = _lines(spark, [start, (LOG, 2, line)])
+    nodes = ev.plan_nodes(ev.sql_executions(lines))
+    assert nodes.count() == 2002 and ev.bad_lines(lines).count() == 0
+    assert "200" in repr(d.plan_operators(nodes).first())
+
+
 def test_plan_flattening_handles_deep_trees():
     node = {"nodeName": "Leaf ", "simpleString": "leaf", "children": []}
     for i in range(3000):
         node = {"nodeName": f"N{i}", "simpleString": f"n{i}", "children": [node]}
     root = {"nodeName": "Root", "simpleString": "root", "children": [node, {"nodeName": "Side", "simpleString": "s"}]}
-    flat = flatten_plan(json.dumps(root))
+    flat = flatten_plan(json.dumps({"sparkPlanInfo": root}))
     assert len(flat) == 3003
     assert flat[0] == (0, None, 0, "Root", "root")
     assert flat[-2][3] == "Leaf" and flat[-2][2] == 3001

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from tripworks.plans.ingest import file_counts, reconcile_counts, replace_months, require_all_match
+from tripworks.plans.ingest import file_counts, reconcile_counts, refresh_route_stats, replace_months, require_all_match
+from tripworks.plans.routes import read_route_stats_table, route_stats, write_route_stats_table
 from tripworks.plans.trips import raw_layouts, read_trip_table, republished_from_folder, trips_from_folder, write_trip_table
 
 
@@ -45,13 +47,15 @@ def test_reconciliation_fails_when_rows_are_missing(spark, data_root, scratch):
         require_all_match(report)
 
 
-def test_a_month_left_without_trips_is_reported(spark):
-    import warnings
-
-    from tripworks.plans.ingest import warn_months_left_empty
-    affected = spark.createDataFrame([(2019, 1), (2019, 2)], "pickup_year int, pickup_month int")
-    fresh = spark.createDataFrame([(2019, 1, 5)], "pickup_year int, pickup_month int, trips bigint")
-    with warnings.catch_warnings(record=True) as caught:
-        warnings.simplefilter("always")
-        assert warn_months_left_empty(affected, fresh) == [(2019, 2)]
-    assert any("2019, 2" in str(w.message) for w in caught)
+# These trips are made up: the second month's only trip turns out to be a copy of one in the first.
+def test_a_month_that_loses_its_trips_loses_its_statistics(spark, scratch):
+    columns = ("VendorID int, tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, PULocationID int, DOLocationID int, "
+               "total_amount double, pickup_year int, pickup_month int, trip_distance double")
+    trip = lambda month, minute: (1, dt.datetime(2019, 1, 31, 23, minute), dt.datetime(2019, 2, 1), 4, 5, 10.0, 2019, month, 2.0)
+    before = spark.createDataFrame([trip(1, 1), trip(2, 2)], columns)
+    after = spark.createDataFrame([trip(1, 1), trip(1, 2), trip(2, 2)], columns)
+    path = write_route_stats_table(route_stats(before), os.path.join(scratch, "stats"))
+    for _ in range(2):
+        refresh_route_stats(path, after, spark.createDataFrame([trip(1, 1), trip(1, 2)], columns))
+        found = [tuple(r) for r in read_route_stats_table(spark, path).collect()]
+        assert found == [(2019, 1, 4, 5, 2, 20.0, 2.0)]

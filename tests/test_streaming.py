@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tripworks.plans import routes
 from tripworks.plans.routes import STATS_COLUMNS
 from tripworks.plans.routes import route_stats
 from tripworks.plans.trips import ingest_trips
@@ -59,7 +60,7 @@ def test_route_stats_stream_counts_late_copies_once(spark, scratch):
     for wave in ([1], [3], [2]):
         _land(raw, landing, wave)
         trip_stream.route_stats_stream(spark, {landing: raw.schema}, stats, seen, cp, 1).awaitTermination()
-    got = trip_stream.read_route_stats_table(spark, stats)
+    got = routes.read_route_stats_table(spark, stats)
     want = route_stats(ingest_trips(raw)).select(*STATS_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     # The February trip copied into March's file counts once, in February.

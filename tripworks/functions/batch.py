@@ -8,6 +8,7 @@ rest of the package.
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Iterator
 
@@ -15,14 +16,42 @@ import pandas as pd
 from pyspark import cloudpickle
 
 
-def flatten_plan(plan_json: str | None) -> list[tuple]:
-    """Pre-order (node_id, parent_id, depth, node_name, simple_string) of one plan tree."""
-    if plan_json is None:
-        return []
+def parse_deep(text: str) -> object:
+    """``json.loads`` for values of any depth: the C parser's recursion is left for the usual ones."""
     try:
-        root = json.loads(plan_json)
-    except ValueError:
+        return json.loads(text)
+    except RecursionError:
+        pass
+    decoder, stack, keys, key, at = json.JSONDecoder(), [[]], [], None, 0
+    token = re.compile(r'[\s,:]*([{}\[\]]|"(?:[^"\\]|\\.)*+"|[^\s,:{}\[\]"]+)', re.S)
+    while found := token.match(text, at):
+        at, part = found.end(), found[1]
+        if part in "}]":
+            value = stack.pop()
+            key = keys.pop()
+        elif part in "{[":
+            stack.append({} if part == "{" else [])
+            keys.append(key)
+            key = None
+            continue
+        else:
+            value = decoder.decode(part)
+        if isinstance(stack[-1], list):
+            stack[-1].append(value)
+        elif key is None:
+            key = value
+            continue
+        else:
+            stack[-1][key] = value
+        key = None
+    return stack[0][0]
+
+
+def flatten_plan(line: str | None) -> list[tuple]:
+    """Pre-order (node_id, parent_id, depth, node_name, simple_string) of the plan tree in one log line."""
+    if line is None:
         return []
+    root = parse_deep(line).get("sparkPlanInfo")
     if not isinstance(root, dict):
         return []
     out: list[tuple] = []
@@ -40,12 +69,12 @@ def flatten_plan(plan_json: str | None) -> list[tuple]:
 
 
 def flatten_plan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(app_id, execution_id, description, plan_json) rows to one row per plan node."""
+    """(app_id, execution_id, description, plan_line) rows to one row per plan node."""
     cols = ["app_id", "execution_id", "node_id", "parent_id", "depth", "node_name", "simple_string", "description"]
     for b in batches:
         rows = []
         for app_id, execution_id, description, plan in zip(b["app_id"], b["execution_id"], b["description"],
-                                                           b["plan_json"]):
+                                                           b["plan_line"]):
             for node in flatten_plan(plan):
                 rows.append((app_id, execution_id, *node, description))
         yield pd.DataFrame(rows, columns=cols).astype(

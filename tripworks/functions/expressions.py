@@ -88,10 +88,19 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
+# Query plans nest deeply; the parser's own limit of 1000 levels would reject their lines.
+JSON_OPTIONS = {"maxNestingDepth": "1000000"}
+
+
 def is_single_json_object(line: str | Column) -> Column:
-    """Cheap shape test run with the parser: the trimmed text is braced like one object."""
-    t = F.trim(_col(line))
-    return t.startswith("{") & t.endswith("}")
+    """Whether the text is exactly one JSON object, white space around it aside.
+
+    Put in brackets, one object gives an array of one element; two glued objects or an object
+    followed by junk give none that parses. Fields of unexpected types don't matter.
+    """
+    text = _col(line)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<Event: string>>", JSON_OPTIONS)
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.size(parsed) == 1) & parsed[0].isNotNull(), F.lit(False))
 
 
 _SIMPLE_TYPES = {

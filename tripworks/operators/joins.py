@@ -39,25 +39,10 @@ def join_broadcast(
 ) -> DataFrame:
     """Broadcast hash join; the fact side is never shuffled for it.
 
-    The dimension's size is checked first and a ``ValueError`` is raised if it exceeds
-    ``max_rows``; use :func:`join_auto` to fall back to a shuffled join instead.
+    The dimension's size is checked first; one of more than ``max_rows`` rows is joined by
+    shuffling both sides instead.
     """
-    if not fits_broadcast(dim, max_rows):
-        raise ValueError(f"dimension exceeds {max_rows} rows; refusing to broadcast it")
-    return fact.join(F.broadcast(dim), list(on), how)
-
-
-def join_auto(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Broadcast ``dim`` when its checked size allows, else a shuffled join."""
-    if how in ("inner", "left", "left_semi", "left_anti", "leftsemi", "leftanti") and fits_broadcast(dim, max_rows):
-        return fact.join(F.broadcast(dim), list(on), how)
-    return fact.join(dim, list(on), how)
+    return fact.join(F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim, list(on), how)
 
 
 def pair_dimension(
@@ -66,19 +51,16 @@ def pair_dimension(
     attrs: Sequence[str],
     left: Sequence[str],
     right: Sequence[str],
-    max_rows: int = 100_000,
 ) -> DataFrame:
     """Every ordered pair of ``dim`` rows, self-pairs included.
 
     ``left`` and ``right`` name the output columns for ``[key, *attrs]`` of the two roles.
-    The dimension must be small (checked against ``max_rows``): the output has its square.
+    The output has the square of the dimension's rows, so this is for short lists.
     """
-    if not fits_broadcast(dim, max_rows):
-        raise ValueError(f"dimension exceeds {max_rows} rows; its pairs would not be small")
     src = [key, *attrs]
     a = dim.select(*[F.col(c).alias(n) for c, n in zip(src, left)])
     b = dim.select(*[F.col(c).alias(n) for c, n in zip(src, right)])
-    return a.crossJoin(F.broadcast(b)).select(left[0], *left[1:], right[0], *right[1:])
+    return a.crossJoin(b).select(left[0], *left[1:], right[0], *right[1:])
 
 
 def replicate_over_salts(dim: DataFrame, buckets: int, salt: str = SALT) -> DataFrame:

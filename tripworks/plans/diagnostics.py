@@ -331,7 +331,8 @@ def executor_timeline_concurrency(tasks: DataFrame, executors: DataFrame) -> Dat
 
 # --- plans ------------------------------------------------------------------------
 
-_HASH_PARTS = r"hashpartitioning\((?:[^()]|\([^()]*\))*,\s*(\d+)\)"
+# The count is the last argument, and no later part of an exchange's text has the same form.
+_HASH_PARTS = r"(?s)hashpartitioning\(.*,\s*(\d+)\)"
 _ROUND_ROBIN_PARTS = r"RoundRobinPartitioning\((\d+)\)"
 
 
@@ -521,7 +522,7 @@ def _final_attempts(stages: DataFrame) -> DataFrame:
     return stages.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1).drop("_r")
 
 
-def stage_critical_path(jobs: DataFrame, stages: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def stage_critical_path(jobs: DataFrame, stages: DataFrame) -> DataFrame:
     """Per job, the chain of dependent stages with the greatest summed duration.
 
     A dynamic program over the stage graph: round r knows, for every stage, the best chain
@@ -540,9 +541,9 @@ def stage_critical_path(jobs: DataFrame, stages: DataFrame, max_rounds: int = 10
     best = (members.join(has_parent, ["app_id", "job_id", "stage_id"], "left_anti")
             .select("app_id", "job_id", "stage_id", F.array("stage_id").alias("path"), F.col("dur").alias("total"))
             .checkpoint())
-    durations = members.select("app_id", "job_id", "stage_id", "dur")
+    edges, durations = edges.checkpoint(), members.select("app_id", "job_id", "stage_id", "dur").checkpoint()
     pick = Window.partitionBy("app_id", "job_id", "stage_id").orderBy(F.col("total").desc(), F.col("path").asc())
-    for _ in range(max_rounds):
+    while True:
         grown = (best.withColumnRenamed("stage_id", "parent").join(edges, ["app_id", "job_id", "parent"])
                  .join(durations, ["app_id", "job_id", "stage_id"])
                  .select("app_id", "job_id", "stage_id", F.concat("path", F.array("stage_id")).alias("path"),
@@ -588,13 +589,13 @@ def skew_salt_advice(tasks: DataFrame) -> DataFrame:
     """For stage attempts skewed by data, how many salts would cut the hot task to a typical one.
 
     The typical task reads the median bytes (the mean where the median is 0); salting the hot
-    key over ``ceil(max / typical)`` buckets gives pieces of about that size. More salts than
-    the stage has tasks cannot help, so the suggestion is capped at the task count.
+    key over ``ceil(max / typical)`` buckets gives pieces of about that size. Raise the stage's
+    tasks as well where it has fewer.
     """
     s = stage_task_stats(tasks)
     typical = F.when(F.col("median_bytes") == 0, F.col("mean_bytes")).otherwise(F.col("median_bytes"))
     ratio = safe_ratio("max_bytes", typical)
-    salts = F.least(F.col("tasks"), F.greatest(F.lit(2), F.ceil(ratio))).cast("long")
+    salts = F.greatest(F.lit(2), F.ceil(ratio)).cast("long")
     return s.where(F.coalesce(ratio >= SKEW_RATIO, F.lit(False))).select(
         *STAGE_KEY, "tasks", "hot_partition", safe_ratio("max_bytes", "total_bytes").alias("hot_share"),
         "max_bytes", typical.alias("typical_bytes"), salts.alias("suggested_salts"))

@@ -62,6 +62,11 @@ def keyed_fares(trips: DataFrame, years: Sequence[int] = FARE_YEARS) -> DataFram
     return fare_trips(trips, years).select(fare_rule_key("RatecodeID").alias("fare_rule"), *EXTRACT_COLUMNS)
 
 
+STANDARD = "STANDARD"
+MIN_PIECES = 8
+ROWS_PER_PIECE = 1_000_000
+
+
 def default_buckets(spark: SparkSession) -> int:
     """Salt count matching the session's shuffle width, so a hot key can reach every task."""
     return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -106,32 +111,24 @@ def fare_extract(trips: DataFrame, years: Sequence[int] = FARE_YEARS) -> DataFra
         *EXTRACT_COLUMNS, route_fare_rule_key("RatecodeID", "PULocationID", "DOLocationID").alias("fare_rule"))
 
 
-def hot_rules(extract: DataFrame, min_share: float = 0.05, k: int = 32) -> list[str]:
-    """Rule keys holding at least ``min_share`` of the extract (at most ``k`` travel to the driver)."""
-    top = key_skew_profile(extract, "fare_rule", k).where(F.col("share") >= min_share)
-    return [r["fare_rule"] for r in top.select("fare_rule").collect()]
+def standard_pieces(extract: DataFrame) -> int:
+    """Into how many pieces to write the standard rule, which holds nine tenths of the trips."""
+    return MIN_PIECES + extract.where(F.col("fare_rule") == STANDARD).count() // ROWS_PER_PIECE
 
 
-def write_fare_extract(
-    extract: DataFrame,
-    path: str,
-    salted: bool = False,
-    hot: Sequence[str] | None = None,
-    buckets: int = 32,
-    partitions: int | None = None,
-) -> str:
+def write_fare_extract(extract: DataFrame, path: str, salted: bool = False) -> str:
     """Write the extract with one folder per fare rule.
 
     Plain: rows are rebalanced on the rule, so each writer task covers few rules and adaptive
-    execution splits a rule too large for one task. Salted: each hot rule is spread over
-    ``buckets`` tasks by a repeatable salt, while every other rule lands in exactly one task
-    (one file); the partition count is explicit so adaptive execution cannot merge the hot
-    rule's salts back into one task.
+    execution splits a rule too large for one task. Salted: the standard rule is spread by a
+    repeatable salt over pieces of about ``ROWS_PER_PIECE`` rows, while every other rule lands in
+    exactly one task (one file); the partition count is explicit so that adaptive execution
+    cannot merge the pieces again.
     """
     if salted:
-        partitions = partitions or default_buckets(extract.sparkSession)
-        hot = list(hot) if hot is not None else hot_rules(extract)
-        laid_out = repartition_hot_keys(extract, "fare_rule", hot, SALT_BY, buckets, partitions)
+        pieces = standard_pieces(extract)
+        partitions = max(pieces, default_buckets(extract.sparkSession))
+        laid_out = repartition_hot_keys(extract, "fare_rule", [STANDARD], SALT_BY, pieces, partitions)
     else:
         laid_out = cluster_for_write(extract, ["fare_rule"])
     return write_parquet_partitioned(laid_out, path, ["fare_rule"])
@@ -201,21 +198,15 @@ def fare_rule_mix_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fare_extract_by_rule_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the route-level fare extract one folder per rule.
-
-    Returns the extract rows as written. Listing one folder per route-level rule (thousands)
-    costs more than recomputing the rows, so they are not read back from storage.
-    """
+    """Write the route-level fare extract one folder per rule, and return it as written."""
     extract = fare_extract(trips_from_folder(spark, folder, FARE_YEARS))
-    write_fare_extract(extract, run_folder(spark, "fare_extract"))
-    return extract
+    return read_fare_extract(spark, write_fare_extract(extract, run_folder(spark, "fare_extract")))
 
 
 def fare_extract_by_rule_salted_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the fare extract with the hot rule's folder written by many tasks; returns its rows."""
+    """Write the fare extract with the standard rule's folder written by many tasks, and return it as written."""
     extract = fare_extract(trips_from_folder(spark, folder, FARE_YEARS))
-    write_fare_extract(extract, run_folder(spark, "fare_extract_salted"), salted=True)
-    return extract
+    return read_fare_extract(spark, write_fare_extract(extract, run_folder(spark, "fare_extract_salted"), salted=True))
 
 
 def key_skew_profile_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Borough-to-borough trip flows through a route dimension of every zone pair."""
+"""Borough-to-borough trip flows, and the dimension of every zone pair."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.operators.joins import fits_broadcast, join_broadcast, join_merge, pair_dimension
+from tripworks.operators.joins import join_broadcast, pair_dimension
 from tripworks.plans.materialize import write_and_read
 from tripworks.plans.oracle import TRIPS_CTE_SQL, ZONES_CTE_SQL
 from tripworks.plans.trips import trips_from_folder, zones_from_folder
@@ -15,8 +15,6 @@ from tripworks.sources.sinks import write_table
 
 FLOW_YEARS = (2019, 2020, 2021, 2022, 2023, 2024)
 ROUTE_KEYS = ["PULocationID", "DOLocationID"]
-# A route dimension above this many rows is joined by shuffle instead of broadcast.
-ROUTE_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def route_dimension(zones: DataFrame) -> DataFrame:
@@ -59,39 +57,25 @@ def _partials(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def borough_flows(
-    trips: DataFrame,
-    zones: DataFrame,
-    strategy: str = "auto",
-    years: Sequence[int] = FLOW_YEARS,
-) -> DataFrame:
+def borough_flows(trips: DataFrame, zones: DataFrame, years: Sequence[int] = FLOW_YEARS, broadcast: bool = False) -> DataFrame:
     """Trip, passenger and money totals per (pickup borough, drop-off borough).
 
-    ``broadcast``: the route dimension (zones squared, size checked) is broadcast, so the
-    trip rows stay in their scan tasks; partial aggregation then leaves one row per borough
-    pair per task for the only shuffle. ``merge``: trips are first aggregated per zone pair
-    (again partial on the map side), and only those sums meet the dimension in a sort-merge
-    join, the plan for a dimension too large to broadcast. ``auto`` picks by the checked size.
+    Trips are first summed per pair of zones, partly before any shuffle, and these sums are
+    labelled by joining the zone list once per end. With ``broadcast`` the zone list goes to
+    every task instead and the trips are labelled where they are scanned, so the only shuffle
+    is that of one row per borough pair and task.
     """
-    routes = route_dimension(zones)
+    ends = [zones.select(F.col("LocationID").alias(key), F.col("Borough").alias(name))
+            for key, name in zip(ROUTE_KEYS, ["pickup_borough", "dropoff_borough"])]
     flows = flow_trips(trips, years)
-    if strategy == "auto":
-        strategy = "broadcast" if fits_broadcast(routes, ROUTE_BROADCAST_MAX_ROWS) else "merge"
-    if strategy == "broadcast":
-        joined = join_broadcast(flows, routes, ROUTE_KEYS, "inner", ROUTE_BROADCAST_MAX_ROWS)
-        return joined.groupBy("pickup_borough", "dropoff_borough").agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.sum("passenger_count").cast("long").alias("passengers"),
-            F.sum("fare_amount").alias("fares"),
-            F.sum("tip_amount").alias("tips"),
-            F.sum("tolls_amount").alias("tolls"),
-            F.sum("total_amount").alias("revenue"),
-            F.avg("trip_distance").alias("average_distance"),
-        )
-    if strategy == "merge":
-        per_route = _partials(flows, ROUTE_KEYS)
-        return _flow_totals(join_merge(per_route, routes, ROUTE_KEYS, "inner"))
-    raise ValueError(f"unknown join strategy {strategy}")
+    if broadcast:
+        for key, end in zip(ROUTE_KEYS, ends):
+            flows = join_broadcast(flows, end, [key])
+        return _flow_totals(_partials(flows, ["pickup_borough", "dropoff_borough"]))
+    sums = _partials(flows, ROUTE_KEYS)
+    for key, end in zip(ROUTE_KEYS, ends):
+        sums = sums.join(end, key)
+    return _flow_totals(sums)
 
 
 # --- reference SQL ---------------------------------------------------------------
@@ -120,12 +104,12 @@ def build_route_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def borough_flows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Borough flows, joining by broadcast when the checked route dimension allows; written as a table."""
-    df = borough_flows(trips_from_folder(spark, folder, FLOW_YEARS), zones_from_folder(spark, folder), "auto")
+    """Borough flows over sums per zone pair; written as a table."""
+    df = borough_flows(trips_from_folder(spark, folder, FLOW_YEARS), zones_from_folder(spark, folder))
     return write_and_read(spark, "borough_flows", lambda p: write_table(df, p))
 
 
 def borough_flows_broadcast_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Borough flows with the route dimension always broadcast (trip rows never shuffled for the join)."""
-    df = borough_flows(trips_from_folder(spark, folder, FLOW_YEARS), zones_from_folder(spark, folder), "broadcast")
+    """Borough flows with the zone list broadcast (trip rows never shuffled for the join)."""
+    df = borough_flows(trips_from_folder(spark, folder, FLOW_YEARS), zones_from_folder(spark, folder), broadcast=True)
     return write_and_read(spark, "borough_flows", lambda p: write_table(df, p))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.functions.expressions import period_month, period_year
 from tripworks.operators.dedupe import dedupe_by_key
-from tripworks.operators.joins import join_auto
 from tripworks.plans.materialize import write_and_read
 from tripworks.plans.oracle import REPUBLISHED_CTE_SQL, TRIPS_CTE_SQL, ZONES_CTE_SQL
 from tripworks.plans.routes import (
@@ -67,39 +65,36 @@ def refresh_route_stats(stats_path: str, trips_after: DataFrame, changed: DataFr
     releases). Only trip groups whose key occurs in ``changed`` can change survivor, and their
     rows lie in the changed rows' own months or in months of ``trips_after`` holding that key:
     deduplication spans months, so a copy in a neighbouring month can gain or lose its survivor.
-    Those months are recomputed from the full trip groups reaching into them (one pass over the
-    trips to find the months, one to collect the groups), and only their partitions are replaced.
+    The months, a list bounded by the calendar, are looked up once; then they are recomputed from
+    the full trip groups reaching into them, and only their partitions are replaced.
     """
-    affected = (months_touched(trips_after, changed)
-                .union(changed.select(*PERIOD_COLUMNS)).distinct())
+    months = [tuple(r) for r in months_touched(trips_after, changed).union(changed.select(*PERIOD_COLUMNS)).distinct().collect()]
     valid = route_keys_not_null(trips_after)
-    in_affected = join_auto(valid, affected, PERIOD_COLUMNS, "left_semi")
-    group_keys = in_affected.select(*DEDUPE_KEYS).distinct()
+    group_keys = valid.where(in_months(months)).select(*DEDUPE_KEYS).distinct()
     groups = valid.join(group_keys, _null_safe_on(valid, group_keys, DEDUPE_KEYS), "left_semi")
-    narrow = groups.select(*DEDUPE_KEYS, *SURVIVOR_ORDER)
-    survivors = join_auto(dedupe_by_key(narrow, DEDUPE_KEYS, SURVIVOR_ORDER), affected, PERIOD_COLUMNS, "left_semi")
-    fresh = survivors.groupBy(*ROUTE_MONTH).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("total_amount").alias("revenue"),
-        F.avg("trip_distance").alias("average_distance"),
-    )
-    write_table_partitioned(fresh.select(*STATS_COLUMNS), stats_path, PERIOD_COLUMNS, dynamic=True)
-    warn_months_left_empty(affected, fresh)
+    survivors = dedupe_by_key(groups.select(*DEDUPE_KEYS, *SURVIVOR_ORDER), DEDUPE_KEYS, SURVIVOR_ORDER)
+    replace_route_stats(stats_path, survivors, months)
     return stats_path
 
 
-def warn_months_left_empty(affected: DataFrame, fresh: DataFrame) -> list[tuple[int, int]]:
-    """Warn about refreshed months that ended with no statistics rows.
+def in_months(months: Sequence[tuple[int, int]]) -> Column:
+    return (F.col("pickup_year") * 100 + F.col("pickup_month")).isin([y * 100 + m for y, m in months])
+
 
-    Replacing partitions only rewrites months that have rows, so such a month would keep its
-    previous statistics. Only month lists (bounded by the calendar) reach the driver.
+def replace_route_stats(stats_path: str, survivors: DataFrame, months: Sequence[tuple[int, int]]) -> None:
+    """Replace the statistics of ``months`` by those of their surviving trips.
+
+    A partition is only replaced if it gets rows, so each month also gets a row without zones and
+    trips, which readers of the table skip; a month that has lost all its trips then ends up empty.
     """
-    empty = [tuple(r) for r in affected.select(*PERIOD_COLUMNS).exceptAll(
-        fresh.select(*PERIOD_COLUMNS).distinct()).collect()]
-    if empty:
-        warnings.warn(f"months without any trips after the refresh keep their old statistics: {sorted(empty)}",
-                      stacklevel=2)
-    return empty
+    marks = survivors.sparkSession.createDataFrame(list(months), "pickup_year int, pickup_month int")
+    rows = survivors.where(in_months(months)).withColumn("_trips", F.lit(1)).unionByName(
+        marks.withColumn("_trips", F.lit(0)), allowMissingColumns=True)
+    fresh = rows.groupBy(*ROUTE_MONTH).agg(
+        F.sum("_trips").alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.avg("trip_distance").alias("average_distance"))
+    write_table_partitioned(fresh.select(*STATS_COLUMNS), stats_path, PERIOD_COLUMNS, dynamic=True)
 
 
 def file_counts(*raw: DataFrame) -> DataFrame:
@@ -205,8 +200,7 @@ def route_stats_refresh_months_job(spark: SparkSession, folder: str) -> DataFram
     # Keep the first release of the replaced months before overwriting them.
     republished = republished_from_folder(spark, folder)
     before_path = write_table_partitioned(
-        join_auto(read_trip_table(spark, trips_path), republished.select(*PERIOD_COLUMNS).distinct(),
-                  PERIOD_COLUMNS, "left_semi"),
+        read_trip_table(spark, trips_path).join(republished.select(*PERIOD_COLUMNS).distinct(), PERIOD_COLUMNS, "left_semi"),
         run_folder(spark, "replaced_months"), PERIOD_COLUMNS)
     replaced = read_trip_table(spark, before_path)
     replace_months(trips_path, republished)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripworks.functions.expressions import month_index
 from tripworks.operators.compare import diff_multisets
-from tripworks.operators.joins import join_auto
 from tripworks.operators.schema import drift_rows
 from tripworks.plans.materialize import write_and_read
 from tripworks.plans.oracle import REPUBLISHED_CTE_SQL, TRIPS_CTE_SQL, ZONES_CTE_SQL
@@ -49,7 +48,7 @@ def with_zone_flags(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ids = zones.select("LocationID").where(F.col("LocationID").isNotNull()).distinct()
     pu = ids.select(F.col("LocationID").alias("PULocationID"), F.lit(True).alias("pu_known"))
     do = ids.select(F.col("LocationID").alias("DOLocationID"), F.lit(True).alias("do_known"))
-    flagged = join_auto(join_auto(trips, pu, ["PULocationID"], "left"), do, ["DOLocationID"], "left")
+    flagged = trips.join(pu, ["PULocationID"], "left").join(do, ["DOLocationID"], "left")
     return flagged.select(*trips.columns,
                           F.coalesce("pu_known", F.lit(False)).alias("pu_known"),
                           F.coalesce("do_known", F.lit(False)).alias("do_known"))
@@ -145,7 +144,7 @@ def unknown_zone_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
               .where(F.col("zone_id").isNotNull())
               .groupBy("zone_role", "zone_id").agg(F.count(F.lit(1)).alias("trips")))
     known = zones.select(F.col("LocationID").alias("zone_id")).where(F.col("zone_id").isNotNull())
-    return join_auto(counts, known, ["zone_id"], "left_anti").select("zone_role", "zone_id", "trips")
+    return counts.join(known, ["zone_id"], "left_anti").select("zone_role", "zone_id", "trips")
 
 
 def validate_zones(zones: DataFrame) -> DataFrame:
@@ -169,7 +168,7 @@ def validate_zones(zones: DataFrame) -> DataFrame:
 
 def republished_diff(first_release: DataFrame, republished: DataFrame) -> DataFrame:
     """Rows whose copies differ between the first release and the re-release of the replaced months."""
-    replaced = join_auto(first_release, republished.select(*PERIOD_COLUMNS).distinct(), PERIOD_COLUMNS, "left_semi")
+    replaced = first_release.join(republished.select(*PERIOD_COLUMNS).distinct(), PERIOD_COLUMNS, "left_semi")
     return diff_multisets(replaced, republished, TRIP_TABLE_COLUMNS, "first_release", "republished")
 
 

@@ -153,7 +153,8 @@ def write_route_stats_table(stats: DataFrame, path: str) -> str:
 
 
 def read_route_stats_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STATS_COLUMNS)
+    """The table's statistics, without the marks of months that were replaced."""
+    return spark.read.parquet(path).select(*STATS_COLUMNS).where("trips > 0")
 
 
 def write_deduped_trips(trips: DataFrame, path: str) -> str:

@@ -823,6 +823,6 @@ SKEW_SALT_ADVICE_SQL = "WITH" + EVENT_TABLES_SQL + STAGE_STATS_SQL + """,
 typ AS (SELECT *, CASE WHEN median_bytes = 0 THEN mean_bytes ELSE median_bytes END AS typical_bytes FROM stats)
 SELECT app_id, stage_id, stage_attempt, CAST(tasks AS BIGINT) AS tasks, hot_partition,
   CASE WHEN total_bytes <> 0 THEN max_bytes / total_bytes END AS hot_share, max_bytes, typical_bytes,
-  CAST(least(tasks, greatest(2, ceil(max_bytes / typical_bytes))) AS BIGINT) AS suggested_salts
+  CAST(greatest(2, ceil(max_bytes / typical_bytes)) AS BIGINT) AS suggested_salts
 FROM typ WHERE typical_bytes <> 0 AND max_bytes / typical_bytes >= 10
 """

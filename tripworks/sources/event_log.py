@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tripworks.functions.batch import flatten_plan_batches
-from tripworks.functions.expressions import is_single_json_object
+from tripworks.functions.expressions import JSON_OPTIONS, is_single_json_object
 
 LINE_KEY = ["log_path", "line_no"]
-CORRUPT = "_corrupt_record"
 
 SQL_START = "SparkListenerSQLExecutionStart"
 SQL_END = "SparkListenerSQLExecutionEnd"
@@ -49,7 +48,7 @@ TASK_SCHEMA = (
 )
 EXECUTOR_SCHEMA = ("Event string, `Timestamp` bigint, `Executor ID` string, "
                    "`Executor Info` struct<`Host`: string, `Total Cores`: int>, `Removed Reason` string")
-SQL_SCHEMA = "Event string, executionId bigint, description string, time bigint, sparkPlanInfo string"
+SQL_SCHEMA = "Event string, executionId bigint, description string, time bigint"
 
 TASK_COLUMNS = [
     "app_id", "task_id", "stage_id", "stage_attempt", "partition_id", "attempt", "executor_id", "host",
@@ -65,7 +64,7 @@ def read_event_log_files(spark: SparkSession, paths: Sequence[str] | str) -> Dat
     Reads with the text source (compressed logs included) and numbers lines without pulling a
     log into one task: each scan split counts its lines, a small table of per-split offsets is
     built with a running sum per file, and every line adds its position within its split.
-    Spark's splits of one file are scanned in file order, so numbering is exact.
+    It relies on Spark numbering the splits of one file in file order, as its file scans do.
     """
     raw = (spark.read.text(paths)
            .select(F.col("_metadata.file_path").alias("log_path"), F.col("value").alias("line"),
@@ -107,17 +106,14 @@ def read_staged_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LINE_KEY, "line", KIND)
 
 
-def _with_corrupt(ddl: str) -> str:
-    return f"{ddl}, {CORRUPT} string"
-
-
-def parsed_events(lines: DataFrame, events: Sequence[str], ddl: str, suffix_match: bool = False) -> DataFrame:
+def parsed_events(lines: DataFrame, events: Sequence[str], ddl: str, suffix_match: bool = False,
+                  keep_line: bool = False) -> DataFrame:
     """Usable lines of the given event types, parsed with ``ddl``: log_path, line_no and struct ``e``.
 
     Shipped copies are not removed here; callers project the fields they need and then drop
-    duplicate rows, so the shuffle carries narrow rows. Each line's JSON is parsed once: the
-    parse sits in a generator, so the validity filter above it is not pushed down and
-    re-evaluated against the raw text.
+    duplicate rows, so the shuffle carries narrow rows. A field of an unexpected type is NULL;
+    the rest of its row stays. The parse sits in a generator, so that filters on its result
+    are not pushed down and evaluated against the raw text again.
     """
     hint = None
     for name in events:
@@ -126,8 +122,7 @@ def parsed_events(lines: DataFrame, events: Sequence[str], ddl: str, suffix_matc
     if KIND in lines.columns:
         hint = hint & F.col(KIND).isin(list(events))
     parsed = lines.where(hint & is_single_json_object("line")).select(
-        *LINE_KEY,
-        F.explode(F.array(F.from_json("line", _with_corrupt(ddl), {"columnNameOfCorruptRecord": CORRUPT}))).alias("e"))
+        *LINE_KEY, *(["line"] if keep_line else []), F.explode(F.array(F.from_json("line", ddl, JSON_OPTIONS))).alias("e"))
     if suffix_match:
         is_event = None
         for name in events:
@@ -135,13 +130,12 @@ def parsed_events(lines: DataFrame, events: Sequence[str], ddl: str, suffix_matc
             is_event = c if is_event is None else is_event | c
     else:
         is_event = F.col("e.Event").isin(list(events))
-    return parsed.where(F.col(f"e.{CORRUPT}").isNull() & is_event)
+    return parsed.where(is_event)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not one valid JSON object: log_path, line_no, chars, is_last."""
-    valid = F.json_object_keys("line").isNotNull() & is_single_json_object("line")
-    bad = (lines.where(~F.coalesce(valid, F.lit(False)))
+    bad = (lines.where(~is_single_json_object("line"))
            .select(*LINE_KEY, F.length("line").cast("int").alias("chars"))
            .distinct())
     last = lines.groupBy("log_path").agg(F.max("line_no").alias("_last"))
@@ -278,27 +272,27 @@ def executors(lines: DataFrame, app_ids: DataFrame | None = None) -> DataFrame:
 
 
 def sql_executions(lines: DataFrame, app_ids: DataFrame | None = None) -> DataFrame:
-    """One row per SQL execution: description, start and end time, and its final plan as JSON text.
+    """One row per SQL execution: description, start and end time, and the log line with its final plan.
 
     The final plan is the last adaptive update by line number, else the plan at start.
     """
     app_ids = application_ids(lines) if app_ids is None else app_ids
-    ev = parsed_events(lines, [SQL_START, SQL_END, SQL_UPDATE], SQL_SCHEMA, suffix_match=True)
+    ev = parsed_events(lines, [SQL_START, SQL_END, SQL_UPDATE], SQL_SCHEMA, suffix_match=True, keep_line=True)
     kind = F.col("e.Event")
     per_exec = ev.groupBy("log_path", F.col("e.executionId").alias("execution_id")).agg(
         F.max(F.when(kind.endswith(SQL_START), 1)).alias("_started"),
         F.max(F.when(kind.endswith(SQL_START), F.col("e.description"))).alias("description"),
         F.max(F.when(kind.endswith(SQL_START), F.col("e.time"))).alias("start_ms"),
         F.max(F.when(kind.endswith(SQL_END), F.col("e.time"))).alias("end_ms"),
-        F.max_by(F.when(kind.endswith(SQL_START), F.col("e.sparkPlanInfo")),
+        F.max_by(F.when(kind.endswith(SQL_START), F.col("line")),
                  F.when(kind.endswith(SQL_START), F.col("line_no"))).alias("_start_plan"),
-        F.max_by(F.when(kind.endswith(SQL_UPDATE), F.col("e.sparkPlanInfo")),
+        F.max_by(F.when(kind.endswith(SQL_UPDATE), F.col("line")),
                  F.when(kind.endswith(SQL_UPDATE), F.col("line_no"))).alias("_last_update"),
     )
     return (per_exec.where(F.col("_started") == 1).join(app_ids, "log_path")
             .select("app_id", "execution_id", "description", "start_ms", "end_ms",
                     (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"),
-                    F.coalesce("_last_update", "_start_plan").alias("plan_json")))
+                    F.coalesce("_last_update", "_start_plan").alias("plan_line")))
 
 
 PLAN_NODE_SCHEMA = StructType([
@@ -312,10 +306,10 @@ PLAN_NODE_SCHEMA = StructType([
 def plan_nodes(executions: DataFrame) -> DataFrame:
     """One row per node of each execution's final plan, numbered in pre-order from the root.
 
-    Plans are trees of unknown depth, so each plan's JSON is walked in a vectorised batch
+    Plans are trees of unknown depth, so each plan's log line is walked in a vectorised batch
     function on the executors; every plan is one row and is handled within its own task.
     """
-    return (executions.select("app_id", "execution_id", "description", "plan_json")
+    return (executions.select("app_id", "execution_id", "description", "plan_line")
             .mapInPandas(flatten_plan_batches, PLAN_NODE_SCHEMA))
 
 

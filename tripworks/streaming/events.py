@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType
 
-from tripworks.functions.expressions import is_single_json_object
+from tripworks.functions.expressions import flat_schema, is_single_json_object
 from tripworks.plans.diagnostics import detect_skew
 from tripworks.sources.event_log import (
     APP_SCHEMA,
@@ -35,6 +35,8 @@ LOG_BUCKETS = 256
 LOG_BUCKET = "log_bucket"
 ALERT_COLUMNS = ["app_id", "stage_id", "stage_attempt", "tasks", "time_max_over_median",
                  "bytes_max_over_median", "hot_partition", "hot_share"]
+ALERT_SCHEMA = flat_schema(list(zip(ALERT_COLUMNS, ["string", "int", "int", "bigint", "double", "double", "int", "double"]))
+                           + [(BATCH, "bigint")])
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -74,8 +76,7 @@ class EventStore:
             F.col("e.`Stage Info`.`Stage ID`").alias("stage_id"),
             F.col("e.`Stage Info`.`Stage Attempt ID`").alias("stage_attempt"),
             F.col("e.`Stage Info`.`Number of Tasks`").alias("num_tasks"))
-        valid = F.json_object_keys("line").isNotNull() & is_single_json_object("line")
-        bad = lines.where(~F.coalesce(valid, F.lit(False))).select(*LINE_KEY, F.length("line").cast("int").alias("chars"))
+        bad = lines.where(~is_single_json_object("line")).select(*LINE_KEY, F.length("line").cast("int").alias("chars"))
         for kind, rows in (("app_starts", starts), ("task_lines", task_lines), ("stage_ends", stage_ends),
                            ("quarantine", bad)):
             write_batch(rows.withColumn(LOG_BUCKET, log_bucket()), self.path(kind), batch_id, [LOG_BUCKET])
@@ -128,9 +129,7 @@ def parse_task_events_stream(
             new_starts, "log_path", "left_semi")
         candidates = (mine.unionByName(waiting).dropDuplicates(LINE_KEY)
                       .join(apps, "log_path").select(*TASK_COLUMNS).dropDuplicates(["app_id", "task_id"]))
-        app_list = [r[0] for r in candidates.select("app_id").distinct().collect()]
-        done = (read_store(spark, table_path, out_schema)
-                .where(F.col("app_id").isin(app_list) & (F.col(BATCH) != batch_id)))
+        done = read_store(spark, table_path, out_schema).where(F.col(BATCH) != batch_id)
         fresh = candidates.join(done.select("app_id", "task_id"), ["app_id", "task_id"], "left_anti")
         write_batch(fresh, table_path, batch_id, ["app_id"])
 
@@ -159,11 +158,6 @@ def live_skew_alerts(
     kinds = _schemas(spark)
     store = EventStore(spark, store_root)
     stage_key = ["log_path", "stage_id", "stage_attempt"]
-    alert_schema = StructType.fromJson({"type": "struct", "fields": [
-        {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
-            ("app_id", "string"), ("stage_id", "integer"), ("stage_attempt", "integer"), ("tasks", "long"),
-            ("time_max_over_median", "double"), ("bytes_max_over_median", "double"),
-            ("hot_partition", "integer"), ("hot_share", "double"), (BATCH, "long")]]})
 
     def update(lines: DataFrame, batch_id: int) -> None:
         store.persist(lines, batch_id)
@@ -185,7 +179,7 @@ def live_skew_alerts(
         complete = (ends.groupBy(*stage_key).agg(F.max("num_tasks").alias("_n"))
                     .join(covered, stage_key).where(F.col("_done") >= F.col("_n")).select(*stage_key))
         judged = detect_skew(tasks.join(complete, stage_key, "left_semi").select(*TASK_COLUMNS))
-        earlier = read_store(spark, alerts_path, alert_schema).where(F.col(BATCH) != batch_id)
+        earlier = read_store(spark, alerts_path, ALERT_SCHEMA).where(F.col(BATCH) != batch_id)
         alerts = (judged.where("skewed").select(*ALERT_COLUMNS)
                   .join(earlier.select("app_id", "stage_id", "stage_attempt"),
                         ["app_id", "stage_id", "stage_attempt"], "left_anti"))
@@ -196,4 +190,5 @@ def live_skew_alerts(
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    return spark.read.parquet(alerts_path).select(*ALERT_COLUMNS)
+    """The alerts so far; an empty table if there never was one."""
+    return read_store(spark, alerts_path, ALERT_SCHEMA).select(*ALERT_COLUMNS)

@@ -23,7 +23,9 @@ def read_store(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All batches of a store, or an empty table of ``schema`` if nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

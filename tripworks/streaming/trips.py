@@ -15,10 +15,9 @@ from pyspark.sql.types import StructType
 
 from tripworks.operators.dedupe import dedupe_by_key
 from tripworks.operators.schema import union_by_name
-from tripworks.plans.ingest import months_touched, replace_months, warn_months_left_empty
-from tripworks.plans.routes import DEDUPE_KEYS, ROUTE_MONTH, STATS_COLUMNS, SURVIVOR_ORDER, route_keys_not_null
+from tripworks.plans.ingest import months_touched, replace_months, replace_route_stats
+from tripworks.plans.routes import DEDUPE_KEYS, SURVIVOR_ORDER, route_keys_not_null
 from tripworks.plans.trips import PERIOD_COLUMNS, conform_trips
-from tripworks.sources.sinks import write_table_partitioned
 from tripworks.streaming.stores import BATCH, read_store, with_batch, write_batch
 
 
@@ -107,17 +106,8 @@ def route_stats_stream(
         pool = seen.where(F.col(PICKUP_MONTH).isin(reach))
         groups = pool.join(group_keys, [pool[k].eqNullSafe(group_keys[k]) for k in DEDUPE_KEYS], "left_semi")
         survivors = dedupe_by_key(groups.select(*narrow_cols), DEDUPE_KEYS, SURVIVOR_ORDER)
-        fresh = survivors.where(period.isin(codes)).groupBy(*ROUTE_MONTH).agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.sum("total_amount").alias("revenue"),
-            F.avg("trip_distance").alias("average_distance"))
-        write_table_partitioned(fresh.select(*STATS_COLUMNS), stats_path, PERIOD_COLUMNS, dynamic=True)
-        warn_months_left_empty(spark.createDataFrame(affected, "pickup_year int, pickup_month int"), fresh)
+        replace_route_stats(stats_path, survivors, affected)
 
     return (trip_file_stream(spark, landing, files_per_batch).writeStream
             .foreachBatch(update).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
-
-
-def read_route_stats_table(spark: SparkSession, stats_path: str) -> DataFrame:
-    return spark.read.parquet(stats_path).select(*STATS_COLUMNS)
