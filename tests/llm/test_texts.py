@@ -92,7 +92,8 @@ def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
 
     rng = np.random.default_rng(9)
-    texts = {0: None, 1: "", 2: "It's  a\ttest,\nÉté ΑΣ   é 　x <|endoftext|> 3.14", 3: sentence(rng, 5000), 4: "x" * 20_000}
+    texts = {0: None, 1: "", 2: "It's  a\ttest,\nÉté ΑΣ   é 　x <|endoftext|> 3.14", 3: sentence(rng, 5000), 4: "x" * 20_000,
+             5: "ΑΣ.Β ~ a~ b~~ ~", 6: "It's. I'M, X.5 e\u0301. A.\u0301 ... É.Éa:b,, x.'s <|endoftext|>."}
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
     found = packing.packed(documents(spark, texts), packing.default_tokenizer()).collect()
     for i, text in texts.items():

@@ -5,8 +5,8 @@ that many tokens, longest first. Every piece is a sequence of its own, so no seq
 and none needs padding. Pieces of equal length form a bucket, from which batches of equal shape are
 drawn (Pouransari et al., "Dataset Decomposition", 2024).
 
-Texts are tokenised word by word: the tokenizer never joins text across white space, so a worker keeps
-the ids of words it has met and calls the tokenizer for new ones only.
+Texts are tokenised by distinct word, which needs a tokenizer that never joins text across white space.
+A worker keeps the ids of words it has met and calls the tokenizer for new ones only, many at a time.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripworks.llm.tables import read
@@ -24,26 +25,73 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 500_000
+LONGEST_CACHED_WORD = 64
+WORDS_A_CALL = 512
+#: Stands between words that are tokenised together; a rare word of one token.
+SEPARATOR = "~"
+#: Texts are tokenised together up to about this size, which bounds a worker's arrays.
+BATCH_BYTES = 1 << 23
 
 
 class WordIds(dict):
-    """Little-endian 32-bit token ids by word; forgets all words when it is full."""
+    """Little-endian 32-bit token ids by word; forgets all words when it is full and never keeps long ones."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
+        self.separator = self._ids(SEPARATOR)
+        same = lambda a, b: np.array_equal(self._ids(a), self._ids(b))
+        self.ignores_case, self.parts_marks = same("Word", "word"), same("word.", "word .")
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _new(self, words: list[str]) -> list[bytes]:
+        """Ids per word, from one call for all words, as a call costs more than a word."""
+        if len(self.separator) == 1:
+            ids = self._ids(f" {SEPARATOR} ".join(words))
+            ends = (4 * np.flatnonzero(ids == self.separator[0])).tolist()
+            if len(ends) == len(words) - 1:
+                ids = ids.tobytes()
+                return [ids[start:end] for start, end in zip([0, *(end + 4 for end in ends)], [*ends, len(ids)])]
+        # A word holds the separator itself.
+        return [self._ids(word).tobytes() for word in words]
+
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of each of ``words``, which are distinct."""
+        missing = [word for word in words if word not in self]
+        groups = (missing[i:i + WORDS_A_CALL] for i in range(0, len(missing), WORDS_A_CALL))
+        new = {word: ids for group in groups for word, ids in zip(group, self._new(group))}
+        found = [new[word] if word in new else self[word] for word in words]
+        if len(self) + len(new) > CACHED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        self.update((word, ids) for word, ids in new.items() if len(word) <= LONGEST_CACHED_WORD)
         return found
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts on end, each text closed by the end id; number of ids per text).
+
+        Each distinct word is looked up once, and array operations put its ids wherever it occurs.
+        """
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        # Fewer distinct words remain without capitals and closing marks, where the tokenizer treats them alike.
+        if self.ignores_case:
+            texts = pc.ascii_lower(texts)
+        if self.parts_marks:
+            texts = pc.replace_substring_regex(texts, r"(\pL)([.,;:!?])", r"\1 \2")
+        split = pc.split_pattern(texts, " ")
+        coded = split.flatten().dictionary_encode()
+        known = self.look_up(coded.dictionary.to_pylist())
+        table = np.frombuffer(b"".join(known), "<u4")
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        codes = coded.indices.to_numpy()
+        lengths = sizes[codes]
+        ends = np.cumsum(lengths)
+        ids = table[np.arange(lengths.sum()) + np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - lengths), lengths)]
+        text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy()) - 1]
+        return np.insert(ids, text_ends, END_OF_DOCUMENT), np.diff(text_ends, prepend=0) + 1
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
@@ -52,25 +100,29 @@ def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
     return [longest] * (tokens // longest) + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
+def _by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``batch`` with about ``BATCH_BYTES`` of text each; a longer text comes whole."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_BYTES)) + 1
+    for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def _cutter(tokenizer_json: str, longest: int):
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("tokens", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(tokenizer_json), np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        for batch in batches:
-            rows, size = [], 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = words.encode(text.as_py() or "") + end
+        words = WordIds(tokenizer_json)
+        for batch in (part for whole in batches for part in _by_size(whole)):
+            ids, sizes = words.encode(batch.column(1))
+            ids, at, rows = ids.astype("<u4").tobytes(), 0, []
+            for doc_id, size in zip(batch.column(0).to_pylist(), sizes.tolist()):
                 start = 0
-                for length in piece_lengths(len(ids) // 4, longest):
-                    rows.append((doc_id, start, length, len(ids) // 4, ids[4 * start:4 * (start + length)]))
-                    start += length
-                size += len(ids)
-                if size > 1 << 23:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
-                    rows, size = [], 0
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+                for length in piece_lengths(size, longest):
+                    rows.append((doc_id, start, length, size, ids[at:at + 4 * length]))
+                    start, at = start + length, at + 4 * length
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
     return cut
 
 
