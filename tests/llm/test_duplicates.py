@@ -42,6 +42,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("block", [16, 512])
+def test_copies_that_only_resemble_their_original(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = np.random.default_rng(5)
+    original = sentence(rng, 200).split()
+    texts = {100: " ".join(original)}
+    for copy in [*range(100), *range(101, 200)]:
+        changed = list(original)
+        for at in rng.choice(49, 4, replace=False):
+            changed[4 * at + 2] = f"changed{copy}"
+        texts[copy] = " ".join(changed)
+    expected = linked(texts, 4, 80)
+    assert set(expected.values()) == {0}
+    found = near_duplicates.near_duplicates(documents(spark, texts), 4, 80).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
+
+
 def test_near_duplicates_of_odd_rows(spark):
     text = "a b c d e f g h"
     rows = documents(spark, [(7, text), (7, text), (None, text), (3, text), (7, "x y z v w u"), (9, "x y z v w u"), (8, None)])

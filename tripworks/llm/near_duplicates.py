@@ -6,21 +6,26 @@
    Similarities using Odd Sketches", 2014): a bitmap in which each sample flips one bit. The
    population count of two bitmaps' XOR estimates a high similarity closely.
 2. Documents with equal sets form a class, and one of them stands for it from then on.
-3. In each band's bucket every document is paired with four members (the smallest and largest id,
-   and the smallest and largest of a hash that differs by band), never with all of them, so pairs
-   grow with the rows. Two documents at the required similarity meet in 13 of 40 buckets on average
-   and miss each other in all with a chance of about one in ten million.
+3. In each band's bucket every document is first paired with four members (the smallest and largest
+   id, and the smallest and largest of a hash that differs by band). Two documents at the required
+   similarity meet in 13 of 40 buckets on average and miss each other in all with a chance of about
+   one in ten million.
 4. Pairs whose sketches put them well below the required similarity are dropped. The rest are
    compared on their full shingle sets: first one pair for each document, then all others that could
-   still join two groups.
+   still join two groups. This joins most of a large group at a cost that grows with its rows.
+5. Larger buckets may hold further pairs. All their members that are still in different groups are
+   compared by sketch, block against block. Documents that look alike form clusters, and within a
+   cluster all members of different groups are compared on their full sets, again block against block.
+   Only the groups that result leave a task, never the pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
@@ -35,6 +40,10 @@ BANDS = 40
 SKETCH_BITS = 512
 #: Sketch estimates are off by 0.03 at one standard deviation near the required similarity.
 SKETCH_MARGIN = 0.13
+#: Buckets of up to three documents have no pair without the smallest or largest id.
+PAIRED = 3
+#: Documents on either side of a comparison of blocks.
+BLOCK = 512
 
 _SAMPLES = BANDS * BAND_ROWS
 _RNG = np.random.default_rng(1409)
@@ -108,14 +117,19 @@ def _estimate(a: str, b: str) -> Column:
     return 1 + SKETCH_BITS / (4 * _SAMPLES) * F.log(1 - share)
 
 
-def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b, estimate) of class representatives that share a bucket and look similar enough."""
+def _hubs(classes: DataFrame) -> DataFrame:
+    """(bucket, n, hubs) of the buckets that several class representatives share."""
     rows = classes.select("doc_id", F.explode("bands").alias("bucket"))
     order = F.struct(F.xxhash64("doc_id", "bucket"), "doc_id")
-    hubs = (rows.groupBy("bucket")
+    return (rows.groupBy("bucket")
             .agg(F.count("*").alias("n"), F.min("doc_id").alias("h1"), F.max("doc_id").alias("h2"),
                  F.min(order)["doc_id"].alias("h3"), F.max(order)["doc_id"].alias("h4"))
-            .where("n > 1").select("bucket", F.array_distinct(F.array("h1", "h2", "h3", "h4")).alias("hubs")))
+            .where("n > 1").select("bucket", "n", F.array_distinct(F.array("h1", "h2", "h3", "h4")).alias("hubs")))
+
+
+def _candidates(classes: DataFrame, hubs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b, estimate) of class representatives and their buckets' hubs that look similar enough."""
+    rows = classes.select("doc_id", F.explode("bands").alias("bucket"))
     pairs = (rows.join(hubs, "bucket").select("doc_id", F.explode("hubs").alias("hub")).where("doc_id != hub")
              .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct())
     sketches = classes.select("doc_id", "sketch")
@@ -124,17 +138,19 @@ def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
             .where(F.col("estimate") >= similarity - SKETCH_MARGIN))
 
 
-def _comparer(size: int, percent: int):
-    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
-        for _, data, offsets in textscan.text_slices(texts):
-            words, at = textscan.word_hashes(data, offsets, textscan.LOWER_CODES)
-            shingles, at = textscan.shingle_hashes(words, at, size)
-            yield from (np.unique(shingles[i:j]) for i, j in zip(at[:-1], at[1:]))
+def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text, in order."""
+    for _, data, offsets in textscan.text_slices(texts):
+        words, at = textscan.word_hashes(data, offsets, textscan.LOWER_CODES)
+        shingles, at = textscan.shingle_hashes(words, at, size)
+        yield from (np.unique(shingles[i:j]) for i, j in zip(at[:-1], at[1:]))
+
 
+def _comparer(size: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = []
-            for a, b in zip(sets(batch.column(2)), sets(batch.column(3))):
+            for a, b in zip(_sets(batch.column(2), size), _sets(batch.column(3), size)):
                 shared = len(a) + len(b) - len(np.union1d(a, b))
                 alike.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
@@ -150,6 +166,89 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             .mapInArrow(_comparer(size, percent), "a long, b long"))
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` (key, doc_id, group, ...) dealt to parts (key, i, j), with a column ``probe``.
+
+    Any two rows of a key that are in different groups meet in a part, one of them as a probe. Rows of the key's
+    largest group are no probes, so what a key costs grows with its rows times those outside that group.
+    """
+    groups = rows.groupBy("key", "group").agg(F.count("*").alias("n"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    keys = stored(groups.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main"))
+                  .where("n > main.n").select("key", F.col("main.group").alias("main"), blocks(F.col("n")).alias("across"),
+                                              blocks(F.col("n") - F.col("main.n")).alias("down")), "keys")
+    known = rows.join(bounded(keys), "key")
+    place = lambda n: F.pmod(F.xxhash64("doc_id", "key"), F.col(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    members = known.select(*rows.columns, place("across").alias("i"), each("down").alias("j"), F.lit(False).alias("probe"))
+    probes = known.where("group != main").select(*rows.columns, each("across").alias("i"), place("down").alias("j"), F.lit(True).alias("probe"))
+    return members.unionAll(probes)
+
+
+def _joined(part: pa.Table, alike: Callable[[pa.Array, pa.Array], np.ndarray]) -> pa.Table:
+    """Links (u, v) that connect what ``alike`` connects between a part's probes and its members of other groups."""
+    probe = part.column("probe").combine_chunks()
+    probes, members = part.filter(probe).combine_chunks(), part.filter(pc.invert(probe)).combine_chunks()
+    column = lambda table, name: table.column(name).to_numpy()
+    (a, b), none = (column(t, "doc_id") for t in (probes, members)), np.iinfo(np.int64).max
+    linked = np.zeros((len(a), len(b)), bool)
+    if len(a) and len(b):
+        linked = alike(probes.column("value"), members.column("value"))
+        linked &= column(probes, "group")[:, None] != column(members, "group")
+    if not linked.any():
+        return pa.table({"u": pa.array([], pa.int64()), "v": pa.array([], pa.int64())})
+    least, before = a, None
+    while before is None or (least != before).any():
+        before = least
+        reached = np.where(linked, least[:, None], none).min(axis=0)
+        least = np.minimum(least, np.where(linked, reached, none).min(axis=1))
+    rows, columns = linked.any(axis=1), linked.any(axis=0)
+    return pa.table({"u": np.concatenate([a[rows], b[columns]]), "v": np.concatenate([least[rows], reached[columns]])})
+
+
+def _sketches_alike(similarity: float):
+    """Whether sketches suggest at least ``similarity``, for all pairs of two columns."""
+    most = SKETCH_BITS / 2 * (1 - np.exp((similarity - 1) * 4 * _SAMPLES / SKETCH_BITS))
+
+    def alike(a: pa.ChunkedArray, b: pa.ChunkedArray) -> np.ndarray:
+        x, y = (pc.list_flatten(v).to_numpy().reshape(len(v), -1).view(np.uint64) for v in (a, b))
+        return sum(np.bitwise_count(x[:, k, None] ^ y[:, k]).astype(np.uint16) for k in range(x.shape[1])) <= most
+    return alike
+
+
+def _sets_alike(size: int, percent: int):
+    """Whether full shingle sets are similar enough, for all pairs of two columns of texts."""
+    def alike(a: pa.ChunkedArray, b: pa.ChunkedArray) -> np.ndarray:
+        members = list(_sets(b.combine_chunks(), size))
+        sizes = np.array([len(s) for s in members])
+        known, codes = np.unique(np.concatenate(members), return_inverse=True)
+        ends, out = np.cumsum(sizes), []
+        for probe in _sets(a.combine_chunks(), size):
+            at = np.minimum(np.searchsorted(known, probe), len(known) - 1)
+            held = np.zeros(len(known), np.int64)
+            held[at[known[at] == probe]] = 1
+            hits = np.concatenate([[0], np.cumsum(held[codes])])
+            shared = hits[ends] - hits[ends - sizes]
+            out.append((shared > 0) & (100 * shared >= percent * (len(probe) + sizes - shared)))
+        return np.array(out)
+    return alike
+
+
+def _remaining_links(classes: DataFrame, crowded: DataFrame, groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (u, v) that join all groups with similar members in the same ``crowded`` bucket."""
+    of = groups.toDF("doc_id", "group")
+    group = F.coalesce("group", "doc_id").alias("group")
+    rows = classes.select("doc_id", F.col("sketch").alias("value"), F.explode("bands").alias("key")).join(bounded(crowded), "key")
+    rows = stored(rows.join(of, "doc_id", "left").select("key", "doc_id", group, "value"), "crowded-rows")
+    looks = _sketches_alike(percent / 100 - SKETCH_MARGIN)
+    near = stored(_dealt(rows).groupBy("key", "i", "j").applyInArrow(lambda part: _joined(part, looks), "u long, v long"), "alike")
+    clusters = stored(connected_components(near).toDF("doc_id", "key"), "clusters")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("value")).where("value is not null")
+    rows = texts.join(bounded(clusters), "doc_id").join(of, "doc_id", "left").select("key", "doc_id", group, "value")
+    same = _sets_alike(size, percent)
+    return _dealt(stored(rows, "cluster-texts")).groupBy("key", "i", "j").applyInArrow(lambda part: _joined(part, same), "u long, v long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     similarity_percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) per row of ``docs`` (doc_id, text).
@@ -167,7 +266,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     copies = stored(known.select("doc_id", "set_a", "set_b").join(heads, ["set_a", "set_b"]).where("doc_id != head"), "copies")
     classes = known.join(bounded(copies), ["doc_id", "set_a", "set_b"], "left_anti")
     links = copies.select(F.col("doc_id").alias("u"), F.col("head").alias("v"))
-    pairs = stored(_candidates(classes, similarity_percent / 100), "candidates")
+    hubs = stored(_hubs(classes), "hubs")
+    pairs = stored(_candidates(classes, hubs, similarity_percent / 100), "candidates")
     turn = Window.partitionBy("a").orderBy(F.col("estimate") < (1 + similarity_percent / 100) / 2, "b")
     ranked = stored(pairs.withColumn("turn", F.row_number().over(turn)), "ranked")
     found = stored(_confirmed(ranked.where("turn = 1"), docs, shingle_words, similarity_percent), "links")
@@ -178,6 +278,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     more = stored(_confirmed(open_pairs, docs, shingle_words, similarity_percent), "more-links")
     if not more.isEmpty():
         groups = connected_components(groups.toDF("u", "v").union(more))
+    crowded = stored(hubs.where(F.col("n") > PAIRED).select(F.col("bucket").alias("key")), "crowded")
+    if not crowded.isEmpty():
+        rest = stored(_remaining_links(classes, crowded, groups, docs, shingle_words, similarity_percent), "remaining-links")
+        if not rest.isEmpty():
+            groups = connected_components(groups.toDF("u", "v").union(rest))
     groups = groups.toDF("doc_id", "component")
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
