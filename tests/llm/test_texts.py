@@ -6,10 +6,11 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tests.llm.frames import documents, sentence
 
-from tripworks.llm import decontamination, packing, personal_data, quality, toxicity
+from tripworks.llm import decontamination, packing, personal_data, quality, textscan, toxicity
 
 
 def prose(rng, words: int) -> str:
@@ -79,6 +80,26 @@ def test_benchmark_passages_are_found(spark):
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == decontamination.leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_edited_benchmark_passages_are_found():
+    rng = np.random.default_rng(4)
+    items = [sentence(rng, int(rng.integers(50, 60))).split() for _ in range(90)]
+    texts = []
+    for i, words in enumerate(items):
+        at = int(rng.integers(len(words)))
+        edited = words[:at] + [["changed"], ["added", words[at]], []][i % 3] + words[at + 1:]
+        texts.append(" ".join([*sentence(rng, i % 7).split(), *edited, *sentence(rng, 20).split()]))
+    index = decontamination.Benchmark(list(range(90)), [" ".join(words) for words in items])
+    (_, data, offsets), = textscan.text_slices(pa.array(texts))
+    words, offsets = decontamination._words(data, offsets)
+    best = {}
+    for i, item in enumerate(items):
+        passages = range(offsets[i] - len(item) + 1, offsets[i + 1])
+        best[i, i] = max(index.similarity(i, words[max(at, offsets[i]):min(at + len(item), offsets[i + 1])]) for at in passages)
+    expected = {k: alike for k, alike in best.items() if alike >= decontamination.SIMILARITY}
+    assert len(expected) > 80
+    assert {k: alike for k, (alike, _) in index.leaks(words, offsets).items()} == pytest.approx(expected)
+
+
 def test_near_fingerprints_are_all_found():
     rng = np.random.default_rng(2)
     index = decontamination._Index(12, {0: rng.integers(1, 2**63, 40, dtype=np.uint64)})

@@ -9,13 +9,17 @@ al., "Fast Exact Search in Hamming Space with Multi-Index Hashing", 2014). Where
 item-sized passage around it is compared with the item on its word shingles, weighed by how rare they are
 among the items.
 
+Fingerprints of edited passages can differ in more bits. Every item therefore has anchors: shingles that weigh
+so much together that no passage without any of them is similar enough. All item-sized passages around an
+anchor are compared too, unless the item's shingles in them weigh too little, so none is missed.
+
 The benchmark is held by every task, so its size is checked first; documents are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,14 +45,18 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return textscan.word_hashes(data, offsets, textscan.LOWER_CODES, textscan.IS_SPACE_OR_SIGN)
 
 
-def fingerprints(words: np.ndarray, size: int) -> np.ndarray:
-    """The SimHash of the ``size`` words from every ``STEP``-th word on; ``size`` is a multiple of ``STEP``."""
+def bit_sums(words: np.ndarray) -> np.ndarray:
+    """How often each of 64 bits is set in the words before every ``STEP``-th word."""
     groups = len(words) // STEP
-    if groups * STEP < size:
-        return np.zeros(0, np.uint64)
     ones = np.unpackbits(words[:groups * STEP].view(np.uint8)).reshape(groups, STEP, 64).sum(axis=1, dtype=np.int32)
-    sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(ones, axis=0, dtype=np.int32)])
+    return np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(ones, axis=0, dtype=np.int32)])
+
+
+def fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
+    """The SimHash of the ``size`` words from every ``STEP``-th word on, by ``bit_sums``; ``size`` is a multiple of ``STEP``."""
     run = size // STEP
+    if len(sums) <= run:
+        return np.zeros(0, np.uint64)
     return np.packbits(2 * (sums[run:] - sums[:-run]) > size, axis=1).view(np.uint64).ravel()
 
 
@@ -64,7 +72,7 @@ class _Index:
     """Items and the fingerprints of their runs of one size, found by blocks of equal bits."""
 
     def __init__(self, size: int, items: dict[int, np.ndarray]):
-        found = [(fingerprints(words[at:at + size], size)[0], number, at) for number, words in items.items() for at in range(len(words) - size + 1)]
+        found = [(fingerprints(bit_sums(words[at:at + size]), size)[0], number, at) for number, words in items.items() for at in range(len(words) - size + 1)]
         self.size = size
         self.prints = np.array([f for f, _, _ in found], np.uint64)
         self.item, self.offset = (np.array([x[k] for x in found], np.int64) for k in (1, 2))
@@ -103,6 +111,10 @@ class Benchmark:
         held = Counter(s for shingles in self.shingles.values() for s in shingles)
         self.weight = {s: 1 + math.log(len(usable) / n) for s, n in held.items()}
         self.rare = 1 + math.log(max(1, len(usable)))
+        self.held = {n: {s: self.weight[s] for s in shingles} for n, shingles in self.shingles.items()}
+        self.least = {n: SIMILARITY * (1 - 1e-9) * sum(k * self.weight[s] for s, k in shingles.items()) for n, shingles in self.shingles.items()}
+        self.anchored = self._anchored()
+        self.anchors = np.array(sorted(self.anchored), np.uint64)
         sizes = sorted({run_size(len(w)) for w in usable.values()})
         self.indexes = [_Index(size, {n: w for n, w in usable.items() if run_size(len(w)) == size}) for size in sizes]
 
@@ -110,6 +122,37 @@ class Benchmark:
     def _shingles(words: np.ndarray) -> Counter:
         return Counter(textscan.shingle_hashes(words, np.array([0, len(words)]), SHINGLE_WORDS)[0].tolist())
 
+    def _anchored(self) -> dict[int, list[int]]:
+        """Each anchor's items. What an item has besides its anchors weighs less than a similar passage must share."""
+        anchored = defaultdict(list)
+        for item, shingles in self.shingles.items():
+            left = sum(k * self.weight[s] for s, k in shingles.items())
+            for shingle in sorted(shingles, key=lambda s: (-self.weight[s], s)):
+                if left < self.least[item]:
+                    break
+                anchored[shingle].append(item)
+                left -= shingles[shingle] * self.weight[shingle]
+        return anchored
+
+    def _around_anchors(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(row, item, first word) of all item-sized passages with an anchor and enough of the item's shingles."""
+        if not len(self.anchors):
+            return
+        shingles, at = textscan.shingle_hashes(words, offsets, SHINGLE_WORDS)
+        place = np.minimum(np.searchsorted(self.anchors, shingles), len(self.anchors) - 1)
+        hits = np.flatnonzero(self.anchors[place] == shingles)
+        found = defaultdict(set)
+        for hit, row in zip(hits.tolist(), (np.searchsorted(at, hits, "right") - 1).tolist()):
+            for item in self.anchored[int(shingles[hit])]:
+                found[row, item].update(range(hit - len(self.words[item]) + SHINGLE_WORDS, hit + 1))
+        for (row, item), starts in found.items():
+            firsts, run = np.array(sorted(starts)), len(self.words[item]) - SHINGLE_WORDS + 1
+            low, high = max(firsts[0], at[row]), min(firsts[-1] + run, at[row + 1])
+            sums = np.cumsum([0, *(self.held[item].get(s, 0) for s in shingles[low:high].tolist())])
+            weights = sums[np.clip(firsts + run, low, high) - low] - sums[np.clip(firsts, low, high) - low]
+            for first in firsts[weights >= self.least[item]].tolist():
+                yield row, item, first + int(offsets[row] - at[row])
+
     def similarity(self, item: int, words: np.ndarray) -> float:
         """Weighted Jaccard similarity of an item's shingles and a passage's, counting repeats."""
         a, b = self.shingles[item], self._shingles(words)
@@ -119,15 +162,18 @@ class Benchmark:
     def leaks(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
         """(row, item) to (similarity, first word) of the most similar passage, for rows of words."""
         found: dict[tuple[int, int], tuple[float, int]] = {}
+        passages = set(self._around_anchors(words, offsets))
+        sums = bit_sums(words)
         for index in self.indexes:
-            at, entries = index.near(fingerprints(words, index.size))
+            at, entries = index.near(fingerprints(sums, index.size))
             at = at * STEP
             rows = np.searchsorted(offsets, at, "right") - 1
-            for row, item, start in sorted({*zip(rows.tolist(), index.item[entries].tolist(), (at - index.offset[entries]).tolist())}):
-                first, last = max(start, offsets[row]), min(start + len(self.words[item]), offsets[row + 1])
-                alike = self.similarity(item, words[first:last]) if last > first else 0
-                if alike >= SIMILARITY and alike > found.get((row, item), (0, 0))[0]:
-                    found[row, item] = alike, int(first - offsets[row])
+            passages.update(zip(rows.tolist(), index.item[entries].tolist(), (at - index.offset[entries]).tolist()))
+        for row, item, start in sorted(passages):
+            first, last = max(start, offsets[row]), min(start + len(self.words[item]), offsets[row + 1])
+            alike = self.similarity(item, words[first:last]) if last > first else 0
+            if alike >= SIMILARITY and alike > found.get((row, item), (0, 0))[0]:
+                found[row, item] = alike, int(first - offsets[row])
         return found
 
 
