@@ -66,7 +66,8 @@ def test_near_duplicates_of_odd_rows(spark):
     assert found == [(-1, None, True), (3, 3, True), (7, 3, False), (7, 3, False), (7, 3, False), (8, 8, True), (9, 3, False)]
     left = near_duplicates.without_near_duplicates(rows)
     assert left.columns == rows.columns
-    assert sorted((r.doc_id or -1) for r in left.collect()) == [-1, 3, 8]
+    assert sorted(((r.doc_id or -1), r.text) for r in left.collect() if r.text) == [(-1, text), (3, text), (7, "x y z v w u")]
+    assert left.where("doc_id = 8").count() == 1
     assert near_duplicates.without_near_duplicates(rows.limit(0)).count() == 0
 
 

@@ -69,17 +69,27 @@ def test_benchmark_passages_are_found(spark):
     rng = np.random.default_rng(8)
     items = {i: sentence(rng, int(rng.integers(9, 70))) for i in range(40)}
     texts = {100 + i: f"{sentence(rng, i % 7)} {text.upper().replace(' ', ', ')} {sentence(rng, 30)}" for i, text in items.items()}
+    texts[192] = "before four words only here after"
     texts |= {i: sentence(rng, 200) for i in range(30)} | {30: None, 31: ""}
     half = items[5].split()
     texts[32] = " ".join(half[:len(half) // 2])
-    benchmark = spark.createDataFrame([*items.items(), (90, None), (91, "too short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*items.items(), (90, None), (91, ""), (92, "Four words, only here")], "item_id long, text string")
     docs = documents(spark, texts)
-    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()} == {(100 + i, i) for i in items}
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()} == {(100 + i, i) for i in [*items, 92]}
     left = decontamination.without_leaks(docs, benchmark)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == set(range(33))
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == decontamination.leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_large_benchmarks_are_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PART_BYTES", 300)
+    rng = np.random.default_rng(9)
+    items = {i: sentence(rng, 12) for i in range(20)}
+    docs = documents(spark, {i: f"{sentence(rng, 5)} {text}" for i, text in items.items()} | {50: sentence(rng, 40)})
+    benchmark = spark.createDataFrame([*items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()} == {(i, i) for i in items}
+
+
 def test_edited_benchmark_passages_are_found():
     rng = np.random.default_rng(4)
     items = [sentence(rng, int(rng.integers(50, 60))).split() for _ in range(90)]

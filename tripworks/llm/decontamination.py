@@ -13,7 +13,8 @@ Fingerprints of edited passages can differ in more bits. Every item therefore ha
 so much together that no passage without any of them is similar enough. All item-sized passages around an
 anchor are compared too, unless the item's shingles in them weigh too little, so none is missed.
 
-The benchmark is held by every task, so its size is checked first; documents are never shuffled.
+The benchmark is held by every task, so its size is checked first and a large one is searched in parts, each of
+which weighs shingles by its own items. Documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -21,20 +22,22 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripworks.llm import textscan
-from tripworks.llm.tables import bounded, read, stored
+from tripworks.llm.tables import read, stored, text_key, without
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 STEP = 4
 RADIUS = 3
 LEAST_WORDS = 2 * STEP
-MAX_BENCHMARK_BYTES = 64 << 20
+#: Text of the benchmark that a task holds at once; a larger one is looked for in parts.
+PART_BYTES = 64 << 20
 
 _BLOCK_BITS = 64 // (RADIUS + 1)
 _BLOCKS = np.uint64(_BLOCK_BITS) * np.arange(RADIUS + 1, dtype=np.uint64)
@@ -60,6 +63,14 @@ def fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(2 * (sums[run:] - sums[:-run]) > size, axis=1).view(np.uint64).ravel()
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on."""
+    total = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for k in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[k:k + len(total)]
+    return total
+
+
 def run_size(item_words: int) -> int:
     """The multiple of ``STEP`` to compare runs of: about three quarters of an item, from a few sizes only."""
     size = STEP
@@ -106,6 +117,7 @@ class Benchmark:
         for _, data, offsets in textscan.text_slices(pa.array(texts, pa.string())):
             words, at = _words(data, offsets)
             self.words += [words[i:j].copy() for i, j in zip(at[:-1], at[1:])]
+        self.short = self._short()
         usable = {n: w for n, w in enumerate(self.words) if len(w) >= LEAST_WORDS}
         self.shingles = {n: self._shingles(w) for n, w in usable.items()}
         held = Counter(s for shingles in self.shingles.values() for s in shingles)
@@ -122,6 +134,27 @@ class Benchmark:
     def _shingles(words: np.ndarray) -> Counter:
         return Counter(textscan.shingle_hashes(words, np.array([0, len(words)]), SHINGLE_WORDS)[0].tolist())
 
+    def _short(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """By length, the hashes of items too short for a fingerprint, in order, and their numbers."""
+        short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in range(1, LEAST_WORDS):
+            items = [n for n, words in enumerate(self.words) if len(words) == size]
+            if items:
+                hashes = np.array([run_hashes(self.words[n], size)[0] for n in items], np.uint64)
+                order = np.argsort(hashes, kind="stable")
+                short[size] = hashes[order], np.array(items)[order]
+        return short
+
+    def _short_leaks(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(row, item, first word in the row) of all runs of words that are a short item."""
+        for size, (hashes, items) in self.short.items():
+            runs = run_hashes(words, size)
+            first, last = np.searchsorted(hashes, runs, "left"), np.searchsorted(hashes, runs, "right")
+            for at in np.flatnonzero(first < last).tolist():
+                row = int(np.searchsorted(offsets, at, "right")) - 1
+                if at + size <= offsets[row + 1]:
+                    yield from ((row, int(item), at - int(offsets[row])) for item in items[first[at]:last[at]])
+
     def _anchored(self) -> dict[int, list[int]]:
         """Each anchor's items. What an item has besides its anchors weighs less than a similar passage must share."""
         anchored = defaultdict(list)
@@ -174,22 +207,31 @@ class Benchmark:
             alike = self.similarity(item, words[first:last]) if last > first else 0
             if alike >= SIMILARITY and alike > found.get((row, item), (0, 0))[0]:
                 found[row, item] = alike, int(first - offsets[row])
+        for row, item, start in self._short_leaks(words, offsets):
+            found.setdefault((row, item), (1.0, start))
         return found
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, text_key, item_id, similarity, first_word) per document of ``docs`` and item of ``benchmark`` in it.
 
-    Null texts are empty and match nothing; items under ``LEAST_WORDS`` words are too short to tell a leak and
-    are left out. Repeated rows give repeated results. text_key is a hash of the document's text.
+    Items under ``LEAST_WORDS`` words only match exactly, word for word; null texts and texts without words match
+    nothing. Repeated rows give repeated results. text_key is a hash of the document's text.
     """
     items = benchmark.select("item_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text, more than the {MAX_BENCHMARK_BYTES} a task may hold; pass it in parts")
+    parts = -(-size // PART_BYTES)
+    if parts > 1:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+        return reduce(DataFrame.unionAll, (stored(_leaks_of_part(docs, items.where(part == i)), "leaks-of-part") for i in range(parts)))
+    return _leaks_of_part(docs, items)
+
+
+def _leaks_of_part(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``leaks`` for ``items`` that a task can hold."""
     known = sorted(((r["item_id"], r["text"]) for r in items.collect()), key=repr)
     item_ids, texts = [k for k, _ in known], [t for _, t in known]
-    ids = {f.name: f.dataType.simpleString() for f in [docs.schema["doc_id"], benchmark.schema["item_id"]]}
+    ids = {f.name: f.dataType.simpleString() for f in [docs.schema["doc_id"], items.schema["item_id"]]}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = Benchmark(item_ids, texts)
@@ -206,15 +248,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                                  names=["doc_id", "text_key", "item_id", "similarity", "first_word"])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text")).mapInArrow(
+    return docs.select("doc_id", text_key().alias("text_key"), text.alias("text")).mapInArrow(
         search, f"doc_id {ids['doc_id']}, text_key long, item_id {ids['item_id']}, similarity double, first_word long")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    key = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    found = stored(leaks(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "leaks")
-    return docs.join(bounded(found), F.col("doc_id").eqNullSafe(F.col("_id")) & (key == F.col("_key")), "left_anti")
+    return without(docs, leaks(docs, benchmark), "leaks")
 
 
 def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 
 from tripworks.llm import textscan
 from tripworks.llm.components import connected_components
-from tripworks.llm.tables import bounded, read, stored
+from tripworks.llm.tables import bounded, read, stored, text_key, without
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -293,20 +293,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document left of each group of near duplicates, with all its columns.
 
-    The one with the smallest doc_id stays. Of rows that repeat a doc_id one stays, the first by text. Rows
-    without doc_id stay.
+    The one with the smallest doc_id stays, and of rows that repeat both doc_id and text only one. Rows of one
+    doc_id with different texts are different documents. Rows without doc_id stay.
     """
-    found = near_duplicates(docs)
-    known = found.where("doc_id is not null")
-    dropped = stored(known.where("not kept").select(F.col("doc_id").alias("_id")).distinct(), "dropped")
-    left = docs.join(bounded(dropped), F.col("doc_id") == F.col("_id"), "left_anti")
-    repeated = stored(known.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id")), "repeated")
+    keys = docs.where("doc_id is not null").select(F.xxhash64("doc_id", text_key()).alias("key"), "doc_id", text_key().alias("text_key"), "text")
+    rows = stored(keys.drop("text").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.count("*").alias("n")), "documents")
+    groups = near_duplicates(keys.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), F.col("component_id").alias("group")).distinct()
+    grouped = stored(rows.join(groups, "key"), "grouped")
+    # Groups of one row need no choice, and most rows are in one.
+    first = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "key")).alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    left = without(docs, grouped.join(bounded(stored(first, "groups")), "group").where("key != first.key"), "dropped")
+    repeated = stored(rows.where("n > 1").select("doc_id", "text_key"), "repeated")
     if repeated.isEmpty():
         return left
-    again = F.col("doc_id") == F.col("_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    once = left.join(bounded(repeated), again, "left_semi").withColumn("_place", place).where("_place = 1").drop("_place")
-    return left.join(bounded(repeated), again, "left_anti").unionAll(once)
+    # A row of its own number stays of each repeated one.
+    same = ["doc_id", "text_key"]
+    held = left.select(F.struct("*").alias("row"), "doc_id", text_key().alias("text_key"))
+    once = held.join(bounded(repeated), same, "left_semi").groupBy(same).agg(F.first("row").alias("row"))
+    return held.join(bounded(repeated), same, "left_anti").select("row.*").unionAll(once.select("row.*"))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ WORDS_A_CALL = 512
 #: Stands between words that are tokenised together; a rare word of one token.
 SEPARATOR = "~"
 #: Texts are tokenised together up to about this size, which bounds a worker's arrays.
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 20
 
 
 class WordIds(dict):
@@ -85,11 +86,15 @@ class WordIds(dict):
         coded = split.flatten().dictionary_encode()
         known = self.look_up(coded.dictionary.to_pylist())
         table = np.frombuffer(b"".join(known), "<u4")
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        # One slice has far fewer than 2 ** 31 ids, unless it is a single text of gigabytes.
+        kind = np.int32 if pc.sum(pc.binary_length(texts)).as_py() < 1 << 28 else np.int64
+        sizes = np.fromiter(map(len, known), kind, len(known)) // 4
         codes = coded.indices.to_numpy()
         lengths = sizes[codes]
-        ends = np.cumsum(lengths)
-        ids = table[np.arange(lengths.sum()) + np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - lengths), lengths)]
+        ends = np.cumsum(lengths, dtype=kind)
+        at = np.repeat((np.cumsum(sizes, dtype=kind) - sizes)[codes] - (ends - lengths), lengths)
+        at += np.arange(len(at), dtype=kind)
+        ids = table[at]
         text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy()) - 1]
         return np.insert(ids, text_ends, END_OF_DOCUMENT), np.diff(text_ends, prepend=0) + 1
 
@@ -110,19 +115,22 @@ def _by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _cutter(tokenizer_json: str, longest: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("tokens", pa.binary())])
+    names = ["doc_id", "start", "length", "doc_tokens", "tokens"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(tokenizer_json)
         for batch in (part for whole in batches for part in _by_size(whole)):
             ids, sizes = words.encode(batch.column(1))
-            ids, at, rows = ids.astype("<u4").tobytes(), 0, []
-            for doc_id, size in zip(batch.column(0).to_pylist(), sizes.tolist()):
-                start = 0
-                for length in piece_lengths(size, longest):
-                    rows.append((doc_id, start, length, size, ids[at:at + 4 * length]))
-                    start, at = start + length, at + 4 * length
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+            pieces = [piece_lengths(size, longest) for size in sizes.tolist()]
+            counts, lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)), np.fromiter(chain.from_iterable(pieces), np.int64)
+            ends = np.cumsum(lengths)
+            starts = ends - lengths - np.repeat(np.cumsum(sizes) - sizes, counts)
+            # The pieces follow each other as the ids do, so they share the ids' memory.
+            offsets = pa.py_buffer(np.concatenate([[0], 4 * ends]).astype(np.int64))
+            tokens = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, offsets, pa.py_buffer(ids.astype("<u4", copy=False))])
+            docs = batch.column(0).take(pa.array(np.repeat(np.arange(len(pieces)), counts)))
+            columns = [docs, pa.array(starts), pa.array(lengths), pa.array(np.repeat(sizes, counts)), tokens.cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names)
     return cut
 
 

@@ -171,10 +171,13 @@ def redacted(docs: DataFrame) -> DataFrame:
         return F.struct(F.concat(state["out"], label).alias("out"), F.greatest(state["at"], x["end"]).alias("at"))
 
     rest = lambda state: F.concat(state["out"], F.substring(text, state["at"].cast("int") + 1, F.char_length(text)))
-    changed = marked(docs).withColumn("text", F.when(F.size("_spans") > 0, F.aggregate(ordered, start, replace, rest)).otherwise(text))
+    # The table's own columns wait in one of their own, so that none can clash with the spans'.
+    found = marked(docs.select(F.struct("*").alias("document"), "text"))
+    changed = found.withColumn("text", F.when(F.size("_spans") > 0, F.aggregate(ordered, start, replace, rest)).otherwise(text))
+    document = F.col("document").withField("text", text)
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.size("_spans") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-    return changed.select(*(F.col(f"`{c}`") for c in docs.columns))
+        document = document.withField("n_chars", F.when(F.size("_spans") > 0, F.char_length("text").cast("long")).otherwise(F.col("document.n_chars")))
+    return changed.select(document.alias("document")).select("document.*")
 
 
 def _listed(spans: Column) -> Column:

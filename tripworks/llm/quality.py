@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tripworks.llm.tables import bounded, read, stored
+from tripworks.llm.tables import read, stored, without
 from tripworks.llm.voting import estimated_accuracies, posterior
 
 MIN_WORDS = 50
@@ -95,9 +95,7 @@ def judged(docs: DataFrame) -> DataFrame:
 
 def without_poor_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is judged good, with all their columns."""
-    key = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    poor = stored(judged(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "poor")
-    return docs.join(bounded(poor), F.col("doc_id").eqNullSafe(F.col("_id")) & (key == F.col("_key")), "left_anti")
+    return without(docs, judged(docs).where("not kept"), "poor")
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
