@@ -112,7 +112,10 @@ def detect_skew(tasks: DataFrame) -> DataFrame:
 
 
 def classify_task_shape(tasks: DataFrame) -> DataFrame:
-    """``long_tail`` (as ``skew`` or ``straggler``), ``pressure`` or ``balanced`` per stage attempt."""
+    """``long_tail`` (as ``skew`` or ``straggler``), ``pressure`` or ``balanced`` per stage attempt.
+
+    A slow task that read nothing is a straggler.
+    """
     s = stage_task_stats(tasks)
     long_tail = _tail_ratio(F.col("max_ms"), F.col("median_ms"), F.col("mean_ms")) >= SKEW_RATIO
     pressure = ((F.col("spill_tasks") * 2 >= F.col("tasks"))
@@ -122,7 +125,7 @@ def classify_task_shape(tasks: DataFrame) -> DataFrame:
     shape = (F.when(F.coalesce(long_tail, F.lit(False)), "long_tail")
              .when(pressure, "pressure").otherwise("balanced"))
     tail = F.when(shape == "long_tail",
-                  F.when(F.col("slowest_bytes") >= SKEW_RATIO * typical_bytes, "skew").otherwise("straggler"))
+                  F.when((F.col("slowest_bytes") > 0) & (F.col("slowest_bytes") >= SKEW_RATIO * typical_bytes), "skew").otherwise("straggler"))
     return s.select(*STAGE_KEY, shape.alias("shape"), tail.alias("tail"))
 
 
@@ -420,7 +423,7 @@ def run_regressions(summary: DataFrame, n: int = 3, factor: float = 2.0) -> Data
         "app_id", "app_name", "start_ms", "duration_ms", "baseline_ms",
         safe_ratio("duration_ms", "baseline_ms").alias("slowdown"), "input_bytes",
         safe_ratio("input_bytes", "_base_input").alias("input_change"),
-        (F.col("duration_ms") / F.col("baseline_ms") >= factor).alias("regressed"))
+        (safe_ratio("duration_ms", "baseline_ms") >= factor).alias("regressed"))
 
 
 def monthly_run_trend(summary: DataFrame) -> DataFrame:
@@ -435,12 +438,15 @@ def monthly_run_trend(summary: DataFrame) -> DataFrame:
         F.sum(F.col("memory_spill_bytes") + F.col("disk_spill_bytes")).cast("long").alias("total_spill_bytes"))
 
 
+PAIR = ["app_name", "before", "after"]
+
+
 def compare_runs(stages: DataFrame, jobs: DataFrame, tasks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Stage-by-stage change between the ``before`` and ``after`` application of each pair.
+    """Stage-by-stage change between the ``before`` and ``after`` application of each of ``pairs`` (app_name, before, after).
 
     Stage ids differ between runs, so stages match on (job description, position), the
     position ordering the completed stages (last attempt) of the run's jobs with that
-    description by (job_id, stage_id).
+    description by (job_id, stage_id). Jobs without a description match each other.
     """
     last = Window.partitionBy("app_id", "stage_id").orderBy(F.col("stage_attempt").desc())
     final = stages.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1)
@@ -458,15 +464,18 @@ def compare_runs(stages: DataFrame, jobs: DataFrame, tasks: DataFrame, pairs: Da
         F.col("shuffle_read_per_task").alias("shuffle_per_task"), "max_over_median")
 
     def one(role: str) -> DataFrame:
-        picked = side.join(pairs.select(F.col(role).alias("app_id")), "app_id")
-        return picked.select("description", "stage_index",
+        picked = side.join(pairs.select("app_name", "before", "after", F.col(role).alias("app_id")), "app_id")
+        return picked.select(*PAIR, "description", "stage_index",
                              *[F.col(c).alias(f"{role}_{c}") for c in
                                ("stage_id", "duration_ms", "tasks", "spill_bytes", "shuffle_per_task",
                                 "max_over_median")])
 
-    both = one("before").join(one("after"), ["description", "stage_index"], "full")
-    return both.select(
-        "description", "stage_index",
+    before, after = one("before").alias("b"), one("after").alias("a")
+    key = [*PAIR, "description", "stage_index"]
+    same = [F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}")) for c in key]
+    app_name, before_id, after_id, *stage = [F.coalesce(f"b.{c}", f"a.{c}").alias(c) for c in key]
+    return before.join(after, same, "full").select(
+        app_name, before_id.alias("before_app_id"), after_id.alias("after_app_id"), *stage,
         F.col("before_stage_id"), F.col("after_stage_id"),
         F.col("before_duration_ms").alias("before_ms"), F.col("after_duration_ms").alias("after_ms"),
         F.col("before_tasks").cast("long"), F.col("after_tasks").cast("long"),
@@ -480,9 +489,9 @@ def slowest_and_fastest_runs(apps: DataFrame) -> DataFrame:
     done = apps.where(F.col("duration_ms").isNotNull())
     return (done.groupBy("app_name").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max_by("app_id", F.struct("duration_ms", F.col("app_id"))).alias("before"),
-        F.min_by("app_id", F.struct("duration_ms", F.col("app_id"))).alias("after"))
-        .where(F.col("_n") >= 2).select("before", "after"))
+        F.max_by("app_id", F.struct("duration_ms", "start_ms", "app_id")).alias("before"),
+        F.min_by("app_id", F.struct("duration_ms", "start_ms", "app_id")).alias("after"))
+        .where(F.col("_n") >= 2).select(*PAIR))
 
 
 def diagnose_stages(apps: DataFrame, jobs: DataFrame, stages: DataFrame, tasks: DataFrame,

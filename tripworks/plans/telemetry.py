@@ -6,8 +6,10 @@ Each job reads the ``spark_event_log`` table of a data folder (one row per shipp
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripworks.plans import diagnostics as d
+from tripworks.plans.history import RunHistory, unfinished_runs
 from tripworks.plans.materialize import write_and_read
 from tripworks.sources import event_log as ev
 from tripworks.sources.files import read_table
@@ -75,6 +77,26 @@ def event_log_bad_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return ev.bad_lines(event_lines(spark, folder))
 
 
+SCHEDULED_LOG = "scheduled_event_log"
+
+
+def all_event_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all collected logs: those of single runs and those of the scheduled ones."""
+    return event_lines(spark, folder).unionByName(read_table(spark, folder, SCHEDULED_LOG))
+
+
+def build_run_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse all collected logs into a stored run history and report what each log gave."""
+    history = RunHistory(spark, run_folder(spark, "run_history"))
+    history.update(all_event_lines(spark, folder))
+    return history.report()
+
+
+def unfinished_runs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each application stood whose log stopped without an end."""
+    return unfinished_runs(all_event_lines(spark, folder))
+
+
 # --- analyses --------------------------------------------------------------------
 
 def app_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +201,8 @@ def compare_runs_job(spark: SparkSession, folder: str) -> DataFrame:
 def compare_two_runs(spark: SparkSession, folder: str, before: str, after: str) -> DataFrame:
     """Stage-by-stage comparison of two named applications."""
     t = event_tables(spark, folder)
-    pairs = spark.createDataFrame([(before, after)], "before string, after string")
+    name = F.max_by("app_name", F.col("app_id") == before).alias("app_name")
+    pairs = t.apps.where(F.col("app_id").isin(before, after)).agg(name).select("app_name", F.lit(before).alias("before"), F.lit(after).alias("after"))
     return d.compare_runs(t.stages, t.jobs, t.tasks, pairs)
 
 
@@ -437,7 +460,7 @@ shaped AS (
 )
 SELECT app_id, stage_id, stage_attempt, shape,
   CASE WHEN shape = 'long_tail' THEN
-    CASE WHEN slowest_bytes >= 10 * CASE WHEN median_bytes = 0 THEN mean_bytes ELSE median_bytes END THEN 'skew' ELSE 'straggler' END
+    CASE WHEN slowest_bytes > 0 AND slowest_bytes >= 10 * CASE WHEN median_bytes = 0 THEN mean_bytes ELSE median_bytes END THEN 'skew' ELSE 'straggler' END
   END AS tail
 FROM shaped
 """
@@ -543,7 +566,7 @@ w AS (
 SELECT app_id, app_name, start_ms, duration_ms, baseline_ms,
   CASE WHEN baseline_ms <> 0 THEN duration_ms / baseline_ms END AS slowdown, input_bytes,
   CASE WHEN base_input <> 0 THEN input_bytes / base_input END AS input_change,
-  duration_ms / baseline_ms >= 2 AS regressed
+  CASE WHEN baseline_ms <> 0 THEN duration_ms / baseline_ms END >= 2 AS regressed
 FROM w WHERE n >= 3
 """
 
@@ -720,7 +743,7 @@ FROM (""" + DETECT_SKEW_SQL + """) WHERE skewed
 # Each recurring job's slowest completed run (before) against its fastest (after).
 COMPARE_RUNS_SQL = "WITH" + EVENT_TABLES_SQL + STAGE_STATS_SQL + """,
 pairs AS (
-  SELECT arg_max(app_id, (duration_ms, app_id)) AS before, arg_min(app_id, (duration_ms, app_id)) AS after
+  SELECT app_name, arg_max(app_id, (duration_ms, start_ms, app_id)) AS before, arg_min(app_id, (duration_ms, start_ms, app_id)) AS after
   FROM apps WHERE duration_ms IS NOT NULL GROUP BY app_name HAVING count(*) >= 2
 ),
 final AS (
@@ -745,16 +768,16 @@ side AS (
   SELECT i.*, f.tasks, f.spill_bytes, f.shuffle_per_task, f.max_over_median
   FROM indexed i LEFT JOIN figures f USING (app_id, stage_id, stage_attempt)
 ),
-b AS (SELECT side.* FROM side JOIN pairs ON side.app_id = pairs.before),
-a AS (SELECT side.* FROM side JOIN pairs ON side.app_id = pairs.after)
-SELECT coalesce(b.description, a.description) AS description, coalesce(b.stage_index, a.stage_index) AS stage_index,
+b AS (SELECT side.*, pairs.* FROM side JOIN pairs ON side.app_id = pairs.before),
+a AS (SELECT side.*, pairs.* FROM side JOIN pairs ON side.app_id = pairs.after)
+SELECT coalesce(b.app_name, a.app_name) AS app_name, coalesce(b.before, a.before) AS before_app_id, coalesce(b.after, a.after) AS after_app_id, coalesce(b.description, a.description) AS description, coalesce(b.stage_index, a.stage_index) AS stage_index,
   b.stage_id AS before_stage_id, a.stage_id AS after_stage_id, b.duration_ms AS before_ms, a.duration_ms AS after_ms,
   CAST(b.tasks AS BIGINT) AS before_tasks, CAST(a.tasks AS BIGINT) AS after_tasks,
   b.spill_bytes AS before_spill_bytes, a.spill_bytes AS after_spill_bytes,
   b.shuffle_per_task AS before_shuffle_per_task, a.shuffle_per_task AS after_shuffle_per_task,
   b.max_over_median AS before_max_over_median, a.max_over_median AS after_max_over_median,
   CASE WHEN a.duration_ms <> 0 THEN b.duration_ms / a.duration_ms END AS speedup
-FROM b FULL JOIN a ON a.description = b.description AND a.stage_index = b.stage_index
+FROM b FULL JOIN a ON a.before = b.before AND a.after = b.after AND a.description IS NOT DISTINCT FROM b.description AND a.stage_index = b.stage_index
 """
 
 DIAGNOSE_STAGES_SQL = "WITH RECURSIVE" + EVENT_TABLES_SQL + STAGE_STATS_SQL + PLAN_NODES_SQL + """,
