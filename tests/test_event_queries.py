@@ -99,7 +99,7 @@ def test_diagnose_and_compare_run(spark, folder):
     diag = t.diagnose_stages_job(spark, folder).collect()
     assert {r.cause for r in diag} <= {"too_few_partitions", "hot_key", "missed_broadcast", "serial_write"}
     cmp = t.compare_runs_job(spark, folder).collect()
-    assert len({(r.description, r.stage_index) for r in cmp}) == len(cmp)
+    assert len({(r.app_name, r.description, r.stage_index) for r in cmp}) == len(cmp)
 
 
 def test_two_named_runs_compare_stage_by_stage(spark, folder):

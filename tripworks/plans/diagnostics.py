@@ -484,6 +484,33 @@ def compare_runs(stages: DataFrame, jobs: DataFrame, tasks: DataFrame, pairs: Da
         F.when(F.col("after_duration_ms") != 0, safe_ratio("before_duration_ms", "after_duration_ms")).alias("speedup"))
 
 
+def explain_regressions(summary: DataFrame, stages: DataFrame, jobs: DataFrame, tasks: DataFrame, n: int = 3, factor: float = 2.0) -> DataFrame:
+    """For each regressed run, the stage that took the most time more than in the fastest of the ``n`` runs before it.
+
+    Runs are those that :func:`run_regressions` marks; stages match as in :func:`compare_runs`. A run without a
+    completed stage keeps its row with NULL stage columns.
+    """
+    runs = Window.partitionBy("app_name").orderBy("start_ms", "app_id")
+    numbered = summary.where(F.col("duration_ms").isNotNull()).withColumn("_place", F.row_number().over(runs))
+    earlier = F.collect_list(F.struct("duration_ms", -F.col("_place"), "app_id")).over(runs.rowsBetween(-n, -1))
+    fastest = numbered.select(F.col("app_id").alias("after"), F.array_min(earlier).alias("_fast"))
+    slow = (run_regressions(summary, n, factor).where("regressed").withColumnRenamed("app_id", "after").join(fastest, "after")
+            .select("app_name", F.col("_fast.app_id").alias("before"), "after", "slowdown", "input_change",
+                    (F.col("duration_ms") - F.col("_fast.duration_ms")).alias("_slower_ms")))
+    compared = compare_runs(stages, jobs, tasks, slow.select(*PAIR)).where(F.col("after_stage_id").isNotNull())
+    extra = _z("after_ms") - _z("before_ms")
+    worst = compared.groupBy(F.col("after_app_id").alias("after")).agg(
+        F.min(F.struct((-extra).alias("_order"), F.col("after_stage_id").alias("stage_id"), "description", "stage_index", extra.alias("extra_ms"),
+                       "before_ms", "after_ms", "before_spill_bytes", "after_spill_bytes", "before_shuffle_per_task", "after_shuffle_per_task")).alias("s"))
+    attempts = stages.groupBy("app_id", "stage_id").agg(F.max("stage_attempt").alias("stage_attempt"))
+    shapes = classify_task_shape(tasks).join(attempts, STAGE_KEY).select(F.col("app_id").alias("after"), "stage_id", "shape", "tail")
+    found = slow.join(worst.select("after", "s.*"), "after", "left").join(shapes, ["after", "stage_id"], "left")
+    return found.select(
+        F.col("after").alias("app_id"), "app_name", "slowdown", "input_change", F.col("before").alias("fast_app_id"), "description", "stage_index",
+        "stage_id", "extra_ms", safe_ratio("extra_ms", "_slower_ms").alias("extra_share"), "before_ms", "after_ms", "before_spill_bytes",
+        "after_spill_bytes", "before_shuffle_per_task", "after_shuffle_per_task", "shape", "tail")
+
+
 def slowest_and_fastest_runs(apps: DataFrame) -> DataFrame:
     """For each job name with two or more completed runs: its slowest run (before) and fastest (after)."""
     done = apps.where(F.col("duration_ms").isNotNull())

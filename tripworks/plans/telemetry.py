@@ -85,11 +85,16 @@ def all_event_lines(spark: SparkSession, folder: str) -> DataFrame:
     return event_lines(spark, folder).unionByName(read_table(spark, folder, SCHEDULED_LOG))
 
 
-def build_run_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse all collected logs into a stored run history and report what each log gave."""
+def run_history(spark: SparkSession, folder: str) -> RunHistory:
+    """A new run history of all collected logs."""
     history = RunHistory(spark, run_folder(spark, "run_history"))
     history.update(all_event_lines(spark, folder))
-    return history.report()
+    return history
+
+
+def build_run_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse all collected logs into a stored run history and report what each log gave."""
+    return run_history(spark, folder).report()
 
 
 def unfinished_runs_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,6 +223,13 @@ def diagnose_stages_job(spark: SparkSession, folder: str) -> DataFrame:
     return d.diagnose_stages(t.apps, t.jobs, t.stages, t.tasks, t.executors, t.plan_nodes)
 
 
+def explain_regressions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For each run that became much slower, the stage that cost the most extra time, from the stored run history."""
+    t = run_history(spark, folder)
+    jobs, stages, tasks = (t.table(name) for name in ("jobs", "stages", "tasks"))
+    return d.explain_regressions(d.app_summary(t.table("apps"), jobs, stages, tasks), stages, jobs, tasks)
+
+
 def executor_timeline_concurrency_job(spark: SparkSession, folder: str) -> DataFrame:
     """Busy task time, live cores and utilization per application and minute."""
     t = event_tables(spark, folder, staged=True)
