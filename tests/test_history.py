@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripworks.plans import diagnostics as d, reports
 from tripworks.plans.history import RunHistory, unfinished_runs
@@ -137,6 +138,38 @@ def test_a_slow_task_that_read_nothing_is_a_straggler(spark, scratch, read, tail
     assert [(r.shape, r.tail) for r in d.classify_task_shape(tasks).collect()] == [("long_tail", tail)]
 
 
+def test_a_slow_node_is_told_from_a_skewed_key(spark):
+    def attempt(stage: int, took: dict[int, int], read: dict[int, int]) -> list[tuple]:
+        """Ten tasks on five hosts, two each; all take 10 ms and read 100 bytes but for those given."""
+        return [("a", stage, 0, task, f"h{task % 5}", took.get(task, 10), read.get(task, 100)) for task in range(10)]
+
+    rows = attempt(0, {1: 90}, {}) + attempt(1, {6: 50}, {6: 200}) + attempt(2, {2: 900}, {2: 5000}) + attempt(3, {2: 900}, {2: 5000})
+    rows += attempt(4, {3: 90}, {}) + [("a", 5, 0, task, "h4", 10 + 90 * task, 0) for task in range(4)]
+    tasks = spark.createDataFrame(rows, "app_id string, stage_id int, stage_attempt int, partition_id int, host string, duration_ms long, input_bytes long")
+    zero = {c: F.lit(0) for c in ("shuffle_read_bytes", "memory_spill_bytes", "disk_spill_bytes")}
+    found = {r.host: (r.tasks, r.stragglers, r.stages, round(r.expected, 6), r.excess, r.slow_host)
+             for r in d.straggler_hosts(tasks.withColumns(zero | {"succeeded": F.lit(True)})).collect()}
+    assert found == {"h1": (10, 2, 2, 0.6, pytest.approx(2 / 0.6), True), "h3": (10, 1, 1, 0.6, pytest.approx(1 / 0.6), False),
+                     **{host: (10, 0, 0, 0.6, 0, False) for host in ("h0", "h2", "h4")}}
+
+
+def test_spill_is_followed_past_runs_that_lack_the_stage(spark, scratch):
+    logs = [run_of("a1", 0, {0: 10, 1: 30}), run_of("a2", 100, {0: 20}), run_of("a3", 200, {4: 10, 5: 10}, spill=6)]
+    apps, stages, jobs, tasks = tables(spark, scratch, *logs)
+    found = {(r.app_id, r.stage_index): (r.stage_id, r.share, r.spill_per_task, r.previous_app_id, r.previous_spill_per_task, r.began_spilling)
+             for r in d.spill_growth(d.app_summary(apps, jobs, stages, tasks), stages, jobs, tasks).collect()}
+    assert found == {("a1", 1): (0, 0.25, 0, None, None, False), ("a1", 2): (1, 0.75, 0, None, None, False), ("a2", 1): (0, 1, 0, "a1", 0, False),
+                     ("a3", 1): (4, 0.5, 6, "a2", 0, True), ("a3", 2): (5, 0.5, 6, "a1", 0, True)}
+
+
+def test_cores_follow_executors_that_come_and_go(spark):
+    executors = spark.createDataFrame([("a", 4, 10, 30), ("a", 2, 20, None), ("a", 8, 25, 5), ("a", 9, None, 3), ("b", 1, 0, None)],
+                                      "app_id string, total_cores int, added_ms long, removed_ms long")
+    points = spark.createDataFrame([("a", t) for t in (9, 10, 20, 26, 30)] + [("a", None), ("b", 5), ("c", 5)], "app_id string, t long")
+    found = {(r.app_id, r.t): r.cores_available for r in d.cores_at(points, executors, "t").collect()}
+    assert found == {("a", 9): 0, ("a", 10): 4, ("a", 20): 6, ("a", 26): 6, ("a", 30): 2, ("a", None): 0, ("b", 5): 1, ("c", 5): 0}
+
+
 def test_reports_come_from_the_stored_trips_and_repeat(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     places = {name: os.path.join(scratch, name) for name in [reports.TRIPS, *reports.REPORTS]}

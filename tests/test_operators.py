@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ from tripworks.functions.expressions import (
     route_fare_rule_key,
     shuffle_partition_of,
 )
-from tripworks.operators.compare import diff_multisets
+from tripworks.operators.compare import changed_rows, diff_multisets
 from tripworks.operators.dedupe import dedupe_by_key
 from tripworks.operators.joins import join_merge_left, join_salted, pair_dimension
 from tripworks.operators.schema import check_row_count, conform_schema, require_groups
-from tripworks.operators.skew import heavy_hitter_report, key_skew_profile
+from tripworks.operators.skew import heavy_hitters, key_sketches, key_skew_profile
 from tripworks.plans.fares import enrich_fares, fare_rules
 from tripworks.plans.trips import TRIP_SCHEMA, TRIP_TABLE_COLUMNS, conform_trips, ingest_trips
 
@@ -163,17 +164,30 @@ def test_key_skew_profile(spark):
     assert got == [(1, "a", 5, 5 / 12), (2, "b", 3, 3 / 12)]
 
 
-def test_heavy_hitters_meet_their_bounds(spark):
+def test_heavy_hitters_meet_their_bounds(spark, scratch):
     # Made-up keys: one key holds 40%, a second 3%, the rest spread over 2000 keys.
     rows = [(7,)] * 4000 + [(8,)] * 300 + [(1000 + i % 2000,) for i in range(5700)] + [(None,)] * 50
-    df = spark.createDataFrame(rows, "z int").repartition(5)
-    got = {r.z: r for r in heavy_hitter_report(df, "z", 0.02, 0.005).collect()}
+    df = spark.createDataFrame(rows, "z int").repartition(5).withColumn("part", F.spark_partition_id())
+    stored = os.path.join(scratch, "sketches")
+    key_sketches(df, "z", ["part"]).write.parquet(stored)
+    got = {r.z: r for r in heavy_hitters(spark.read.parquet(stored), "z").collect()}
+    assert got == {r.z: r for r in heavy_hitters(key_sketches(df, "z"), "z").collect()}
+    assert heavy_hitters(key_sketches(df.limit(0), "z"), "z").count() == 0
     n = 10000
     assert set(got) == {7, 8}
     assert abs(got[7].approx_rows - 4000) <= 0.005 * n and abs(got[8].approx_rows - 300) <= 0.005 * n
     assert got[7].approx_share == pytest.approx(got[7].approx_rows / n)
 
 
+def test_changed_rows_pair_null_keys_and_forgive_rounding(spark):
+    schema = "k int, n long, x double"
+    before = spark.createDataFrame([(1, 1, 1.0), (2, 2, 2.0), (3, 3, 3.0), (None, 4, 4.0), (5, 5, None), (6, None, None)], schema)
+    after = spark.createDataFrame([(1, 1, 1.0000001), (2, 2, 2.1), (None, 9, 4.0), (5, 5, 0.0), (6, None, None), (7, 7, 7.0)], schema)
+    found = sorted((tuple(r) for r in changed_rows(before, after, ["k"], ["n", "x"]).collect()), key=str)
+    assert found == [(2, 2, 2, 2.0, 2.1), (3, 3, None, 3.0, None), (5, 5, 5, None, 0.0), (7, None, 7, None, 7.0), (None, 4, 9, 4.0, 4.0)]
+    assert changed_rows(before, before, ["k"], ["n", "x"]).count() == 0
+
+
 def test_diff_counts_copies(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "x"), (3, "y")], "i int, s string")
     b = spark.createDataFrame([(1, None), (2, "x"), (2, "x"), (4, "z")], "i int, s string")

@@ -81,38 +81,4 @@ def flatten_plan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
             {"execution_id": "Int64", "node_id": "Int32", "parent_id": "Int32", "depth": "Int32"})
 
 
-def misra_gries(counts: dict, incoming: pd.Series, capacity: int) -> dict:
-    """Merge value counts into a Misra-Gries summary of at most ``capacity`` counters.
-
-    When the summary overflows, every counter drops by the (capacity+1)-th largest count,
-    which bounds any key's undercount by rows_seen / (capacity + 1).
-    """
-    for value, n in incoming.items():
-        counts[value] = counts.get(value, 0) + int(n)
-    if len(counts) > capacity:
-        cut = sorted(counts.values(), reverse=True)[capacity]
-        counts = {v: c - cut for v, c in counts.items() if c > cut}
-    return counts
-
-
-def heavy_hitter_batches(key: str, capacity: int, integral: bool):
-    """A mapInPandas function: one Misra-Gries summary per task plus its row count."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        seen = 0
-        for b in batches:
-            values = b[key].dropna()
-            if integral:
-                values = values.astype("int64")
-            seen += len(values)
-            counts = misra_gries(counts, values.value_counts(sort=False), capacity)
-        keys = pd.array(list(counts.keys()) + [None], dtype="Int64" if integral else object)
-        yield pd.DataFrame({key: keys,
-                            "approx_rows": pd.array(list(counts.values()) + [0], dtype="int64"),
-                            "task_rows": pd.array([0] * len(counts) + [seen], dtype="int64")})
-
-    return summarize
-
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,12 +1,12 @@
-"""Key-skew profiles: exact top keys and a bounded-memory heavy-hitter sketch."""
+"""Key-skew profiles: exact top keys and mergeable sketches of the most frequent ones."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
-from tripworks.functions.batch import heavy_hitter_batches
 from tripworks.functions.expressions import shuffle_partition_of
 
 
@@ -34,34 +34,30 @@ def key_skew_profile(df: DataFrame, key: str, k: int = 10, partitions: int = 256
     )
 
 
-def heavy_hitters(df: DataFrame, key: str, error: float = 0.005) -> DataFrame:
-    """Approximate per-key row counts for keys that could be heavy, in one pass.
+def key_sketches(df: DataFrame, key: str, by: Sequence[str] = (), error: float = 0.005) -> DataFrame:
+    """One sketch of the most frequent non-NULL values of ``key`` per group of ``by``: by, rows and sketch.
 
-    Each task keeps a Misra-Gries summary of ``ceil(1/error)`` counters, so its memory is
-    bounded whatever the number of distinct keys. A summary undercounts a key by at most
-    ``error`` x the task's rows; summing the task summaries by key keeps that bound against
-    the total N. Columns: <key>, approx_rows (underestimates by at most error x N), and
-    total_rows = N, the exact number of non-NULL keys.
+    A sketch has a bounded size whatever the number of values. Stored once, say per month, sketches of any months
+    are merged by :func:`heavy_hitters`, so a longer period needs no further scan of the data.
     """
-    capacity = int(1 / error) + 1
-    key_type = df.schema[key].dataType
-    out = StructType([StructField(key, key_type), StructField("approx_rows", LongType()),
-                      StructField("task_rows", LongType())])
-    summarize = heavy_hitter_batches(key, capacity, isinstance(key_type, IntegralType))
-    partial = df.select(key).mapInPandas(summarize, out)
-    summed = partial.groupBy(key).agg(F.sum("approx_rows").alias("approx_rows"),
-                                      F.sum("task_rows").alias("task_rows"))
-    total = summed.where(F.col(key).isNull()).select(F.col("task_rows").alias("total_rows"))
-    return (summed.where(F.col(key).isNotNull()).select(key, "approx_rows")
-            .crossJoin(F.broadcast(total)))
+    tracked = F.lit(tracked_values(error))
+    return df.where(F.col(key).isNotNull()).groupBy(*by).agg(
+        F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", F.col(key), tracked).alias("sketch"))
+
+
+def tracked_values(error: float) -> int:
+    """How many values a sketch must track for estimates within ``error`` of all rows."""
+    return int(4 / error)
 
 
-def heavy_hitter_report(df: DataFrame, key: str, min_share: float = 0.02, error: float = 0.005) -> DataFrame:
-    """Keys whose share is at least ``min_share``, with approximate counts and shares.
+def heavy_hitters(sketches: DataFrame, key: str, min_share: float = 0.02, error: float = 0.005) -> DataFrame:
+    """Values with at least ``min_share`` of the rows behind ``sketches``: <key>, approx_rows and approx_share.
 
-    Every key at or above ``min_share`` is reported; no key below ``min_share - 2*error`` is.
+    Counts are off by at most ``error`` of all rows. Every value at or above ``min_share`` is reported, and none
+    below ``min_share - 2 * error``. ``error`` must be that of the sketches.
     """
-    hh = heavy_hitters(df, key, error)
-    return (hh.where(F.col("approx_rows") >= (min_share - error) * F.col("total_rows"))
-            .select(key, F.col("approx_rows").cast("long"),
-                    (F.col("approx_rows") / F.col("total_rows")).alias("approx_share")))
+    least = min_share - error
+    merged = sketches.agg(F.sum("rows").alias("rows"), F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked_values(error))).alias("sketch"))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(1 / least) + 1))
+    return (merged.where("rows > 0").select("rows", F.inline(top).alias(key, "approx_rows")).where(F.col("approx_rows") >= least * F.col("rows"))
+            .select(key, "approx_rows", (F.col("approx_rows") / F.col("rows")).alias("approx_share")))

@@ -145,6 +145,23 @@ def stage_pressure(tasks: DataFrame) -> DataFrame:
     )
 
 
+def straggler_hosts(tasks: DataFrame, min_tasks: int = 5, ratio: float = 5.0, most_bytes: float = 2.0, least_excess: float = 2.0) -> DataFrame:
+    """Hosts whose tasks are slow without reading more, against what their share of the tasks would bring.
+
+    The expected number is summed per stage attempt, so a host is not blamed for having worked on a bad stage.
+    """
+    t = succeeded(tasks).select(*STAGE_KEY, "host", "duration_ms", "bytes_read")
+    typical = t.groupBy(*STAGE_KEY).agg(F.count("*").alias("_n"), F.percentile("duration_ms", 0.5).alias("_ms"), F.percentile("bytes_read", 0.5).alias("_bytes"))
+    slow = (F.col("duration_ms") >= ratio * F.col("_ms")) & (F.col("bytes_read") <= most_bytes * F.col("_bytes"))
+    per_host = t.join(typical.where((F.col("_n") >= min_tasks) & (F.col("_ms") > 0)), STAGE_KEY).groupBy(*STAGE_KEY, "_n", "host").agg(
+        F.count("*").alias("_tasks"), F.count_if(slow).alias("_slow"))
+    share = F.sum("_slow").over(Window.partitionBy(*STAGE_KEY)) * F.col("_tasks") / F.col("_n")
+    hosts = per_host.withColumn("_expected", share).where("host IS NOT NULL").groupBy("host").agg(
+        F.sum("_tasks").alias("tasks"), F.sum("_slow").alias("stragglers"), F.count_if(F.col("_slow") > 0).alias("stages"), F.sum("_expected").alias("expected"))
+    marked = hosts.withColumn("excess", safe_ratio("stragglers", "expected"))
+    return marked.withColumn("slow_host", F.coalesce((F.col("excess") >= least_excess) & (F.col("stages") >= 2), F.lit(False)))
+
+
 def straggler_tasks(tasks: DataFrame, min_tasks: int = 5, ratio: float = 5.0) -> DataFrame:
     """Tasks at least ``ratio`` times slower than their stage attempt's median task."""
     t = succeeded(tasks)
@@ -284,15 +301,19 @@ def executor_usage(executors: DataFrame, tasks: DataFrame, apps: DataFrame) -> D
 def cores_at(points: DataFrame, executors: DataFrame, at: str) -> DataFrame:
     """Adds ``cores_available``: cores of the application's executors alive at time column ``at``.
 
-    Points and executors meet on app_id only; each application has few executors, so the
-    pairs per application stay small.
+    Executors coming and going are changes in the number of cores, and a running sum over time adds
+    them up, so points and executors are never paired. At equal times, changes count first.
     """
-    e = executors.select("app_id", "total_cores", "added_ms", "removed_ms")
-    alive = (F.col("added_ms") <= F.col(at)) & (F.col("removed_ms").isNull() | (F.col("removed_ms") > F.col(at)))
-    key = [c for c in points.columns]
-    joined = points.join(e, "app_id", "left").withColumn(
-        "_c", F.when(alive, F.col("total_cores")).otherwise(0))
-    return joined.groupBy(*key).agg(F.sum(F.coalesce("_c", F.lit(0))).cast("long").alias("cores_available"))
+    came = F.struct(F.col("added_ms").alias("at"), F.col("total_cores").alias("change"))
+    gone = F.struct(F.greatest("added_ms", F.col("removed_ms")).alias("at"), (-F.col("total_cores")).alias("change"))
+    known = executors.where("added_ms IS NOT NULL").withColumn("_gone", F.when(F.col("removed_ms").isNotNull(), gone))
+    changes = known.select("app_id", F.explode(F.array(came, "_gone")).alias("_x")).where("_x IS NOT NULL").select(
+        "app_id", F.col("_x.at").alias("_at"), F.col("_x.change").alias("_change"))
+    events = points.withColumns({"_at": F.col(at).cast("long"), "_point": F.lit(1)}).unionByName(
+        changes.withColumn("_point", F.lit(0)), allowMissingColumns=True)
+    so_far = Window.partitionBy("app_id").orderBy("_at", "_point").rowsBetween(Window.unboundedPreceding, 0)
+    cores = F.when(F.col("_at").isNull(), 0).otherwise(F.coalesce(F.sum("_change").over(so_far), F.lit(0))).cast("long")
+    return events.withColumn("cores_available", cores).where("_point = 1").select(*points.columns, "cores_available")
 
 
 def underparallel_stages(stages: DataFrame, executors: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -438,6 +459,32 @@ def monthly_run_trend(summary: DataFrame) -> DataFrame:
         F.sum(F.col("memory_spill_bytes") + F.col("disk_spill_bytes")).cast("long").alias("total_spill_bytes"))
 
 
+def placed_stages(stages: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Last attempts of completed stages with their job's ``description`` and their ``stage_index`` among its stages."""
+    last = Window.partitionBy("app_id", "stage_id").orderBy(F.col("stage_attempt").desc())
+    final = stages.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1).drop("_r")
+    described = final.join(jobs.select("app_id", "job_id", "description"), ["app_id", "job_id"])
+    pos = Window.partitionBy("app_id", "description").orderBy("job_id", "stage_id")
+    return described.withColumn("stage_index", F.row_number().over(pos).cast("int"))
+
+
+def spill_growth(summary: DataFrame, stages: DataFrame, jobs: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Spill and shuffle per task of each stage of each completed run, beside the last earlier run that had the stage.
+
+    A run that lacks a stage is passed over, so the comparison never breaks off.
+    """
+    runs = summary.where(F.col("duration_ms").isNotNull()).select("app_id", "app_name", "start_ms", "input_bytes", F.col("duration_ms").alias("_run_ms"))
+    per_task = succeeded(tasks).groupBy(*STAGE_KEY).agg(
+        F.count("*").alias("tasks"), F.avg("spill_bytes").alias("spill_per_task"), F.avg(_z("shuffle_read_bytes")).alias("shuffle_per_task"))
+    found = placed_stages(stages, jobs).join(runs, "app_id").join(per_task, STAGE_KEY, "left")
+    earlier = Window.partitionBy("app_name", "description", "stage_index").orderBy("start_ms", "app_id")
+    before = {f"previous_{c}": F.lag(c).over(earlier) for c in ("app_id", "input_bytes", "spill_per_task", "shuffle_per_task")}
+    began = (F.col("spill_per_task") > 0) & (F.col("previous_spill_per_task") == 0)
+    return found.withColumns(before).select(
+        "app_id", "app_name", "start_ms", "description", "stage_index", "stage_id", "input_bytes", _zero_long("tasks"), "spill_per_task",
+        "shuffle_per_task", safe_ratio("duration_ms", "_run_ms").alias("share"), *before, F.coalesce(began, F.lit(False)).alias("began_spilling"))
+
+
 PAIR = ["app_name", "before", "after"]
 
 
@@ -448,18 +495,13 @@ def compare_runs(stages: DataFrame, jobs: DataFrame, tasks: DataFrame, pairs: Da
     position ordering the completed stages (last attempt) of the run's jobs with that
     description by (job_id, stage_id). Jobs without a description match each other.
     """
-    last = Window.partitionBy("app_id", "stage_id").orderBy(F.col("stage_attempt").desc())
-    final = stages.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1)
-    described = final.join(jobs.select("app_id", "job_id", "description"), ["app_id", "job_id"])
-    pos = Window.partitionBy("app_id", "description").orderBy("job_id", "stage_id")
-    indexed = described.withColumn("stage_index", F.row_number().over(pos).cast("int"))
     figures = (stage_task_stats(tasks)
                .join(stage_pressure(tasks).select(*STAGE_KEY, "shuffle_read_per_task",
                                                   (F.col("memory_spill_bytes") + F.col("disk_spill_bytes")).alias("spill_bytes")),
                      STAGE_KEY)
                .select(*STAGE_KEY, "tasks", "spill_bytes", "shuffle_read_per_task",
                        safe_ratio("max_ms", "median_ms").alias("max_over_median")))
-    side = indexed.join(figures, STAGE_KEY, "left").select(
+    side = placed_stages(stages, jobs).join(figures, STAGE_KEY, "left").select(
         "app_id", "description", "stage_index", "stage_id", "duration_ms", "tasks", "spill_bytes",
         F.col("shuffle_read_per_task").alias("shuffle_per_task"), "max_over_median")
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.functions.expressions import period_month, period_year
+from tripworks.operators.compare import changed_rows
 from tripworks.operators.dedupe import dedupe_by_key
 from tripworks.plans.materialize import write_and_read
 from tripworks.plans.oracle import REPUBLISHED_CTE_SQL, TRIPS_CTE_SQL, ZONES_CTE_SQL
@@ -19,6 +20,7 @@ from tripworks.plans.routes import (
     read_route_stats_table,
     route_keys_not_null,
     route_stats,
+    route_stats_job,
     write_route_stats_table,
 )
 from tripworks.plans.trips import (
@@ -208,6 +210,12 @@ def route_stats_refresh_months_job(spark: SparkSession, folder: str) -> DataFram
     return read_route_stats_table(spark, stats_path)
 
 
+def restated_route_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Route statistics that changed because months were republished, old values beside new ones."""
+    before = route_stats_job(spark, folder)
+    return changed_rows(before, route_stats_refresh_months_job(spark, folder), ROUTE_MONTH, ["trips", "revenue", "average_distance"])
+
+
 def reconcile_ingest_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the trip table, read it back, and check every file's rows arrived."""
     early, late = raw_layouts(spark, folder)

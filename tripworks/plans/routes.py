@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripworks.operators.dedupe import dedupe_by_key
 from tripworks.operators.layout import cluster_for_write
-from tripworks.operators.skew import heavy_hitter_report
+from tripworks.operators.skew import heavy_hitters, key_sketches
 from tripworks.plans.materialize import write_and_read
 from tripworks.plans.oracle import TRIPS_CTE_SQL, ZONES_CTE_SQL
 from tripworks.plans.trips import TRIP_TABLE_COLUMNS, trips_from_folder, zones_from_folder
@@ -196,8 +196,7 @@ def zone_monthly_pickups_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def pickup_zone_heavy_hitters(trips: DataFrame, min_share: float = 0.02, error: float = 0.005) -> DataFrame:
     """Pickup zones holding at least ``min_share`` of trips, found in one bounded-memory pass."""
-    zones = trips.where(F.col("PULocationID").isNotNull()).select("PULocationID")
-    return heavy_hitter_report(zones, "PULocationID", min_share, error)
+    return heavy_hitters(key_sketches(trips, "PULocationID", error=error), "PULocationID", min_share, error)
 
 
 def key_skew_profile_approx_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -230,6 +230,18 @@ def explain_regressions_job(spark: SparkSession, folder: str) -> DataFrame:
     return d.explain_regressions(d.app_summary(t.table("apps"), jobs, stages, tasks), stages, jobs, tasks)
 
 
+def spill_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Spill and shuffle per task of each recurring job's stages from run to run, from the stored run history."""
+    t = run_history(spark, folder)
+    jobs, stages, tasks = (t.table(name) for name in ("jobs", "stages", "tasks"))
+    return d.spill_growth(d.app_summary(t.table("apps"), jobs, stages, tasks), stages, jobs, tasks)
+
+
+def straggler_hosts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts with far more slow tasks than their share, over all collected logs."""
+    return d.straggler_hosts(ev.tasks(all_event_lines(spark, folder)))
+
+
 def executor_timeline_concurrency_job(spark: SparkSession, folder: str) -> DataFrame:
     """Busy task time, live cores and utilization per application and minute."""
     t = event_tables(spark, folder, staged=True)
