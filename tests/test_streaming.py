@@ -117,3 +117,20 @@ def test_skew_alert_fires_once_when_the_stage_is_complete(spark, scratch):
         ev_stream.live_skew_alerts(spark, landing, store, alerts, cp, 1).awaitTermination()
     got = ev_stream.read_alerts(spark, alerts).collect()
     assert len(got) == 1 and got[0].stage_id == 0 and got[0].hot_partition == 0 and got[0].tasks == 6
+
+
+def test_failed_stage_attempts_are_judged_once_their_tasks_ended(spark, scratch):
+    """Made-up lines: an attempt planned for six tasks fails after five; one of them ends after the stage."""
+    import json
+    starts, first, rest = _event_rows()
+    ends = (first + rest)[:5]
+    began = [(LOG, 2 + i, json.dumps({"Event": "SparkListenerTaskStart", "Stage ID": 0, "Stage Attempt ID": 0, "Task Info": {"Task ID": i}})) for i in range(5)]
+    done = json.loads(rest[-1][2])
+    done["Stage Info"]["Failure Reason"] = "fetch failure"
+    landing, store, alerts, cp = (os.path.join(scratch, n) for n in ("landing", "store", "alerts", "cp"))
+    seen = []
+    for wave in (starts + began + ends[:4] + [(LOG, 20, json.dumps(done))], ends[4:], ends[:1]):
+        _land_lines(spark, landing, wave)
+        ev_stream.live_skew_alerts(spark, landing, store, alerts, cp, 1).awaitTermination()
+        seen.append([(r.stage_id, r.tasks, r.hot_partition) for r in ev_stream.read_alerts(spark, alerts).collect()])
+    assert seen == [[], [(0, 5, 0)], [(0, 5, 0)]]

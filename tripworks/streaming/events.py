@@ -67,18 +67,9 @@ class EventStore:
         return f"{self.root}/{kind}"
 
     def persist(self, lines: DataFrame, batch_id: int) -> None:
-        """Parse one batch's lines and keep application starts, task ends, stage ends and bad lines."""
-        starts = (parsed_events(lines, ["SparkListenerApplicationStart"], APP_SCHEMA)
-                  .select("log_path", F.col("e.`App ID`").alias("app_id")))
-        task_lines = task_rows(parsed_events(lines, ["SparkListenerTaskEnd"], TASK_SCHEMA)).distinct()
-        stage_ends = parsed_events(lines, ["SparkListenerStageCompleted"], STAGE_SCHEMA).select(
-            "log_path", "line_no",
-            F.col("e.`Stage Info`.`Stage ID`").alias("stage_id"),
-            F.col("e.`Stage Info`.`Stage Attempt ID`").alias("stage_attempt"),
-            F.col("e.`Stage Info`.`Number of Tasks`").alias("num_tasks"))
+        """Parse one batch's lines and keep the rows of every kind, bad lines included."""
         bad = lines.where(~is_single_json_object("line")).select(*LINE_KEY, F.length("line").cast("int").alias("chars"))
-        for kind, rows in (("app_starts", starts), ("task_lines", task_lines), ("stage_ends", stage_ends),
-                           ("quarantine", bad)):
+        for kind, rows in (parsed_kinds(lines) | {"quarantine": bad}).items():
             write_batch(rows.withColumn(LOG_BUCKET, log_bucket()), self.path(kind), batch_id, [LOG_BUCKET])
 
     def read(self, kind: str, like: DataFrame, buckets: list[int] | None = None) -> DataFrame:
@@ -91,20 +82,27 @@ class EventStore:
         return starts.groupBy("log_path").agg(F.min("app_id").alias("app_id"))
 
 
-def _schemas(spark: SparkSession) -> dict[str, DataFrame]:
-    """Empty frames carrying each stored kind's columns (used for reading empty stores)."""
-    lines = spark.createDataFrame([], LINE_SCHEMA)
+def parsed_kinds(lines: DataFrame) -> dict[str, DataFrame]:
+    """Application starts, task starts, task ends and stage ends among ``lines``."""
+    stage = "e.`Stage Info`"
     return {
         "app_starts": parsed_events(lines, ["SparkListenerApplicationStart"], APP_SCHEMA)
         .select("log_path", F.col("e.`App ID`").alias("app_id")),
-        "task_lines": task_rows(parsed_events(lines, ["SparkListenerTaskEnd"], TASK_SCHEMA)),
+        "task_starts": parsed_events(lines, ["SparkListenerTaskStart"], TASK_SCHEMA).select(
+            *LINE_KEY, F.col("e.`Stage ID`").alias("stage_id"), F.col("e.`Stage Attempt ID`").alias("stage_attempt"),
+            F.col("e.`Task Info`.`Task ID`").alias("task_id")),
+        "task_lines": task_rows(parsed_events(lines, ["SparkListenerTaskEnd"], TASK_SCHEMA)).distinct(),
         "stage_ends": parsed_events(lines, ["SparkListenerStageCompleted"], STAGE_SCHEMA).select(
-            "log_path", "line_no", F.col("e.`Stage Info`.`Stage ID`").alias("stage_id"),
-            F.col("e.`Stage Info`.`Stage Attempt ID`").alias("stage_attempt"),
-            F.col("e.`Stage Info`.`Number of Tasks`").alias("num_tasks")),
+            *LINE_KEY, F.col(f"{stage}.`Stage ID`").alias("stage_id"), F.col(f"{stage}.`Stage Attempt ID`").alias("stage_attempt"),
+            F.col(f"{stage}.`Number of Tasks`").alias("num_tasks"), F.col(f"{stage}.`Failure Reason`").isNotNull().alias("failed")),
     }
 
 
+def _schemas(spark: SparkSession) -> dict[str, DataFrame]:
+    """Empty frames carrying each stored kind's columns (used for reading empty stores)."""
+    return parsed_kinds(spark.createDataFrame([], LINE_SCHEMA))
+
+
 def parse_task_events_stream(
     spark: SparkSession,
     landing: str,
@@ -151,9 +149,10 @@ def live_skew_alerts(
 ) -> StreamingQuery:
     """Append one alert per skewed stage attempt, judged once all of its tasks have arrived.
 
-    A stage attempt is complete when its stage-completed line is in and its succeeded task
-    lines cover as many partitions as it had tasks; it is then measured exactly as the batch
-    skew report does. Stage attempts alerted by an earlier batch are never alerted again.
+    A stage attempt is complete when its stage-completed line is in, every task that is known to
+    have started has ended, and, unless the attempt failed, its succeeded tasks cover as many
+    partitions as it had tasks. It is then measured exactly as the batch skew report does. Stage
+    attempts alerted by an earlier batch are never alerted again.
     """
     kinds = _schemas(spark)
     store = EventStore(spark, store_root)
@@ -176,8 +175,11 @@ def live_skew_alerts(
                  .dropDuplicates(LINE_KEY).join(apps, "log_path"))
         covered = (tasks.where(F.col("succeeded")).groupBy(*stage_key)
                    .agg(F.count_distinct("partition_id").alias("_done")))
-        complete = (ends.groupBy(*stage_key).agg(F.max("num_tasks").alias("_n"))
-                    .join(covered, stage_key).where(F.col("_done") >= F.col("_n")).select(*stage_key))
+        starts = store.read("task_starts", kinds["task_starts"], near).join(touched, stage_key, "left_semi")
+        running = starts.join(tasks, ["log_path", "task_id"], "left_anti").select(*stage_key)
+        complete = (ends.groupBy(*stage_key).agg(F.max("num_tasks").alias("_n"), F.max("failed").alias("_failed"))
+                    .join(covered, stage_key).where(F.col("_failed") | (F.col("_done") >= F.col("_n")))
+                    .join(running, stage_key, "left_anti").select(*stage_key))
         judged = detect_skew(tasks.join(complete, stage_key, "left_semi").select(*TASK_COLUMNS))
         earlier = read_store(spark, alerts_path, ALERT_SCHEMA).where(F.col(BATCH) != batch_id)
         alerts = (judged.where("skewed").select(*ALERT_COLUMNS)
