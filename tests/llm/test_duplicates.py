@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tests.llm.frames import documents, sentence
 
@@ -110,6 +111,14 @@ def test_repeated_passages_of_no_rows_and_missing_ids(spark):
     assert repeated_passages.without_repeated_passages(rows.limit(0)).count() == 0
 
 
+def test_anchors_of_a_batch_take_no_more_room_in_many_parts():
+    rng = np.random.default_rng(5)
+    batch = pa.record_batch([pa.array(np.arange(2000) * 7919), pa.array([sentence(rng, 100) for _ in range(2000)])], names=["key", "text"])
+    sent = {parts: sum(len(cell.as_py()) for out in repeated_passages._hashed(parts)(iter([batch])) for column in out.columns[1:] for cell in column)
+            for parts in (26, 4000)}
+    assert sent[4000] < 3 * sent[26]
+
+
 def test_merged_runs_are_sorted_with_true_prefixes():
     rng = np.random.default_rng(1)
     width = repeated_passages._STRING

@@ -94,7 +94,10 @@ def _of_rows(keys: np.ndarray, table: pa.Table, kind: type) -> tuple[np.ndarray,
 
 
 def _hashed(parts: int):
-    """Per batch and part: sorted 32-bit hashes with row and position. Hashes that two rows share are settled here."""
+    """Per batch and part: sorted 32-bit hashes with row and position. Hashes that two rows share are settled here.
+
+    A part gets the keys of only those rows that have an anchor in it, so a batch never sends more keys than anchors.
+    """
     names = ["part", "hashes", "rows", "places", "seen", "own_rows", "own_places", "keys"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,23 +114,24 @@ def _hashed(parts: int):
             first = np.flatnonzero(np.append(True, (short[1:] != short[:-1]) | (part[1:] != part[:-1])))
             several = np.minimum.reduceat(rows, first) != np.maximum.reduceat(rows, first)
             own = np.repeat(several, np.diff(np.append(first, len(short))))
-            cells = []
-            for p in np.unique(part):
-                here, head = part == p, part[first] == p
-                mine, other = here & own, here & ~own
-                cells.append((int(p), *map(_packed, (np.diff(short[other], prepend=np.uint32(0)), rows[other], places[other], short[first[head & several]], rows[mine], places[mine])),
-                              batch.column(0)))
+            keys, cells = batch.column(0).to_numpy(), []
+            found, start = np.unique(part, return_index=True)
+            for p, a, b in zip(found.tolist(), start, np.append(start[1:], len(part))):
+                used, row = np.unique(rows[a:b], return_inverse=True)
+                row, place, hashed, mine = row.astype(np.int32), places[a:b], short[a:b], own[a:b]
+                shared = hashed[mine]
+                cells.append((p, *map(_packed, (
+                    np.diff(hashed[~mine], prepend=np.uint32(0)), row[~mine], place[~mine],
+                    shared[np.diff(shared, prepend=~shared[:1]) != 0], row[mine], place[mine], keys[used]))))
             columns = list(zip(*cells))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:7]),
-                 pa.ListArray.from_arrays(np.arange(len(cells) + 1, dtype=np.int32) * batch.num_rows, pa.concat_arrays(columns[7]))], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=names)
     return run
 
 
 def _shared(part: pa.Table, buckets: int) -> pa.Table:
     """The anchors of one part whose hash two rows or more have."""
     take = lambda name, kind: [_unpacked(x, kind) for x in part[name]]
-    hashes, seen, keys = [np.cumsum(x, dtype=np.uint32) for x in take("hashes", np.uint32)], take("seen", np.uint32), [k.values.to_numpy() for k in part["keys"]]
+    hashes, seen, keys = [np.cumsum(x, dtype=np.uint32) for x in take("hashes", np.uint32)], take("seen", np.uint32), take("keys", np.int64)
     everything = np.concatenate([*hashes, *seen])
     run = np.repeat(np.tile(np.arange(len(hashes), dtype=np.int32), 2), [len(x) for x in [*hashes, *seen]])
     order = np.argsort(everything, kind="stable")
@@ -360,7 +364,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     rows = rows.select(F.pmod(key, F.lit(parts)).alias("bucket"), key.alias("key"), "doc_id", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text")
     texts, cells = rows.groupBy("bucket"), "bucket long, keys binary, found binary"
     hashed = rows.select("key", "text").mapInArrow(
-        _hashed(parts), "part int, hashes binary, rows binary, places binary, seen binary, own_rows binary, own_places binary, keys array<long>")
+        _hashed(parts), "part int, hashes binary, rows binary, places binary, seen binary, own_rows binary, own_places binary, keys binary")
     shared = hashed.groupBy("part").applyInArrow(lambda part: _shared(part, parts), cells)
     runs = texts.cogroup(shared.groupBy("bucket")).applyInArrow(
         _runs(parts), "part int, shared binary, rest binary, sizes binary, keys binary, docs binary, which binary, places binary")
