@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
+from html.parser import HTMLParser
+
+import numpy as np
+from tests.llm.frames import sentence
 
 from tripworks.llm import chat, rendering, warc
 
@@ -30,6 +35,56 @@ def test_archives_of_odd_rows(spark, scratch):
     assert sorted((r.metadata.page_id or -1, r.response.type) for r in found) == [(-1, "revisit"), (1, "response"), (1, "response")]
 
 
+def test_archives_of_no_pages(spark, scratch):
+    rows = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_archives(rows, f"{scratch}/none")
+    assert warc.captures(warc.read_records(spark, f"{scratch}/none")).count() == 0
+
+
+class Words(HTMLParser):
+    """All words of a page outside elements with the hidden attribute; every element must be closed."""
+
+    def __init__(self):
+        super().__init__()
+        self.hidden, self.words = [], []
+
+    def handle_starttag(self, tag, attrs):
+        self.hidden.append(any(self.hidden[-1:]) or "hidden" in dict(attrs))
+
+    def handle_endtag(self, tag):
+        self.hidden.pop()
+
+    def handle_data(self, data):
+        self.words += [] if any(self.hidden[-1:]) else data.split()
+
+
+def test_rendering_keeps_all_visible_words_in_order():
+    rng = np.random.default_rng(4)
+
+    def element(depth: int) -> str:
+        tag = rng.choice(["div", "section", "span", "b", "blockquote", "ul", "em"])
+        inside = "".join(f" {sentence(rng, 2)} " + (element(depth + 1) if depth < 6 else "") for _ in range(rng.integers(0, 4)))
+        return f"<{tag}{rng.choice(['', '', ' hidden', ' title=\"a > b\"'])}>{inside}</{tag}>"
+
+    for _ in range(40):
+        page = element(0) + "<div>" * 150 + element(0) + " <i hidden>no <b>no</b> no</i> last" + "</div>" * 150
+        expected = Words()
+        expected.feed(page)
+        assert [w for w in rendering.render(page).split() if w != "-"] == expected.words
+
+
+def test_table_cells_span_rows_and_columns():
+    page = "<table><tr><td rowspan=2>a<td>b<tr><td>d<tr><td colspan={0}>e<tr><td rowspan={0}>f<td>g</table>"
+    assert rendering.render(page.format("9" * 5000)) == "a  b\n   d\ne\nf  g"
+
+
+def test_broken_markup_takes_time_in_proportion():
+    start = time.monotonic()
+    for page in ("<p " * 350_000, '<a b=">" ' * 100_000, "<b>" * 300_000, "<script>" + "</script " * 100_000, "<table><td>" + "<b>x</i>" * 100_000):
+        rendering.render(page)
+    assert time.monotonic() - start < 60
+
+
 def test_rendering_lays_out_blocks_lists_and_tables():
     page = """<html><head><title>no</title></head><body><h1>A &amp; B</h1><p>one<b> two</b>
       three<p hidden>no<p>four<br>five<ul><li>x<li>y<ol><li>z</ol></ul><table><tr><th>Name<th>Qty<tr><td>pear<td>1<tr><td>fig</table>
@@ -43,6 +98,7 @@ def test_rendering_takes_any_input(spark):
     rows = spark.createDataFrame(list(enumerate(odd)), "page_id long, html string")
     found = {r.page_id: r.text for r in rendering.rendered(rows).collect()}
     assert len(found) == len(odd) and found[1] == "" and found[6] == "deep" and found[7] == "x"
+    assert rendering.rendered(rows.limit(0)).count() == 0
 
 
 # These turns are made up; their texts hold the template's own control strings.

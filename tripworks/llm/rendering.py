@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripworks.llm.tables import read
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(?:[!?]|(/?)([a-zA-Z][^\s/>]*+))", re.S)
+_TAG_REST = re.compile(r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+>")
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 _UNSEEN_STYLE = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))")
@@ -39,8 +41,11 @@ CLOSES = {
     "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "body": ({"head"}, {"html"}),
 }
-#: Deeper elements become children of the one at this depth, as browsers do at theirs.
+#: What is inside deeper elements moves to the one at this depth, as browsers do at theirs, unless it is hidden.
 MAX_DEPTH = 120
+#: Columns that a cell can span, and that cells can reach down into; columns are padded to a limited width.
+MAX_SPAN = 100
+MAX_PADDING = 1000
 
 
 class Node:
@@ -64,42 +69,55 @@ class Node:
 
 
 def parse(page: str) -> Node:
-    """The tree of a page; text nodes are strings."""
+    """The tree of a page; text nodes are strings.
+
+    A tag ends at the first ``>`` outside quoted values. From a tag on that has none, quotes no longer count, and
+    from a tag without any ``>`` on, the page is text. Time grows with the length of the page.
+    """
     root = Node("html")
-    stack, at = [root], 0
+    # Open elements with the node that takes their content, and by tag where they lie in that list.
+    stack, places = [("html", root)], defaultdict(list)
+    last = lambda tags: max((places[t][-1] for t in tags if places[t]), default=0)
+
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            places[stack.pop()[0]].pop()
+
+    at, quotes = 0, True
     while found := _MARKUP.search(page, at):
+        end = found.end()
+        if not found[0].startswith("<!--"):
+            rest = _TAG_REST.match(page, end) if quotes and found[2] else None
+            quotes = quotes and (rest is not None or not found[2])
+            end = rest.end() if rest else page.find(">", end) + 1
+            if not end:
+                break
         if found.start() > at:
-            stack[-1].children.append(html.unescape(page[at:found.start()]))
-        at = found.end()
+            stack[-1][1].children.append(html.unescape(page[at:found.start()]))
+        at = end
         if not found[2]:
             continue
         tag = found[2].lower()
         if found[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
-                if stack[depth].tag in ("td", "th", "table") and tag not in ("tr", "tbody", "thead", "tfoot", "table"):
-                    break
+            depth = last([tag])
+            if depth and (tag in ("tr", "tbody", "thead", "tfoot", "table") or last(("td", "th", "table")) <= depth):
+                close(depth)
             continue
         ended, within = CLOSES.get(tag, ({"p"}, {"td", "th", "button", "object"}) if tag in BLOCKS else (set(), set()))
-        for depth in range(len(stack) - 1, 0, -1) if ended else ():
-            if stack[depth].tag in ended:
-                del stack[depth:]
-                break
-            if stack[depth].tag in within:
-                break
-        node = Node(tag, found[3])
-        stack[-1].children.append(node)
+        if (depth := last(ended)) > last(within):
+            close(depth)
+        node, parent = Node(tag, page[found.end():end - 1]), stack[-1][1]
+        parent.children.append(node)
         if tag in RAW:
-            end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(page, at)
-            inside = page[at:end.start() if end else len(page)]
+            closing = re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.I).search(page, at)
+            inside = page[at:closing.start() if closing else len(page)]
             node.children.append(html.unescape(inside) if tag in ("textarea", "title") else inside)
-            at = end.end() if end else len(page)
-        elif tag not in VOID and len(stack) < MAX_DEPTH:
-            stack.append(node)
+            at = closing.end() if closing else len(page)
+        elif tag not in VOID:
+            places[tag].append(len(stack))
+            stack.append((tag, node if len(stack) < MAX_DEPTH or not node.visible() else parent))
     if at < len(page):
-        stack[-1].children.append(html.unescape(page[at:]))
+        stack[-1][1].children.append(html.unescape(page[at:]))
     return root
 
 
@@ -191,6 +209,11 @@ def list_lines(node: Node) -> list[str]:
     return lines
 
 
+def _span(cell: Node, name: str) -> int:
+    digits = re.match(r"\s*0*([0-9]{1,9})", cell.attribute(name) or "")
+    return max(1, int(digits[1])) if digits else 1
+
+
 def table_lines(table: Node) -> list[str]:
     """Rows with their cells in columns as wide as the widest cell; a caption or stray text comes first."""
     rows, other = [], Node("div")
@@ -208,16 +231,20 @@ def table_lines(table: Node) -> list[str]:
                 if child.tag == "tr":
                     rows.append([])
                 queue += reversed(child.children)
-    cells = []
-    for row in rows:
-        cells.append([])
+    cells, covered = [], {}
+    for n, row in enumerate(rows):
+        cells.append(line := [])
         for cell in row:
-            span = cell.attribute("colspan") or "1"
-            cells[-1] += [lines_of(cell)] + [[]] * (min(int(span), 100) - 1 if span.isascii() and span.isdigit() else 0)
+            while covered.get(len(line), 0) > n:
+                line.append([])
+            width, height = _span(cell, "colspan"), _span(cell, "rowspan")
+            if height > 1:
+                covered.update((column, n + height) for column in range(len(line), min(len(line) + width, MAX_SPAN)))
+            line += [lines_of(cell)] + [[]] * (min(width, MAX_SPAN) - 1)
     single = {}
     for row in cells:
         for column, cell in enumerate(row[:-1]):
-            single[column] = max(single.get(column, 0), max(map(len, cell), default=0))
+            single[column] = min(MAX_PADDING, max(single.get(column, 0), max(map(len, cell), default=0)))
     lines = lines_of(other)
     for row in cells:
         for n in range(max(map(len, row), default=0)):
@@ -232,7 +259,7 @@ def render(page: str | None) -> str:
 
 
 def rendered(pages: DataFrame) -> DataFrame:
-    """(page_id, text) per row of ``pages`` (page_id, html). Repeated rows are rendered alike."""
+    """(page_id, text) per row of ``pages`` (page_id, html). Repeated rows are rendered alike; no rows give none."""
     def render_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [render(page.as_py()) for page in batch.column(1)]
