@@ -69,7 +69,7 @@ def write_archives(pages: DataFrame, path: str, date: dt.datetime | None = None)
 
     The payload is the html in UTF-8, empty for a null. Of pages with equal payloads the one with the
     smallest page_id is a response and the others revisit it; a row without page_id revisits if it can.
-    Rows that repeat a page_id with equal html are written alike.
+    Rows that repeat a page_id with equal html are written alike. No pages give no captures.
     """
     stamp = f"{date or dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
@@ -77,7 +77,7 @@ def write_archives(pages: DataFrame, path: str, date: dt.datetime | None = None)
     rows = rows.withColumn("sha1", F.sha1("payload"))
     known = rows.select("page_id", "sha1")
     firsts = known.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null")
-    again = stored(known.join(firsts, "sha1").where("not page_id <=> first")
+    again = stored(known.join(bounded(stored(firsts, "repeated-payloads")), "sha1").where("not page_id <=> first")
                    .select(F.col("page_id").alias("id"), F.col("sha1").alias("same"), "first").distinct(), "revisits")
     joined = rows.join(bounded(again), F.col("page_id").eqNullSafe(F.col("id")) & (F.col("sha1") == F.col("same")), "left")
 
@@ -151,8 +151,11 @@ def captures(records: DataFrame) -> DataFrame:
     beside = lambda kind, *fields: records.where(F.col("type") == kind).select(
         F.col("concurrent_to").alias("record_id"), F.struct("record_id", *fields).alias(kind)).dropDuplicates(["record_id"])
     joined = main.join(beside("request", "uri"), "record_id", "left").join(beside("metadata", "page_id"), "record_id", "left")
-    pages = beside("metadata", "page_id").select(F.col("record_id").alias("first"), F.col("metadata.page_id").alias("refers_to_page"))
-    return joined.join(pages, F.col("response.refers_to") == F.col("first"), "left").drop("first")
+    # One row per page that is revisited, stored, so that Spark can send it to all tasks or split a page's revisits.
+    revisited = records.where("type = 'revisit'").select(F.col("refers_to").alias("record_id")).distinct()
+    pages = stored(revisited.join(beside("metadata", "page_id"), "record_id")
+                   .select(F.col("record_id").alias("first"), F.col("metadata.page_id").alias("refers_to_page")), "revisited-pages")
+    return joined.join(bounded(pages), F.col("response.refers_to") == F.col("first"), "left").drop("first")
 
 
 def archived_pages_job(spark: SparkSession, folder: str) -> DataFrame:
