@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripworks.plans import diagnostics as d
 from tripworks.plans.history import RunHistory, unfinished_runs
+from tripworks.plans.idleness import idle_core_time
 from tripworks.plans.materialize import write_and_read
 from tripworks.sources import event_log as ev
 from tripworks.sources.files import read_table
@@ -242,6 +243,12 @@ def straggler_hosts_job(spark: SparkSession, folder: str) -> DataFrame:
     return d.straggler_hosts(ev.tasks(all_event_lines(spark, folder)))
 
 
+def idle_core_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How much core time each application left idle, and behind which stage, from the stored run history."""
+    t = run_history(spark, folder)
+    return idle_core_time(t.table("apps"), t.table("executors"), t.table("tasks"))
+
+
 def executor_timeline_concurrency_job(spark: SparkSession, folder: str) -> DataFrame:
     """Busy task time, live cores and utilization per application and minute."""
     t = event_tables(spark, folder, staged=True)
