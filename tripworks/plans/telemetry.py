@@ -12,6 +12,7 @@ from tripworks.plans import diagnostics as d
 from tripworks.plans.history import RunHistory, unfinished_runs
 from tripworks.plans.idleness import idle_core_time
 from tripworks.plans.materialize import write_and_read
+from tripworks.plans.planchanges import plan_changes
 from tripworks.sources import event_log as ev
 from tripworks.sources.files import read_table
 from tripworks.sources.sinks import write_table, write_table_partitioned
@@ -243,6 +244,12 @@ def straggler_hosts_job(spark: SparkSession, folder: str) -> DataFrame:
     return d.straggler_hosts(ev.tasks(all_event_lines(spark, folder)))
 
 
+def plan_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Executions of recurring jobs whose physical plan isn't that of the run before, over all collected logs."""
+    t = ev.EventTables(all_event_lines(spark, folder), run_folder(spark, "event_lines"))
+    return plan_changes(t.apps, t.executions, t.jobs, t.tasks, t.plan_nodes)
+
+
 def idle_core_time_job(spark: SparkSession, folder: str) -> DataFrame:
     """How much core time each application left idle, and behind which stage, from the stored run history."""
     t = run_history(spark, folder)
