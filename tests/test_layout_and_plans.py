@@ -33,6 +33,17 @@ def test_plain_extract_writes_one_folder_per_rule(spark, data_root, scratch):
     assert set(counts) == {f"fare_rule={r}".replace(":", "%3A") for r in rules}
 
 
+def test_small_extract_of_many_rules_is_written_by_many_tasks(spark, scratch):
+    from pyspark.sql import functions as F
+    none = [F.lit(None).cast("timestamp").alias(c) if c.endswith("datetime") else F.col("id").cast("int").alias(c) for c in fares.EXTRACT_COLUMNS]
+    extract = spark.range(60).select(*none, F.concat(F.lit("SPECIAL:2:1:"), "id").alias("fare_rule"))
+    fares.write_fare_extract(extract, scratch)
+    files = glob.glob(os.path.join(scratch, "fare_rule=*", "*.parquet"))
+    assert len(files) == 60
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 4
+    assert fares.read_fare_extract(spark, scratch).exceptAll(extract).count() == 0
+
+
 def test_salted_extract_spreads_only_the_hot_rule(spark, data_root, scratch):
     extract = fares.fare_extract(trips_from_folder(spark, os.path.join(data_root, "sf0.001")))
     counts = _files_per_folder(fares.write_fare_extract(extract, scratch, salted=True))

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tripworks.functions.expressions import fare_rule_key, route_fare_rule_key
 from tripworks.operators.joins import join_broadcast, join_merge_left, join_salted
-from tripworks.operators.layout import cluster_for_write, repartition_hot_keys
+from tripworks.operators.layout import repartition_hot_keys
 from tripworks.operators.skew import key_skew_profile
 from tripworks.plans.materialize import write_and_read
 from tripworks.plans.oracle import TRIPS_CTE_SQL
 from tripworks.plans.trips import trips_from_folder
-from tripworks.sources.files import inline_table
+from tripworks.sources.files import inline_table, scan_many_folders
 from tripworks.sources.sinks import write_parquet, write_parquet_partitioned
 from tripworks.workspace import run_folder
 
@@ -111,33 +111,28 @@ def fare_extract(trips: DataFrame, years: Sequence[int] = FARE_YEARS) -> DataFra
         *EXTRACT_COLUMNS, route_fare_rule_key("RatecodeID", "PULocationID", "DOLocationID").alias("fare_rule"))
 
 
-def standard_pieces(extract: DataFrame) -> int:
+def standard_pieces(extract: DataFrame, least: int) -> int:
     """Into how many pieces to write the standard rule, which holds nine tenths of the trips."""
-    return MIN_PIECES + extract.where(F.col("fare_rule") == STANDARD).count() // ROWS_PER_PIECE
+    return least + extract.where(F.col("fare_rule") == STANDARD).count() // ROWS_PER_PIECE
 
 
 def write_fare_extract(extract: DataFrame, path: str, salted: bool = False) -> str:
     """Write the extract with one folder per fare rule.
 
-    Plain: rows are rebalanced on the rule, so each writer task covers few rules and adaptive
-    execution splits a rule too large for one task. Salted: the standard rule is spread by a
-    repeatable salt over pieces of about ``ROWS_PER_PIECE`` rows, while every other rule lands in
-    exactly one task (one file); the partition count is explicit so that adaptive execution
-    cannot merge the pieces again.
+    Creating thousands of folders takes longer than writing their few rows, so the rules are dealt
+    out over an explicit number of tasks, which adaptive execution does not merge however small the
+    extract is. Every rule lands in exactly one task (one file), except that the standard rule is
+    spread by a repeatable salt over pieces of about ``ROWS_PER_PIECE`` rows. Plain: a standard rule
+    that fits one piece is one file. Salted: it is always several.
     """
-    if salted:
-        pieces = standard_pieces(extract)
-        partitions = max(pieces, default_buckets(extract.sparkSession))
-        laid_out = repartition_hot_keys(extract, "fare_rule", [STANDARD], SALT_BY, pieces, partitions)
-    else:
-        laid_out = cluster_for_write(extract, ["fare_rule"])
-    return write_parquet_partitioned(laid_out, path, ["fare_rule"])
+    pieces = standard_pieces(extract, MIN_PIECES if salted else 1)
+    partitions = max(pieces, default_buckets(extract.sparkSession))
+    return write_parquet_partitioned(repartition_hot_keys(extract, "fare_rule", [STANDARD], SALT_BY, pieces, partitions), path, ["fare_rule"])
 
 
 def read_fare_extract(spark: SparkSession, path: str) -> DataFrame:
     """A written extract in column order, with ``fare_rule`` read from the folder names."""
-    return (spark.read.option("basePath", path).parquet(path)
-            .select(*EXTRACT_COLUMNS, F.col("fare_rule").cast("string")))
+    return scan_many_folders(spark, path).select(*EXTRACT_COLUMNS, F.col("fare_rule").cast("string"))
 
 
 # --- reference SQL ---------------------------------------------------------------

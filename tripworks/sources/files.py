@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+LISTING_TASKS_PER_CORE = 8
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
@@ -22,6 +24,21 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def scan_many_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Read a partitioned Parquet table of thousands of folders.
+
+    Spark lists the folders in a job of up to 10,000 tasks, nearly one per folder, and starting the tasks
+    takes longer than the listing. Here a few tasks per core list them.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)))
+    try:
+        return spark.read.option("basePath", path).parquet(path)
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder``."""
     return scan_parquet(spark, table_path(folder, name))
