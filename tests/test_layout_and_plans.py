@@ -73,6 +73,17 @@ def test_single_export_is_one_file_with_one_header(spark, data_root, scratch):
     assert len(lines) == rows.count() + 1
 
 
+def test_single_export_packs_its_rows(spark, scratch):
+    from pyspark.sql import functions as F
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 7919 % 1_000_000)
+    number = (F.col("id") * 31 % 250).cast("int")
+    text = [F.date_format(at + F.expr(f"make_interval(0, 0, 0, 0, 0, {m})"), "yyyy-MM-dd HH:mm:ss").alias(c) for c, m in (("pickup_at", 0), ("dropoff_at", 9))]
+    rows = spark.range(0, 100_000, 1, 4).select(*text, *[number.cast(f.dataType).alias(f.name) for f in export.EXPORT_SCHEMA if not f.name.endswith("_at")])
+    packed = export.pack_rows(rows, scratch)
+    assert sum(os.path.getsize(f) for f in glob.glob(os.path.join(packed, "*.parquet"))) < 20 * 100_000
+    assert spark.read.parquet(packed).exceptAll(rows).count() == 0
+
+
 def test_broadcast_flows_never_shuffle_trips_for_the_join(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     plan = _plan(flows.borough_flows(trips_from_folder(spark, folder), zones_from_folder(spark, folder), broadcast=True))
