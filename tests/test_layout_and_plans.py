@@ -131,3 +131,18 @@ def test_wide_inputs_are_written_without_a_shuffle(spark):
     narrow = spark.range(0, 1000, 1, 2)
     spread = at_least_partitions(narrow, 64)
     assert spread.rdd.getNumPartitions() == 64 and spread.count() == 1000
+
+
+def test_trips_without_copies_are_left_out_before_distinct_counts(spark):
+    from tripworks.plans import quality
+    from tripworks.plans.trips import TRIP_SCHEMA
+    # Made-up trips: a pair that differs in one column, a pair whose totals are zeros of either sign, and single ones.
+    row = {f.name: None for f in TRIP_SCHEMA} | {"pickup_year": 2024, "pickup_month": 1}
+    rows = [row | {"VendorID": 1, "trip_distance": 1.0}, row | {"VendorID": 1, "trip_distance": 2.0},
+            row | {"VendorID": 2, "total_amount": 0.0}, row | {"VendorID": 2, "total_amount": -0.0}, row | {"VendorID": 3}, row | {"PULocationID": 3}]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRIP_SCHEMA) + ", pickup_year int, pickup_month int"
+    groups = quality.duplicate_trip_groups(spark.createDataFrame([tuple(r.values()) for r in rows], schema))
+    got = sorted((r.VendorID, r.copies, r.periods, r.distances, r.conflicting) for r in groups.collect())
+    assert got == [(1, 2, 1, 2, True), (2, 2, 1, 0, False)]
+    plan = _plan(groups)
+    assert plan.index("Expand") < plan.index("LeftSemi")

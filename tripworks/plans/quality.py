@@ -118,9 +118,15 @@ def stray_period_trips(trips: DataFrame) -> DataFrame:
 
 
 def duplicate_trip_groups(trips: DataFrame) -> DataFrame:
-    """Each group of two or more rows sharing the trip key, and whether its copies disagree."""
+    """Each group of two or more rows sharing the trip key, and whether its copies disagree.
+
+    Counting distinct values shuffles each row once per count. Most trips have no copy, so they are
+    left out first: their keys' hashes occur once.
+    """
     rest = [c for c in trips.columns if c not in DEDUPE_KEYS]
-    groups = trips.groupBy(*DEDUPE_KEYS).agg(
+    hashed = trips.withColumn("_hash", F.xxhash64(*DEDUPE_KEYS))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows >= 2")
+    groups = hashed.join(repeated, "_hash", "left_semi").groupBy(*DEDUPE_KEYS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(month_index("pickup_year", "pickup_month")).alias("periods"),
         F.count_distinct("trip_distance").alias("distances"),
