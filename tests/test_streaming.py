@@ -119,6 +119,15 @@ def test_skew_alert_fires_once_when_the_stage_is_complete(spark, scratch):
     assert len(got) == 1 and got[0].stage_id == 0 and got[0].hot_partition == 0 and got[0].tasks == 6
 
 
+def test_stored_rows_of_a_log_are_one_file_a_batch(spark, scratch):
+    import glob
+    _, _, rest = _event_rows()
+    ends = [(LOG, 20 + i, rest[-1][2]) for i in range(40)]  # made up: one log whose lines come in four files
+    lines = spark.createDataFrame(ends, "log_path string, line_no bigint, line string").repartition(4)
+    ev_stream.EventStore(spark, scratch).persist(lines, 0)
+    assert len(glob.glob(os.path.join(scratch, "stage_ends", "log_bucket=*", "batch_id=0", "*.parquet"))) == 1
+
+
 def test_failed_stage_attempts_are_judged_once_their_tasks_ended(spark, scratch):
     """Made-up lines: an attempt planned for six tasks fails after five; one of them ends after the stage."""
     import json

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
 from tripworks.functions.expressions import flat_schema, is_single_json_object
+from tripworks.operators.layout import repartition_by_key
 from tripworks.plans.diagnostics import detect_skew
 from tripworks.sources.event_log import (
     APP_SCHEMA,
@@ -56,6 +57,15 @@ def buckets_of(logs: DataFrame) -> list[int]:
     return [r[0] for r in logs.select(log_bucket().alias("b")).distinct().collect()]
 
 
+def one_file_each(rows: DataFrame, folder: str) -> DataFrame:
+    """Rows dealt out so that each value of the partition column ``folder`` is written as one file.
+
+    Every task would otherwise write a file for nearly every log, and creating files outlasts all other work.
+    The number of tasks is explicit, as adaptive execution would leave all folders of a small batch to one.
+    """
+    return repartition_by_key(rows, [folder], 2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 class EventStore:
     """Parsed rows of every batch so far, one folder per row kind, partitioned by log bucket and batch id."""
 
@@ -70,7 +80,7 @@ class EventStore:
         """Parse one batch's lines and keep the rows of every kind, bad lines included."""
         bad = lines.where(~is_single_json_object("line")).select(*LINE_KEY, F.length("line").cast("int").alias("chars"))
         for kind, rows in (parsed_kinds(lines) | {"quarantine": bad}).items():
-            write_batch(rows.withColumn(LOG_BUCKET, log_bucket()), self.path(kind), batch_id, [LOG_BUCKET])
+            write_batch(one_file_each(rows.withColumn(LOG_BUCKET, log_bucket()), LOG_BUCKET), self.path(kind), batch_id, [LOG_BUCKET])
 
     def read(self, kind: str, like: DataFrame, buckets: list[int] | None = None) -> DataFrame:
         """Stored rows of one kind; with ``buckets``, only those log buckets are read."""
@@ -129,7 +139,7 @@ def parse_task_events_stream(
                       .join(apps, "log_path").select(*TASK_COLUMNS).dropDuplicates(["app_id", "task_id"]))
         done = read_store(spark, table_path, out_schema).where(F.col(BATCH) != batch_id)
         fresh = candidates.join(done.select("app_id", "task_id"), ["app_id", "task_id"], "left_anti")
-        write_batch(fresh, table_path, batch_id, ["app_id"])
+        write_batch(one_file_each(fresh, "app_id"), table_path, batch_id, ["app_id"])
 
     return (line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(update)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
