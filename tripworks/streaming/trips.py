@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tripworks.operators.dedupe import dedupe_by_key
 from tripworks.operators.schema import union_by_name
-from tripworks.plans.ingest import months_touched, replace_months, replace_route_stats
+from tripworks.plans.ingest import replace_months, replace_route_stats
 from tripworks.plans.routes import DEDUPE_KEYS, SURVIVOR_ORDER, route_keys_not_null
 from tripworks.plans.trips import PERIOD_COLUMNS, conform_trips
 from tripworks.streaming.stores import BATCH, read_store, with_batch, write_batch
@@ -89,22 +89,24 @@ def route_stats_stream(
         rows = (route_keys_not_null(batch).select(*narrow_cols)
                 .withColumn(PICKUP_MONTH, _month_code(F.year(pickup), F.month(pickup))))
         write_batch(rows, seen_path, batch_id, [*PERIOD_COLUMNS, PICKUP_MONTH])
-        seen = read_store(spark, seen_path, with_batch(rows.schema)).drop(BATCH)
-        mine = (read_store(spark, seen_path, with_batch(rows.schema))
-                .where(F.col(BATCH) == batch_id).drop(BATCH))
+        stored = read_store(spark, seen_path, with_batch(rows.schema))
+        seen, mine = stored.drop(BATCH), stored.where(F.col(BATCH) == batch_id).drop(BATCH)
         # Small, bounded lists (calendar months) travel to the driver to prune partitions.
         near = [r[0] for r in mine.select(PICKUP_MONTH).distinct().collect()]
-        touched = months_touched(seen.where(F.col(PICKUP_MONTH).isin(near)), mine)
+        # Only other batches can add months to this one's own. Keys are compared by their hash: a
+        # chance match recomputes a month that has not changed.
+        key = F.xxhash64(*DEDUPE_KEYS).alias("_key")
+        others = stored.where((F.col(BATCH) != batch_id) & F.col(PICKUP_MONTH).isin(near))
+        touched = (others.select(key, *PERIOD_COLUMNS).join(mine.select(key).distinct(), "_key", "left_semi")
+                   .select(*PERIOD_COLUMNS).distinct())
         affected = [(r[0], r[1]) for r in touched.union(mine.select(*PERIOD_COLUMNS)).distinct().collect()]
         if not affected:
             return
         period = _month_code(F.col("pickup_year"), F.col("pickup_month"))
         codes = [_month_code(y, m) for y, m in affected]
-        in_affected = seen.where(period.isin(codes))
-        reach = [r[0] for r in in_affected.select(PICKUP_MONTH).distinct().collect()]
-        group_keys = in_affected.select(*DEDUPE_KEYS).distinct()
-        pool = seen.where(F.col(PICKUP_MONTH).isin(reach))
-        groups = pool.join(group_keys, [pool[k].eqNullSafe(group_keys[k]) for k in DEDUPE_KEYS], "left_semi")
+        reach = [r[0] for r in seen.where(period.isin(codes)).select(PICKUP_MONTH).distinct().collect()]
+        # Whole groups: a group without a row in the affected months has no survivor there either.
+        groups = seen.where(F.col(PICKUP_MONTH).isin(reach))
         survivors = dedupe_by_key(groups.select(*narrow_cols), DEDUPE_KEYS, SURVIVOR_ORDER)
         replace_route_stats(stats_path, survivors, affected)
 
