@@ -44,6 +44,13 @@ def test_small_extract_of_many_rules_is_written_by_many_tasks(spark, scratch):
     assert fares.read_fare_extract(spark, scratch).exceptAll(extract).count() == 0
 
 
+def test_extract_creates_no_checksum_files_beside_its_rules(spark, data_root, scratch):
+    extract = fares.fare_extract(trips_from_folder(spark, os.path.join(data_root, "sf0.001")))
+    fares.write_fare_extract(extract, scratch, salted=True)
+    assert glob.glob(os.path.join(scratch, "fare_rule=*", "*.parquet"))
+    assert not glob.glob(os.path.join(scratch, "fare_rule=*", ".*.crc"))
+
+
 def test_salted_extract_spreads_only_the_hot_rule(spark, data_root, scratch):
     extract = fares.fare_extract(trips_from_folder(spark, os.path.join(data_root, "sf0.001")))
     counts = _files_per_folder(fares.write_fare_extract(extract, scratch, salted=True))

@@ -21,7 +21,7 @@ from tripworks.plans.materialize import write_and_read
 from tripworks.plans.oracle import TRIPS_CTE_SQL
 from tripworks.plans.trips import trips_from_folder
 from tripworks.sources.files import inline_table, scan_many_folders
-from tripworks.sources.sinks import write_parquet, write_parquet_partitioned
+from tripworks.sources.sinks import write_many_folders, write_parquet
 from tripworks.workspace import run_folder
 
 # Fare rules: rule key and its description, as published for the rate codes.
@@ -127,7 +127,7 @@ def write_fare_extract(extract: DataFrame, path: str, salted: bool = False) -> s
     """
     pieces = standard_pieces(extract, MIN_PIECES if salted else 1)
     partitions = max(pieces, default_buckets(extract.sparkSession))
-    return write_parquet_partitioned(repartition_hot_keys(extract, "fare_rule", [STANDARD], SALT_BY, pieces, partitions), path, ["fare_rule"])
+    return write_many_folders(repartition_hot_keys(extract, "fare_rule", [STANDARD], SALT_BY, pieces, partitions), path, ["fare_rule"])
 
 
 def read_fare_extract(spark: SparkSession, path: str) -> DataFrame:
