@@ -128,6 +128,18 @@ def test_stored_rows_of_a_log_are_one_file_a_batch(spark, scratch):
     assert len(glob.glob(os.path.join(scratch, "stage_ends", "log_bucket=*", "batch_id=0", "*.parquet"))) == 1
 
 
+def test_lines_of_one_large_file_are_parsed_by_many_tasks(spark):
+    starts, first, rest = _event_rows()
+    # Made up: one partition of 200 lines, one of them cut.
+    rows = [(LOG, 100 + i, first[0][2]) for i in range(198)] + starts + [(LOG, 999, '{"Event":"Spark')]
+    lines = spark.createDataFrame(rows, "log_path string, line_no bigint, line string").coalesce(1)
+    parsed = ev_stream.parsed_lines(lines)
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 1
+    kinds = ev_stream.parsed_kinds(parsed)
+    assert kinds["task_lines"].count() == 198 and kinds["app_starts"].count() == 1
+    assert [tuple(r) for r in kinds["quarantine"].collect()] == [(LOG, 999, 15)]
+
+
 def test_failed_stage_attempts_are_judged_once_their_tasks_ended(spark, scratch):
     """Made-up lines: an attempt planned for six tasks fails after five; one of them ends after the stage."""
     import json

@@ -24,8 +24,8 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_many_folders(spark: SparkSession, path: str) -> DataFrame:
-    """Read a partitioned Parquet table of thousands of folders.
+def scan_many_folders(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a partitioned Parquet table of thousands of folders, with its own schema or the given one.
 
     Spark lists the folders in a job of up to 10,000 tasks, nearly one per folder, and starting the tasks
     takes longer than the listing. Here a few tasks per core list them.
@@ -34,7 +34,8 @@ def scan_many_folders(spark: SparkSession, path: str) -> DataFrame:
     before = spark.conf.get(key)
     spark.conf.set(key, str(min(int(before), LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)))
     try:
-        return spark.read.option("basePath", path).parquet(path)
+        reader = spark.read.option("basePath", path)
+        return (reader.schema(schema) if schema else reader).parquet(path)
     finally:
         spark.conf.set(key, before)
 

@@ -16,16 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
-from tripworks.functions.expressions import flat_schema, is_single_json_object
+from tripworks.functions.expressions import JSON_OPTIONS, flat_schema, is_single_json_object
 from tripworks.operators.layout import repartition_by_key
 from tripworks.plans.diagnostics import detect_skew
 from tripworks.sources.event_log import (
-    APP_SCHEMA,
     LINE_KEY,
     STAGE_SCHEMA,
     TASK_COLUMNS,
     TASK_SCHEMA,
-    parsed_events,
     task_rows,
 )
 from tripworks.streaming.stores import BATCH, read_store, with_batch, write_batch
@@ -34,6 +32,10 @@ LINE_SCHEMA = "log_path string, line_no bigint, line string"
 # Stored rows are partitioned by a hash bucket of their log, so a batch reads only the logs it touches.
 LOG_BUCKETS = 256
 LOG_BUCKET = "log_bucket"
+# The kept event types, and one schema that reads each of them.
+APP_START, TASK_START, TASK_END, STAGE_END = KEPT_EVENTS = [
+    "SparkListenerApplicationStart", "SparkListenerTaskStart", "SparkListenerTaskEnd", "SparkListenerStageCompleted"]
+KEPT_SCHEMA = f"{TASK_SCHEMA}, {STAGE_SCHEMA.removeprefix('Event string, ')}, `App ID` string"
 ALERT_COLUMNS = ["app_id", "stage_id", "stage_attempt", "tasks", "time_max_over_median",
                  "bytes_max_over_median", "hot_partition", "hot_share"]
 ALERT_SCHEMA = flat_schema(list(zip(ALERT_COLUMNS, ["string", "int", "int", "bigint", "double", "double", "int", "double"]))
@@ -77,10 +79,13 @@ class EventStore:
         return f"{self.root}/{kind}"
 
     def persist(self, lines: DataFrame, batch_id: int) -> None:
-        """Parse one batch's lines and keep the rows of every kind, bad lines included."""
-        bad = lines.where(~is_single_json_object("line")).select(*LINE_KEY, F.length("line").cast("int").alias("chars"))
-        for kind, rows in (parsed_kinds(lines) | {"quarantine": bad}).items():
-            write_batch(one_file_each(rows.withColumn(LOG_BUCKET, log_bucket()), LOG_BUCKET), self.path(kind), batch_id, [LOG_BUCKET])
+        """Parse one batch's lines once and keep the rows of every kind, bad lines included."""
+        parsed = parsed_lines(lines).persist()
+        try:
+            for kind, rows in parsed_kinds(parsed).items():
+                write_batch(one_file_each(rows.withColumn(LOG_BUCKET, log_bucket()), LOG_BUCKET), self.path(kind), batch_id, [LOG_BUCKET])
+        finally:
+            parsed.unpersist()
 
     def read(self, kind: str, like: DataFrame, buckets: list[int] | None = None) -> DataFrame:
         """Stored rows of one kind; with ``buckets``, only those log buckets are read."""
@@ -92,25 +97,44 @@ class EventStore:
         return starts.groupBy("log_path").agg(F.min("app_id").alias("app_id"))
 
 
-def parsed_kinds(lines: DataFrame) -> dict[str, DataFrame]:
-    """Application starts, task starts, task ends and stage ends among ``lines``."""
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Lines of the kept event types as struct ``e``, and bad lines with their length in ``chars``.
+
+    Collectors may ship few large files, which few tasks read, so the lines are dealt out before they are
+    parsed. The parse sits in a generator, so that no filter on its result evaluates it again.
+    """
+    usable = is_single_json_object("line")
+    kept = F.col("line").rlike(f'(?:{"|".join(KEPT_EVENTS)})"')
+    row = F.struct(F.when(~usable, F.length("line").cast("int")).alias("chars"),
+                   F.when(usable & kept, F.from_json("line", KEPT_SCHEMA, JSON_OPTIONS)).alias("e"))
+    dealt = repartition_by_key(lines, LINE_KEY, 2 * lines.sparkSession.sparkContext.defaultParallelism)
+    return (dealt.select(*LINE_KEY, F.explode(F.array(row)).alias("row")).select(*LINE_KEY, "row.*")
+            .where(F.col("chars").isNotNull() | F.col("e.Event").isin(KEPT_EVENTS)))
+
+
+def parsed_kinds(parsed: DataFrame) -> dict[str, DataFrame]:
+    """Application starts, task starts, task ends, stage ends and bad lines among :func:`parsed_lines`."""
     stage = "e.`Stage Info`"
+
+    def of(event: str) -> DataFrame:
+        return parsed.where(F.col("e.Event") == event)
+
     return {
-        "app_starts": parsed_events(lines, ["SparkListenerApplicationStart"], APP_SCHEMA)
-        .select("log_path", F.col("e.`App ID`").alias("app_id")),
-        "task_starts": parsed_events(lines, ["SparkListenerTaskStart"], TASK_SCHEMA).select(
+        "app_starts": of(APP_START).select("log_path", F.col("e.`App ID`").alias("app_id")),
+        "task_starts": of(TASK_START).select(
             *LINE_KEY, F.col("e.`Stage ID`").alias("stage_id"), F.col("e.`Stage Attempt ID`").alias("stage_attempt"),
             F.col("e.`Task Info`.`Task ID`").alias("task_id")),
-        "task_lines": task_rows(parsed_events(lines, ["SparkListenerTaskEnd"], TASK_SCHEMA)).distinct(),
-        "stage_ends": parsed_events(lines, ["SparkListenerStageCompleted"], STAGE_SCHEMA).select(
+        "task_lines": task_rows(of(TASK_END)).distinct(),
+        "stage_ends": of(STAGE_END).select(
             *LINE_KEY, F.col(f"{stage}.`Stage ID`").alias("stage_id"), F.col(f"{stage}.`Stage Attempt ID`").alias("stage_attempt"),
             F.col(f"{stage}.`Number of Tasks`").alias("num_tasks"), F.col(f"{stage}.`Failure Reason`").isNotNull().alias("failed")),
+        "quarantine": parsed.where(F.col("chars").isNotNull()).select(*LINE_KEY, "chars"),
     }
 
 
 def _schemas(spark: SparkSession) -> dict[str, DataFrame]:
     """Empty frames carrying each stored kind's columns (used for reading empty stores)."""
-    return parsed_kinds(spark.createDataFrame([], LINE_SCHEMA))
+    return parsed_kinds(parsed_lines(spark.createDataFrame([], LINE_SCHEMA)))
 
 
 def parse_task_events_stream(
